@@ -22,7 +22,9 @@ from trendmark.operators import feeds, goals, reports, series, sync, trends
 from trendmark.plans import feed_sync
 from trendmark.plans.bootstrap import load_workspace
 from trendmark.sources import tables
+from trendmark.sources.schemas import DAILY_SUMMARIES, MEASURE_GROUPS, STORED_READINGS
 from trendmark.sources.store import Workspace, read_daily, write_daily
+from trendmark.streaming import jobs as streams
 
 # The day treated as today when a job is not given one.
 DEFAULT_AS_OF = dt.date(2026, 2, 28)
@@ -429,3 +431,46 @@ def source_overlap_days(spark: SparkSession, root: str) -> DataFrame:
 def daily_active_subjects(spark: SparkSession, root: str) -> DataFrame:
     """Subjects and weighed documents per day."""
     return reports.daily_active_subjects(tables.scan_readings(spark, root))
+
+
+# --- streams ------------------------------------------------------------------
+
+
+def daily_series_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored documents into the daily series; the series when caught up."""
+    ws = Workspace.fresh(spark, "daily_series_stream")
+    docs = streams.landed(spark, root, STORED_READINGS, "stored_readings.parquet")
+    streams.stream_daily_series(spark, docs, ws)
+    return read_daily(spark, ws.daily)
+
+
+def progress_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored documents into per-subject progress; progress when caught up."""
+    ws = Workspace.fresh(spark, "progress_stream")
+    overrides = _t(spark, root, "start_overrides")
+    docs = streams.landed(spark, root, STORED_READINGS, "stored_readings.parquet")
+    streams.stream_daily_series(spark, docs, ws, progress_overrides=overrides)
+    return streams.read_progress(spark, ws, overrides)
+
+
+def summary_feed_stream(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+) -> DataFrame:
+    """Ingest the landed day summaries as a stream; every document written."""
+    ws = load_workspace(spark, Workspace.fresh(spark, "summary_feed_stream"), root)
+    src = streams.landed(spark, root, DAILY_SUMMARIES, "daily_summaries.parquet")
+    streams.stream_summary_feed(spark, src, ws, as_of, run_ts)
+    return streams.written_documents(spark, ws, "summary")
+
+
+def group_feed_stream(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, tz: str = "UTC"
+) -> DataFrame:
+    """Ingest the landed measure groups as a stream; every day document written."""
+    ws = load_workspace(spark, Workspace.fresh(spark, "group_feed_stream"), root)
+    src = streams.landed(spark, root, MEASURE_GROUPS, "measure_groups.parquet")
+    streams.stream_group_feed(spark, src, ws, as_of, tz)
+    return streams.written_documents(spark, ws, "group")

@@ -185,15 +185,27 @@ def plan_manual_sync(
     return SyncPlan(docs, None, rejected)
 
 
+def _log_path(ws: Workspace, feed: str) -> str:
+    return f"{ws.written}/{feed}"
+
+
+def _committed_batch(spark: SparkSession, ws: Workspace, feed: str, run_id: str):
+    """The run's logged documents if an earlier attempt committed them, else None."""
+    path = _log_path(ws, feed)
+    if not path_exists(spark, f"{path}/run_id={run_id}"):
+        return None
+    return spark.read.parquet(path).filter(F.col("run_id") == run_id).drop("run_id")
+
+
 def _write_batch(
     spark: SparkSession, ws: Workspace, feed: str, docs: DataFrame, run_id: str
 ) -> DataFrame:
     """Write the run's documents to its own log partition, then read them back.
 
     The log fixes the batch before the store changes under it, and is what the
-    run returns.
+    run returns.  A partition appears only when its write commits.
     """
-    path = f"{ws.written}/{feed}"
+    path = _log_path(ws, feed)
     write_run_partition(docs, path, run_id)
     return spark.read.parquet(path).filter(F.col("run_id") == run_id).drop("run_id")
 
@@ -225,12 +237,18 @@ def run_summary_sync(
     run_id: str,
     window: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
-    """Run the summary feed once; returns the documents it wrote."""
+    """Run the summary feed once; returns the documents it wrote.
+
+    Rerunning the same ``run_id`` after a stop reuses its committed document
+    log, so documents are written once even if the store was already merged.
+    """
     store = read_store(spark, ws.readings, with_text=True)
     cursors = read_cursors(spark, ws.cursors)
     plan = plan_summary_sync(raw, store, cursors, as_of, run_ts, window)
-    write_run_partition(plan.log, ws.quarantine, run_id)
-    written = _write_batch(spark, ws, "summary", plan.documents, run_id)
+    written = _committed_batch(spark, ws, "summary", run_id)
+    if written is None:
+        write_run_partition(plan.log, ws.quarantine, run_id)
+        written = _write_batch(spark, ws, "summary", plan.documents, run_id)
     append_readings(spark, ws.readings, written)
     replace_feed_cursors(spark, ws.cursors, plan.cursors, "summary")
     plan.release()
@@ -245,10 +263,15 @@ def run_group_sync(
     run_id: str,
     tz: str = "UTC",
 ) -> DataFrame:
-    """Run the group feed once; returns the day documents it wrote."""
+    """Run the group feed once; returns the day documents it wrote.
+
+    A rerun of the same ``run_id`` reuses its committed document log.
+    """
     cursors = read_cursors(spark, ws.cursors)
     plan = plan_group_sync(raw, cursors, as_of, tz)
-    written = _write_batch(spark, ws, "group", plan.documents, run_id)
+    written = _committed_batch(spark, ws, "group", run_id)
+    if written is None:
+        written = _write_batch(spark, ws, "group", plan.documents, run_id)
     upsert_daily_readings(spark, ws.readings, written)
     replace_feed_cursors(spark, ws.cursors, plan.cursors, "group")
     return written.select(*DOC_COLUMNS)
@@ -280,8 +303,10 @@ def run_manual_sync(
     if path_exists(spark, ws.processed):
         processed = spark.read.schema("arrival_seq long, run_id string").parquet(ws.processed)
     plan = plan_manual_sync(entries, store, processed, run_ts)
-    write_run_partition(plan.log, ws.rejected, run_id)
-    written = _write_batch(spark, ws, "manual", plan.documents, run_id)
+    written = _committed_batch(spark, ws, "manual", run_id)
+    if written is None:
+        write_run_partition(plan.log, ws.rejected, run_id)
+        written = _write_batch(spark, ws, "manual", plan.documents, run_id)
     append_readings(spark, ws.readings, written.drop("arrival_seq"))
     write_run_partition(written.select("arrival_seq"), ws.processed, run_id)
     refresh_stored_daily(spark, ws, written)
