@@ -29,19 +29,28 @@ def decode_summaries(raw: DataFrame) -> DataFrame:
     truncated or non-object payload is told apart from one whose average is
     absent, NULL or of an unexpected type.  Grams become kilograms at two
     decimals; missing, non-numeric, NaN or zero grams give a NULL weight.
+
+    The parsed document is produced by a one-element ``explode``: filters on
+    it cannot be pushed below a generator, so the optimizer cannot copy the
+    parse into each predicate and every payload is parsed once.
     """
+    cols = raw.columns
     doc = F.from_json(
         F.col("payload"), _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}
     )
-    avg = F.from_json(doc["totalAverage"], _AVERAGE_SCHEMA)
-    grams = nan_to_null(avg["weight"].try_cast("double"))
+    step = raw.select(*cols, F.explode(F.array(doc)).alias("_doc"))
+    step = step.select(
+        *cols,
+        (F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull()).alias("parsed"),
+        F.from_json(F.col("_doc.totalAverage"), _AVERAGE_SCHEMA).alias("_avg"),
+    )
+    grams = nan_to_null(F.col("_avg.weight").try_cast("double"))
     grams = F.when(grams != 0, grams)
-    return raw.withColumns(
-        {
-            "parsed": doc.isNotNull() & doc["_corrupt_record"].isNull(),
-            "weight": round_decimal(grams / F.lit(1000.0), 2),
-            "body_fat": avg["bodyFat"].try_cast("double"),
-        }
+    return step.select(
+        *cols,
+        "parsed",
+        round_decimal(grams / F.lit(1000.0), 2).alias("weight"),
+        F.col("_avg.bodyFat").try_cast("double").alias("body_fat"),
     )
 
 
