@@ -100,3 +100,12 @@ def compare(df, con: duckdb.DuckDBPyConnection, sql: str) -> list[str]:
     got = canonical(df.collect())
     want = canonical(con.execute(sql).fetchall())
     return diff_rows(got, want)
+
+
+def rows_of(df, *cols) -> list[tuple]:
+    """Rows of ``df`` as tuples of ``cols`` (all columns by default), sorted."""
+    cols = cols or tuple(df.columns)
+    return sorted(
+        (tuple(r[c] for c in cols) for r in df.collect()),
+        key=lambda t: tuple((v is None, str(v)) for v in t),
+    )

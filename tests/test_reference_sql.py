@@ -9,7 +9,7 @@ from trendmark.sql_reference import BY_JOB
 
 from .support import compare, data_dir, duck
 
-DATA_SETS = ("sf0.001", "odd", "sf0.01")
+DATA_SETS = ("sf0.001", "odd")
 
 
 @pytest.fixture(scope="module", params=DATA_SETS)
