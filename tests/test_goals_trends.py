@@ -255,3 +255,21 @@ def test_goal_crossing(spark, overrides):
     cross = reports.goal_crossing_forecast(proj, base).first()
     assert cross.crossing_date == day(7)
     assert cross.value <= 78 * (1 - 0.015 * 7 / 30.437)
+
+
+def test_number_within_matches_row_number_on_a_hot_group(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(5)
+    # One group holds most rows, so it spans several range partitions.
+    rows = [("hot", D(2025, 7, 24), int(s)) for s in rng.permutation(3000)]
+    rows += [(f"s{i % 7}", D(2025, 7, 24 + i % 3), 10_000 + i) for i in range(200)]
+    df = spark.createDataFrame(rows, "subject_id string, date date, arrival_seq long")
+    got = ranking.number_within(df, ["subject_id", "date"], "arrival_seq", "n", partitions=9)
+    want = df.withColumn(
+        "n", F.row_number().over(Window.partitionBy("subject_id", "date").orderBy("arrival_seq"))
+    )
+    assert sorted(map(tuple, got.select("arrival_seq", "n").collect())) == sorted(
+        map(tuple, want.select("arrival_seq", "n").collect())
+    )

@@ -23,7 +23,7 @@ from trendmark.plans import feed_sync
 from trendmark.plans.bootstrap import load_workspace
 from trendmark.sources import tables
 from trendmark.sources.schemas import DAILY_SUMMARIES, MEASURE_GROUPS, STORED_READINGS
-from trendmark.sources.store import Workspace, read_daily, write_daily
+from trendmark.sources.store import Workspace, read_daily, scratch_root, write_daily
 from trendmark.streaming import jobs as streams
 
 # The day treated as today when a job is not given one.
@@ -36,8 +36,18 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return tables.read_table(spark, root, name)
 
 
-def _daily(spark: SparkSession, root: str) -> DataFrame:
-    return series.daily_mean(tables.scan_readings(spark, root))
+def _daily(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
+    """The daily series of the stored documents.
+
+    ``shared`` materialises it once in the session's checkpoint folder, for
+    jobs that read it more than once: every later use reads that copy (one
+    row per subject-day) instead of rescanning and re-aggregating documents.
+    """
+    daily = series.daily_mean(tables.scan_readings(spark, root))
+    if shared:
+        scratch_root(spark)
+        daily = daily.checkpoint(eager=True)
+    return daily
 
 
 def _baselines(spark: SparkSession, root: str, daily: DataFrame, ch: Challenge) -> DataFrame:
@@ -45,7 +55,7 @@ def _baselines(spark: SparkSession, root: str, daily: DataFrame, ch: Challenge)
 
 
 def _progress(spark: SparkSession, root: str, ch: Challenge) -> DataFrame:
-    daily = _daily(spark, root)
+    daily = _daily(spark, root, shared=True)
     return goals.progress_stats(daily, _baselines(spark, root, daily, ch), ch)
 
 
@@ -292,7 +302,7 @@ def progress_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def goal_gap_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily weight against that day's goal, per observed challenge day."""
-    daily = _daily(spark, root)
+    daily = _daily(spark, root, shared=True)
     return reports.goal_gap_series(daily, _baselines(spark, root, daily, DEFAULT_CHALLENGE))
 
 
@@ -326,7 +336,7 @@ def lowess_projection(spark: SparkSession, root: str) -> DataFrame:
 
 def projected_outcome(spark: SparkSession, root: str) -> DataFrame:
     """Where each trend ends against the goal weight."""
-    daily = _daily(spark, root)
+    daily = _daily(spark, root, shared=True)
     pts = trends.trend_input(daily)
     lin = trends.linear_projection(trends.linear_fit(pts))
     low = trends.lowess_projection(trends.lowess_smooth(pts))
@@ -336,7 +346,7 @@ def projected_outcome(spark: SparkSession, root: str) -> DataFrame:
 
 def goal_crossing_forecast(spark: SparkSession, root: str) -> DataFrame:
     """First day the LOWESS projection reaches the goal line."""
-    daily = _daily(spark, root)
+    daily = _daily(spark, root, shared=True)
     low = trends.lowess_projection(trends.lowess_smooth(trends.trend_input(daily)))
     return reports.goal_crossing_forecast(
         low, _baselines(spark, root, daily, DEFAULT_CHALLENGE)
@@ -350,7 +360,7 @@ def series_table(
     spark: SparkSession, root: str, trend_type: str = "lowess", show_trend: bool = True
 ) -> DataFrame:
     """All chart series of every subject, one row per point."""
-    daily = _daily(spark, root)
+    daily = _daily(spark, root, shared=True)
     pts = trends.trend_input(daily)
     if trend_type == "linear":
         curve = trends.linear_projection(trends.linear_fit(pts))
@@ -370,7 +380,7 @@ def aligned_ranges(
 ) -> DataFrame:
     """Value ranges that align each pair's goal lines; default range is the '30d' view."""
     d_lo, d_hi = series.view_range("30d", as_of)
-    daily = _daily(spark, root)
+    daily = _daily(spark, root, shared=True)
     return reports.aligned_ranges(
         _t(spark, root, "subject_pairs"),
         daily,
@@ -382,7 +392,7 @@ def aligned_ranges(
 
 def subject_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Data and baseline status per enrolled subject, plus an overall row."""
-    daily = _daily(spark, root)
+    daily = _daily(spark, root, shared=True)
     base = goals.resolve_baselines(
         daily, _t(spark, root, "start_overrides")
     ).join(daily.select("subject_id").distinct(), "subject_id", "left_semi")

@@ -1,10 +1,10 @@
-"""Ranking all rows by a value without a single-partition window.
+"""Ranking and numbering rows without funnelling them into one task.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one
-task.  Here the distinct values and their counts are range-partitioned in
-descending order; each partition's total is a single number, so the running
-offsets of all partitions are a list as long as the partition count.  Each
-partition then ranks its own values and adds its offset.
+task, and a window over a very large group does the same for that group.
+Both helpers here range-partition the rows instead, rank or number them
+inside each partition, and add per-partition offsets computed from one count
+per partition (and group).
 """
 
 from __future__ import annotations
@@ -42,9 +42,51 @@ def competition_rank(df: DataFrame, key: str, partitions: int | None = None) ->
     inside = Window.partitionBy("_part").orderBy(F.col(key).desc())
     ranks = (
         ranged.withColumn(
-            "_before", F.coalesce(F.sum("_c").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+            "_before",
+            F.coalesce(
+                F.sum("_c").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ),
         )
         .join(F.broadcast(offsets), "_part")
         .select(key, (F.col("_off") + F.col("_before") + 1).cast("int").alias("rank"))
     )
     return df.join(ranks, key, "left")
+
+
+def number_within(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    out: str = "n",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Attach ``out`` = 1, 2, ... per group of ``keys`` in ``order`` (a unique column per group).
+
+    Works like ``row_number()`` over ``partitionBy(keys).orderBy(order)``
+    without putting a whole group into one task: rows are range-partitioned
+    by ``(keys, order)``, so a group holding a large share of all rows spans
+    several partitions.  Each partition numbers its part of a group, and a
+    group's offset in a partition is the count of its rows in earlier
+    partitions.  That count table has one row per partition and group part.
+    """
+    spark: SparkSession = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n_parts, *keys, order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(order))
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_part", *keys)
+        .agg(F.count("*").alias("_c"))
+        .select("_part", *keys, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"))
+    )
+    return (
+        local.join(offsets, ["_part", *keys])
+        .withColumn(out, (F.col("_off") + F.col("_local")).cast("int"))
+        .drop("_part", "_local", "_off")
+    )

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmark.functions import iso_date, local_date
+from trendmark.operators.ranking import number_within
 
 # Where a feed starts when a subject has no cursor yet.
 SUMMARY_FIRST_DAY = dt.date(2025, 1, 1)
@@ -119,14 +120,14 @@ def assign_reading_ids(incoming: DataFrame, day_counts: DataFrame) -> DataFrame:
 
     ``n`` continues after every stored document of that day (gaps are not
     filled): stored count plus the reading's rank by ``arrival_seq`` among the
-    incoming readings of the subject and day.
+    incoming readings of the subject and day.  The rank is computed with
+    :func:`number_within`, so a shared account's busy day is not one task.
     """
-    rank = F.row_number().over(
-        Window.partitionBy("subject_id", "date").orderBy("arrival_seq")
-    )
     text = iso_date(F.col("date"))
+    ranked = number_within(incoming, ["subject_id", "date"], "arrival_seq", "_rank")
+    rank = F.col("_rank")
     return (
-        incoming.withColumn("date_text", text)
+        ranked.withColumn("date_text", text)
         .join(day_counts, ["subject_id", "date_text"], "left")
         .withColumn(
             "doc_id",
@@ -136,7 +137,7 @@ def assign_reading_ids(incoming: DataFrame, day_counts: DataFrame) -> DataFrame:
                 (F.coalesce(F.col("stored"), F.lit(0)) + rank).cast("string"),
             ),
         )
-        .drop("date_text", "stored")
+        .drop("date_text", "stored", "_rank")
     )
 
 
