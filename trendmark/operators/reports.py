@@ -131,18 +131,27 @@ def series_table(
     goal = goal_trajectory(baselines, ch).select(
         "subject_id", F.lit("goal").alias("series"), "point_no", "date", "value"
     )
-    curve = trend.select("subject_id", "point_no", "date", "value")
     target = goal_target(baselines, ch).select("subject_id", "goal_weight")
-    level = curve.join(target, "subject_id").select(
+    # One pass over the trend curve: each point yields its trend row (when
+    # shown) and its goal-level row (when the subject has a goal).
+    point = trend.select("subject_id", "point_no", "date", "value").join(
+        target, "subject_id", "left"
+    )
+    tagged = [
+        F.when(
+            F.col("goal_weight").isNotNull(),
+            F.struct(F.lit("goal_level").alias("series"), F.col("goal_weight").alias("value")),
+        )
+    ]
+    if show_trend:
+        tagged.append(F.struct(F.lit("trend").alias("series"), F.col("value").alias("value")))
+    curve_rows = point.select(
         "subject_id",
-        F.lit("goal_level").alias("series"),
         "point_no",
         "date",
-        F.col("goal_weight").alias("value"),
-    )
-    out = observed.unionByName(goal).unionByName(level)
-    if show_trend:
-        out = out.unionByName(curve.withColumn("series", F.lit("trend")))
+        F.explode(F.filter(F.array(*tagged), lambda t: t.isNotNull())).alias("t"),
+    ).select("subject_id", "t.series", "point_no", "date", "t.value")
+    out = observed.unionByName(goal).unionByName(curve_rows)
     return out.select("subject_id", "series", "point_no", "date", "value")
 
 
