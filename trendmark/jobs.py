@@ -423,6 +423,15 @@ def cursor_lag_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_A
     )
 
 
+def feed_health(spark: SparkSession, root: str) -> DataFrame:
+    """Rows landed, weighed, failed and rejected per subject and feed."""
+    return reports.feed_health(
+        _t(spark, root, "daily_summaries"),
+        _t(spark, root, "measure_groups"),
+        _t(spark, root, "manual_entries"),
+    )
+
+
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Documents and reading dates per subject and feed of origin."""
     return reports.feed_freshness(tables.scan_readings(spark, root))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trendmark.challenge import DEFAULT_CHALLENGE, Challenge
 from trendmark.functions import day_number, goal_value
+from trendmark.operators.feeds import clean_manual_entries, decode_summaries, parse_measure_groups
 from trendmark.operators.goals import goal_target, goal_trajectory
 from trendmark.operators.ranking import competition_rank
 from trendmark.operators.series import filter_date_range, window_extrema
@@ -361,3 +362,62 @@ def daily_active_subjects(readings: DataFrame) -> DataFrame:
         F.count("*").alias("subjects"), F.sum("n").alias("readings")
     )
 
+
+
+def feed_health(summaries: DataFrame, groups: DataFrame, manual: DataFrame) -> DataFrame:
+    """Per subject and feed: rows landed, rows that brought a weight, and failures.
+
+    ``failed_no_data`` and ``failed_error`` count failed summary fetches by
+    reason; ``rejected`` counts manual entries outside the form limits.
+    ``first_date`` and ``last_date`` span the dates of the landed rows (the
+    calendar date in UTC for measure groups).  Replayed rows count each time.
+    """
+    err = F.col("error")
+    failed = err.isNotNull() | ~F.col("parsed")
+    no_data = err.contains("No data") | err.contains("404")
+    s = decode_summaries(summaries).select(
+        "subject_id",
+        F.lit("summary").alias("feed"),
+        "date",
+        (~failed & F.col("weight").isNotNull()).alias("weighed"),
+        (failed & F.coalesce(no_data, F.lit(False))).alias("no_data"),
+        (failed & ~F.coalesce(no_data, F.lit(False))).alias("error"),
+        F.lit(False).alias("rejected"),
+    )
+    g = parse_measure_groups(groups).select(
+        "subject_id",
+        F.lit("group").alias("feed"),
+        "date",
+        F.col("weight").isNotNull().alias("weighed"),
+        F.lit(False).alias("no_data"),
+        F.lit(False).alias("error"),
+        F.lit(False).alias("rejected"),
+    )
+    reason = F.col("reject_reason")
+    m = clean_manual_entries(manual).select(
+        "subject_id",
+        F.lit("manual").alias("feed"),
+        "date",
+        reason.isNull().alias("weighed"),
+        F.lit(False).alias("no_data"),
+        F.lit(False).alias("error"),
+        reason.isNotNull().alias("rejected"),
+    )
+
+    def n(flag: str):
+        return F.sum(F.col(flag).cast("long"))
+
+    return (
+        s.unionByName(g)
+        .unionByName(m)
+        .groupBy("subject_id", "feed")
+        .agg(
+            F.count("*").alias("rows"),
+            n("weighed").alias("weighed"),
+            n("no_data").alias("failed_no_data"),
+            n("error").alias("failed_error"),
+            n("rejected").alias("rejected"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )

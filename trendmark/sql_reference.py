@@ -545,6 +545,28 @@ DAILY_ACTIVE_SUBJECTS = _with(READINGS) + """select date, count(distinct subject
 from readings where date is not null and weight is not null and not isnan(weight)
 group by date"""
 
+FEED_HEALTH = _with(DECODED_SUMMARIES, PARSED_GROUPS, CLEANED_MANUAL) + """,
+flags as (
+  select subject_id, 'summary' as feed, date,
+    error is null and ok and weight is not null as weighed,
+    (error is not null or not ok)
+      and coalesce(error like '%No data%' or error like '%404%', false) as no_data,
+    (error is not null or not ok)
+      and not coalesce(error like '%No data%' or error like '%404%', false) as err,
+    false as rejected
+  from decoded
+  union all
+  select subject_id, 'group', date, weight is not null, false, false, false from groups_parsed
+  union all
+  select subject_id, 'manual', date, reject_reason is null, false, false,
+    reject_reason is not null
+  from manual_clean
+)
+select subject_id, feed, count(*) as rows, sum(weighed::bigint) as weighed,
+  sum(no_data::bigint) as failed_no_data, sum(err::bigint) as failed_error,
+  sum(rejected::bigint) as rejected, min(date) as first_date, max(date) as last_date
+from flags group by subject_id, feed"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "scan_readings": SCAN_READINGS,
@@ -593,4 +615,5 @@ BY_JOB = {
     "daily_reading_spread": DAILY_READING_SPREAD,
     "source_overlap_days": SOURCE_OVERLAP_DAYS,
     "daily_active_subjects": DAILY_ACTIVE_SUBJECTS,
+    "feed_health": FEED_HEALTH,
 }
