@@ -111,3 +111,31 @@ def test_summary_stream_batches_keep_the_feed_rules(spark):
     )
     assert store.read_store(spark, ws.readings).count() == before
     assert store.read_store(spark, ws.readings).filter(F.col("source") == "summary").count() == before
+
+
+def test_manual_stream_replay_adds_nothing(spark):
+    from trendmark.sources.schemas import MANUAL_ENTRIES
+
+    ws = store.Workspace.fresh(spark, f"mstream-{uuid.uuid4().hex[:6]}")
+    stored = [("b", "2025-07-24", "2025-07-24", 99.8, None, None, None, None)]
+    docs = typed_readings(spark.createDataFrame(stored, STORED_READINGS), keep_text=True)
+    store.write_store(docs, ws.readings)
+    store.write_daily(series.daily_mean(store.read_store(spark, ws.readings)), ws.daily)
+    rows = [
+        ("b", 1, D(2025, 7, 24), 100.2, 0.0),
+        ("b", 2, D(2025, 7, 24), 100.2, 28.04),
+        ("b", 3, D(2025, 7, 25), 29.99, 20.0),
+        ("b", 4, D(2025, 7, 28), 200.0, 0.04),
+    ]
+    landing = f"{ws.root}/landing"
+    _land(spark, landing, rows, MANUAL_ENTRIES, 2)
+    run_ts = dt.datetime(2025, 7, 30, 12)
+    streams.stream_manual_entries(spark, streams.landed(spark, landing, MANUAL_ENTRIES, max_files=1), ws, run_ts)
+    ids = sorted(r.doc_id for r in store.read_store(spark, ws.readings).collect())
+    assert ids == ["2025-07-24", "2025-07-24_2", "2025-07-24_3", "2025-07-28_1"]
+    # The same entries landing again are recognised as processed.
+    _land(spark, landing, rows, MANUAL_ENTRIES, 1)
+    streams.stream_manual_entries(spark, streams.landed(spark, landing, MANUAL_ENTRIES, max_files=1), ws, run_ts)
+    assert store.read_store(spark, ws.readings).count() == 4
+    day = {r.date: r.weight for r in store.read_daily(spark, ws.daily).collect()}
+    assert abs(day[D(2025, 7, 24)] - 100.066667) < 1e-6

@@ -5,10 +5,11 @@
   still updates it) and, per micro-batch, rewrites the stored daily series
   for the changed days only.  Given start overrides it also recomputes the
   progress of the subjects touched by the batch.
-* :func:`stream_summary_feed` and :func:`stream_group_feed` run the batch
-  feed jobs on each micro-batch with ``foreachBatch``, using the store and
+* :func:`incremental_ingest` (with :func:`stream_summary_feed`,
+  :func:`stream_group_feed` and :func:`stream_manual_entries`) runs a feed's
+  batch job on each micro-batch with ``foreachBatch``, using the store and
   cursors left by earlier batches.  Each batch id is its run id, so a
-  replayed batch reuses its committed document log and writes nothing twice.
+  replayed batch writes nothing twice.
 
 All streams resume from their checkpoint folder after a stop.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from trendmark.challenge import DEFAULT_CHALLENGE, Challenge
 from trendmark.functions import nan_to_null
 from trendmark.operators.goals import goal_target, progress_stats, resolve_baselines
-from trendmark.plans.feed_sync import run_group_sync, run_summary_sync
+from trendmark.plans.feed_sync import run_group_sync, run_manual_sync, run_summary_sync
 from trendmark.sources.schemas import DAILY, DAILY_SUMMARIES, MEASURE_GROUPS, STORED_READINGS
 from trendmark.sources.store import (
     Workspace,
@@ -173,28 +174,57 @@ def read_progress(
     return stored.unionByName(waiting)
 
 
-def stream_summary_feed(
+def incremental_ingest(
     spark: SparkSession,
-    summaries: DataFrame,
+    source: DataFrame,
+    feed: str,
     ws: Workspace,
-    as_of: dt.date,
-    run_ts: dt.datetime,
+    as_of: dt.date | None = None,
+    run_ts: dt.datetime | None = None,
+    tz: str = "UTC",
     once: bool = True,
 ):
-    """Run the summary feed on every micro-batch of landed day summaries."""
+    """Run one feed end to end on every micro-batch of ``source``.
+
+    ``feed`` is ``summary`` (day summaries), ``group`` (measure groups) or
+    ``manual`` (form entries).  Each micro-batch runs the feed's batch job
+    against the store and cursors left by earlier batches, with the batch id
+    as run id: a replayed batch reuses its committed document log (device
+    feeds) or finds its entries already processed (manual feed), so nothing
+    is written twice.  The stream resumes from ``ws``'s checkpoint folder.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        run_summary_sync(spark, ws, batch, as_of, run_ts, f"batch-{batch_id}")
-
-    writer = (
-        summaries.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", ws.checkpoint("summary"))
+        run_id = f"batch-{batch_id}"
+        if feed == "summary":
+            run_summary_sync(spark, ws, batch, as_of, run_ts, run_id)
+        elif feed == "group":
+            run_group_sync(spark, ws, batch, as_of, run_id, tz)
+        else:
+            run_manual_sync(spark, ws, batch, run_ts, run_id)
+
+    if feed not in ("summary", "group", "manual"):
+        raise ValueError(f"unknown feed {feed!r}")
+    writer = source.writeStream.foreachBatch(apply).option(
+        "checkpointLocation", ws.checkpoint(feed)
     )
     if once:
         writer = writer.trigger(availableNow=True)
     return _run(writer.start(), once)
 
 
+def stream_summary_feed(
+    spark: SparkSession,
+    summaries: DataFrame,
+    ws: Workspace,
+    as_of: dt.date,
+    run_ts: dt.datetime,
+    once: bool = True,
+):
+    """Run the summary feed on every micro-batch of landed day summaries."""
+    return incremental_ingest(spark, summaries, "summary", ws, as_of, run_ts, once=once)
+
+
 def stream_group_feed(
     spark: SparkSession,
     groups: DataFrame,
@@ -204,16 +234,21 @@ def stream_group_feed(
     once: bool = True,
 ):
     """Run the group feed on every micro-batch of landed measure groups."""
+    return incremental_ingest(spark, groups, "group", ws, as_of, tz=tz, once=once)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        run_group_sync(spark, ws, batch, as_of, f"batch-{batch_id}", tz)
 
-    writer = (
-        groups.writeStream.foreachBatch(apply).option("checkpointLocation", ws.checkpoint("group"))
-    )
-    if once:
-        writer = writer.trigger(availableNow=True)
-    return _run(writer.start(), once)
+def stream_manual_entries(
+    spark: SparkSession,
+    entries: DataFrame,
+    ws: Workspace,
+    run_ts: dt.datetime,
+    once: bool = True,
+):
+    """Validate and append manual entries from every micro-batch of landed form rows.
+
+    ``ws`` needs a stored daily series (it is refreshed for touched days).
+    """
+    return incremental_ingest(spark, entries, "manual", ws, run_ts=run_ts, once=once)
 
 
 def written_documents(spark: SparkSession, ws: Workspace, feed: str) -> DataFrame:
