@@ -78,6 +78,21 @@ def within_windows(rows: DataFrame, windows: DataFrame, day) -> DataFrame:
     )
 
 
+def not_after(rows: DataFrame, day_col: str, last: dt.date) -> DataFrame:
+    """Rows whose date column is at most ``last``: a literal bound the Parquet scan can use."""
+    return rows.filter(F.col(day_col) <= F.lit(last))
+
+
+def taken_before_end_of(groups: DataFrame, last: dt.date) -> DataFrame:
+    """Measure groups taken before local midnight after ``last`` in any time zone.
+
+    A loose literal bound on ``measured_at`` (two UTC days after ``last``)
+    that the Parquet scan can use; the exact test is the local date.
+    """
+    bound = (last + dt.timedelta(days=2)).isoformat() + "T00:00:00Z"
+    return groups.filter(F.col("measured_at") < F.lit(bound).cast("timestamp"))
+
+
 def filter_since_cursor(groups: DataFrame, windows: DataFrame, tz: str = "UTC") -> DataFrame:
     """Measure groups taken from midnight of the window start to the end of its last day.
 

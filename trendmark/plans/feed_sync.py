@@ -30,7 +30,9 @@ from trendmark.operators.sync import (
     filter_since_cursor,
     group_windows,
     last_write_wins,
+    not_after,
     stored_day_counts,
+    taken_before_end_of,
     summary_windows,
     within_windows,
 )
@@ -87,8 +89,10 @@ def plan_summary_sync(
     """
     if window is None:
         windows = summary_windows(raw, cursors, as_of)
+        raw = not_after(raw, "date", as_of)
     else:
         windows = _fixed_windows(raw, *window)
+        raw = raw.filter(F.col("date").between(F.lit(window[0]), F.lit(window[1])))
     inside = within_windows(raw, windows, F.col("date"))
     decoded = (
         decode_summaries(inside)
@@ -142,7 +146,8 @@ def plan_group_sync(
     cursor.
     """
     windows = group_windows(raw, cursors, as_of)
-    parsed = parse_measure_groups(filter_since_cursor(raw, windows, tz), tz)
+    recent = taken_before_end_of(raw, as_of)
+    parsed = parse_measure_groups(filter_since_cursor(recent, windows, tz), tz)
     winners = last_write_wins(parsed)
     docs = winners.select(
         "subject_id",
@@ -278,9 +283,17 @@ def run_group_sync(
 
 
 def refresh_stored_daily(spark: SparkSession, ws: Workspace, changed: DataFrame) -> None:
-    """Recompute the stored daily series for changed (subject_id, date) keys only."""
-    keys = changed.select("subject_id", "date").distinct()
-    store = read_store(spark, ws.readings)
+    """Recompute the stored daily series for changed (subject_id, date) keys only.
+
+    The changed calendar dates (a few hundred at most) become a literal
+    filter on the store's date column, so the scan skips files and row groups
+    of other dates before the keys are matched.
+    """
+    keys = changed.select("subject_id", "date").distinct().checkpoint(eager=True)
+    dates = [r.date for r in keys.select("date").distinct().collect()]
+    if not dates:
+        return
+    store = read_store(spark, ws.readings).filter(F.col("date").isin(dates))
     fresh = daily_mean(store.join(keys, ["subject_id", "date"], "left_semi"))
     overwrite_daily_keys(spark, ws.daily, fresh, keys)
 
