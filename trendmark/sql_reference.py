@@ -173,7 +173,8 @@ DECODED_SUMMARIES = """decoded as (
 )"""
 
 PARSED_GROUPS = """groups_parsed as (
-  select subject_id, arrival_seq, measured_at, (measured_at at time zone 'UTC')::date as date,
+  select subject_id, arrival_seq, measured_at at time zone 'UTC' as measured_at,
+    (measured_at at time zone 'UTC')::date as date,
     case when w.unit < 0 then w.value::double / pow(10, -w.unit)
       else w.value::double * pow(10, w.unit) end as weight,
     case when f.unit < 0 then f.value::double / pow(10, -f.unit)
@@ -273,7 +274,7 @@ DROP_MISSING_WEIGHT = _with(READINGS) + """select subject_id, doc_id, date, weig
 
 UNION_FEEDS = _with(DECODED_SUMMARIES, PARSED_GROUPS, CLEANED_MANUAL) + """
 select subject_id, 'summary' as feed, arrival_seq, date, weight, body_fat,
-  null::timestamptz as measured_at
+  null::timestamp as measured_at
 from decoded where error is null and ok and weight is not null
 union all
 select subject_id, 'group', arrival_seq, date, weight, body_fat, measured_at
@@ -290,7 +291,7 @@ EXPAND_SYNC_DAYS = _with(SUMMARY_WINDOWS) + """select subject_id, unnest(
 from summary_win where start <= "end\""""
 
 FILTER_SINCE_CURSOR = _with(GROUP_WINDOWS) + """select m.subject_id, m.arrival_seq,
-  m.measured_at, m.measures
+  m.measured_at at time zone 'UTC' as measured_at, m.measures
 from measure_groups m join group_win w on m.subject_id = w.subject_id
 where (m.measured_at at time zone 'UTC')::date between w.start and w."end\""""
 
