@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +24,20 @@ def competition_rank(df: DataFrame, key: str, partitions: int | None = None) ->
     """
     spark: SparkSession = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_c"))
+    counts = (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("_c"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    # Range partitioning samples its input first; the persisted counts are
+    # computed once for both the sample and the shuffle.
     ranged = (
         counts.repartitionByRange(n_parts, F.col(key).desc())
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
+    counts.unpersist()
     # One row per partition: the offsets list is as long as the partition count.
     totals = dict(
         (r["_part"], r["_t"])
@@ -71,11 +80,15 @@ def number_within(
     """
     spark: SparkSession = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input first; persisting it computes the
+    # upstream plan once for both the sample and the shuffle.
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        df.repartitionByRange(n_parts, *keys, order)
+        src.repartitionByRange(n_parts, *keys, order)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
+    src.unpersist()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(order))
     )
