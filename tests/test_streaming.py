@@ -139,3 +139,37 @@ def test_manual_stream_replay_adds_nothing(spark):
     assert store.read_store(spark, ws.readings).count() == 4
     day = {r.date: r.weight for r in store.read_daily(spark, ws.daily).collect()}
     assert abs(day[D(2025, 7, 24)] - 100.066667) < 1e-6
+
+
+def test_group_stream_upserts_day_documents_once(spark):
+    from trendmark.sources.schemas import MEASURE_GROUPS
+
+    ws = store.Workspace.fresh(spark, f"gstream-{uuid.uuid4().hex[:6]}")
+    stored = [("b", "2025-07-24_1", "2025-07-24", 100.9, None, None, None, None)]
+    store.write_store(typed_readings(spark.createDataFrame(stored, STORED_READINGS), keep_text=True), ws.readings)
+    store.write_cursors(
+        spark.createDataFrame([], "subject_id string, feed string, last_date date"), ws.cursors
+    )
+    ts = dt.datetime
+    rows = [
+        ("b", 1, ts(2025, 7, 24, 20), [(1, 100400, -3), (6, 2850, -2)]),
+        ("b", 2, ts(2025, 7, 24, 6), [(1, 99800, -3)]),
+        ("b", 3, ts(2025, 7, 26, 6), [(1, 99000, -3), (1, 995, -1)]),
+        ("b", 4, ts(2025, 7, 27, 6), [(6, 2800, -2)]),
+        ("c", 1, ts(2025, 7, 27, 6), [(1, 70000, -3)]),
+        ("c", 2, ts(2025, 7, 27, 9), [(1, 70200, -3)]),
+    ]
+    landing = f"{ws.root}/landing"
+    _land(spark, landing, rows, MEASURE_GROUPS, 3)
+    streams.stream_group_feed(spark, streams.landed(spark, landing, MEASURE_GROUPS, max_files=1), ws, D(2025, 7, 30))
+    docs = {(r.subject_id, r.doc_id): r.weight for r in store.read_store(spark, ws.readings).collect()}
+    assert docs[("b", "2025-07-24_1")] == 100.9
+    assert docs[("b", "2025-07-26")] == 99.5
+    assert docs[("c", "2025-07-27")] == 70.2
+    assert all(r.source is None for r in streams.written_documents(spark, ws, "group").collect())
+    cur = {(r.subject_id, r.feed): r.last_date for r in store.read_cursors(spark, ws.cursors).collect()}
+    assert cur == {("b", "group"): D(2025, 7, 26), ("c", "group"): D(2025, 7, 27)}
+    before = sorted(docs.items())
+    streams.stream_group_feed(spark, streams.landed(spark, landing, MEASURE_GROUPS, max_files=1), ws, D(2025, 7, 30))
+    after = sorted(((r.subject_id, r.doc_id), r.weight) for r in store.read_store(spark, ws.readings).collect())
+    assert after == before
