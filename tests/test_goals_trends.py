@@ -10,11 +10,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trendmark.challenge import DEFAULT_CHALLENGE as CH
 from trendmark.operators import goals, ranking, reports, series, trends
 
-from .support import rows_of
 
 D = dt.date
 DAILY = "subject_id string, date date, weight double, body_fat double"
@@ -174,7 +174,7 @@ def test_interpolation_and_aligned_ranges(spark, lead_daily, overrides):
     assert got[D(2025, 7, 1)] == 78.0
     assert got[D(2025, 8, 13)] == pytest.approx(77.231199, abs=1e-6)
     assert got[D(2026, 1, 5)] == pytest.approx(72.080231, abs=1e-6)
-    observed = lead_daily.select("subject_id", "date", F_weight_as_value())
+    observed = lead_daily.select("subject_id", "date", F.col("weight").alias("value"))
     mid = series.interpolate_at(observed, spark.createDataFrame([("lead", day(3))], "subject_id string, date date"))
     assert mid.first().value == pytest.approx(77.85)
     pairs = spark.createDataFrame([("lead", "fol"), ("lead", "fol")], "lead_id string, follower_id string")
@@ -190,12 +190,6 @@ def test_interpolation_and_aligned_ranges(spark, lead_daily, overrides):
     )
 
 
-def F_weight_as_value():
-    from pyspark.sql import functions as F
-
-    return F.col("weight").alias("value")
-
-
 def test_series_table_counts(lead_daily, overrides):
     base = overrides.filter("subject_id = 'lead'")
     curve = trends.lowess_projection(trends.lowess_smooth(trends.trend_input(lead_daily)))
@@ -259,7 +253,6 @@ def test_goal_crossing(spark, overrides):
 
 def test_number_within_matches_row_number_on_a_hot_group(spark):
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     rng = np.random.default_rng(5)
     # One group holds most rows, so it spans several range partitions.

@@ -25,7 +25,7 @@ from trendmark.challenge import DEFAULT_CHALLENGE, Challenge
 from trendmark.functions import nan_to_null
 from trendmark.operators.goals import goal_target, progress_stats, resolve_baselines
 from trendmark.plans.feed_sync import run_group_sync, run_manual_sync, run_summary_sync
-from trendmark.sources.schemas import DAILY, DAILY_SUMMARIES, MEASURE_GROUPS, STORED_READINGS
+from trendmark.sources.schemas import DAILY
 from trendmark.sources.store import (
     Workspace,
     overwrite_daily_keys,
@@ -258,9 +258,3 @@ def written_documents(spark: SparkSession, ws: Workspace, feed: str) -> DataFram
         return spark.createDataFrame([], DOCUMENTS)
     return spark.read.parquet(path).select(*DOCUMENTS_COLUMNS)
 
-
-SCHEMAS = {
-    "stored_readings": STORED_READINGS,
-    "daily_summaries": DAILY_SUMMARIES,
-    "measure_groups": MEASURE_GROUPS,
-}
