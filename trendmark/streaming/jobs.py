@@ -192,16 +192,22 @@ def incremental_ingest(
     as run id: a replayed batch reuses its committed document log (device
     feeds) or finds its entries already processed (manual feed), so nothing
     is written twice.  The stream resumes from ``ws``'s checkpoint folder.
+
+    Without ``as_of`` or ``run_ts``, each micro-batch takes the current UTC
+    day and time, as a long-running ingest should.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        day = as_of or now.date()
+        stamp = run_ts or now
         run_id = f"batch-{batch_id}"
         if feed == "summary":
-            run_summary_sync(spark, ws, batch, as_of, run_ts, run_id)
+            run_summary_sync(spark, ws, batch, day, stamp, run_id)
         elif feed == "group":
-            run_group_sync(spark, ws, batch, as_of, run_id, tz)
+            run_group_sync(spark, ws, batch, day, run_id, tz)
         else:
-            run_manual_sync(spark, ws, batch, run_ts, run_id)
+            run_manual_sync(spark, ws, batch, stamp, run_id)
 
     if feed not in ("summary", "group", "manual"):
         raise ValueError(f"unknown feed {feed!r}")
@@ -217,8 +223,8 @@ def stream_summary_feed(
     spark: SparkSession,
     summaries: DataFrame,
     ws: Workspace,
-    as_of: dt.date,
-    run_ts: dt.datetime,
+    as_of: dt.date | None = None,
+    run_ts: dt.datetime | None = None,
     once: bool = True,
 ):
     """Run the summary feed on every micro-batch of landed day summaries."""
@@ -229,7 +235,7 @@ def stream_group_feed(
     spark: SparkSession,
     groups: DataFrame,
     ws: Workspace,
-    as_of: dt.date,
+    as_of: dt.date | None = None,
     tz: str = "UTC",
     once: bool = True,
 ):
@@ -241,7 +247,7 @@ def stream_manual_entries(
     spark: SparkSession,
     entries: DataFrame,
     ws: Workspace,
-    run_ts: dt.datetime,
+    run_ts: dt.datetime | None = None,
     once: bool = True,
 ):
     """Validate and append manual entries from every micro-batch of landed form rows.
