@@ -266,3 +266,21 @@ def test_number_within_matches_row_number_on_a_hot_group(spark):
     assert sorted(map(tuple, got.select("arrival_seq", "n").collect())) == sorted(
         map(tuple, want.select("arrival_seq", "n").collect())
     )
+
+
+def test_progress_from_daily_equals_progress_stats(spark, overrides):
+    from .support import canonical, diff_rows
+
+    rng = np.random.default_rng(8)
+    rows = []
+    for s in range(12):
+        for x in sorted(rng.choice(400, size=25, replace=False)):
+            w = None if rng.random() < 0.1 else float(80 + s - 0.02 * x + rng.normal(0, 0.5))
+            rows.append((f"s{s}", D(2025, 5, 1) + dt.timedelta(days=int(x)), w, None))
+    rows.append(("nan", D(2025, 7, 24), math.nan, None))
+    rows.append(("nan", D(2025, 7, 20), 90.0, None))
+    daily = spark.createDataFrame(rows, DAILY)
+    ovr = overrides.unionByName(spark.createDataFrame([("s3", 85.0)], "subject_id string, start_weight double"))
+    want = goals.progress_stats(daily, goals.resolve_baselines(daily, ovr))
+    got = goals.progress_from_daily(daily, ovr)
+    assert not diff_rows(canonical(got.collect()), canonical(want.collect()))

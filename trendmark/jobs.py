@@ -55,8 +55,8 @@ def _baselines(spark: SparkSession, root: str, daily: DataFrame, ch: Challenge)
 
 
 def _progress(spark: SparkSession, root: str, ch: Challenge) -> DataFrame:
-    daily = _daily(spark, root, shared=True)
-    return goals.progress_stats(daily, _baselines(spark, root, daily, ch), ch)
+    daily = _daily(spark, root)
+    return goals.progress_from_daily(daily, _t(spark, root, "start_overrides"), ch)
 
 
 def _run_id() -> str:

@@ -80,19 +80,10 @@ def goal_target(baselines: DataFrame, ch: Challenge = DEFAULT_CHALLENGE) -> Data
     )
 
 
-def progress_stats(
-    daily: DataFrame, baselines: DataFrame, ch: Challenge = DEFAULT_CHALLENGE
-) -> DataFrame:
-    """Starting, latest and goal weight, loss and percent of the planned loss.
-
-    Percent of goal is not clamped and is NULL when the planned loss is 0.
-    The label prints both numbers with one decimal.
-    """
-    latest = latest_reading(daily).select(
-        "subject_id", F.col("weight").alias("latest_weight")
-    )
-    goals = goal_target(baselines, ch)
-    b, goal = F.col("start_weight"), F.col("goal_weight")
+def _with_progress(df: DataFrame, ch: Challenge) -> DataFrame:
+    """From start_weight and latest_weight, the goal, loss, percent and label columns."""
+    b = F.col("start_weight")
+    goal = goal_value(b, F.lit(ch.days), ch)
     loss = b - F.col("latest_weight")
     pct = F.try_divide(F.lit(100.0) * loss, b - goal)
     label = F.when(
@@ -104,12 +95,69 @@ def progress_stats(
             F.lit("% of goal)"),
         ),
     )
-    return goals.join(latest, "subject_id", "left").select(
+    return df.select(
         "subject_id",
         "start_weight",
         "latest_weight",
-        "goal_weight",
+        goal.alias("goal_weight"),
         loss.alias("loss"),
         pct.alias("pct_of_goal"),
         label.alias("loss_label"),
     )
+
+
+def progress_stats(
+    daily: DataFrame, baselines: DataFrame, ch: Challenge = DEFAULT_CHALLENGE
+) -> DataFrame:
+    """Starting, latest and goal weight, loss and percent of the planned loss.
+
+    Percent of goal is not clamped and is NULL when the planned loss is 0.
+    The label prints both numbers with one decimal.
+    """
+    latest = latest_reading(daily).select(
+        "subject_id", F.col("weight").alias("latest_weight")
+    )
+    base = baselines.select("subject_id", "start_weight")
+    return _with_progress(base.join(latest, "subject_id", "left"), ch)
+
+
+def subject_anchors(daily: DataFrame, ch: Challenge = DEFAULT_CHALLENGE) -> DataFrame:
+    """Per subject, the nearest-to-start and the latest daily weight, in one aggregate.
+
+    The same picks as :func:`nearest_baseline` and
+    :func:`~trendmark.operators.series.latest_reading`, computed together so
+    the daily series is shuffled by subject once.
+    """
+    w = F.col("weight")
+    weighed = w.isNotNull()
+    finite_day = weighed & ~F.isnan(w)
+    distance = F.abs(day_number(F.col("date"), ch.start))
+    pick = F.struct("date", "weight")
+    return daily.groupBy("subject_id").agg(
+        F.min_by(F.when(weighed, pick), F.when(weighed, F.struct(distance, F.col("date")))).alias(
+            "near"
+        ),
+        F.max_by(F.when(finite_day, pick), F.when(finite_day, F.col("date"))).alias("last"),
+    )
+
+
+def progress_from_daily(
+    daily: DataFrame, overrides: DataFrame, ch: Challenge = DEFAULT_CHALLENGE
+) -> DataFrame:
+    """:func:`progress_stats` with baselines resolved from ``overrides`` and ``daily``.
+
+    One shuffle of the daily series (by subject) gives both the nearest
+    baseline and the latest weight; the overrides are joined to that.
+    """
+    anchors = subject_anchors(daily, ch).select(
+        "subject_id",
+        F.col("near.weight").alias("_near"),
+        F.col("last.weight").alias("latest_weight"),
+    )
+    conf = overrides.select("subject_id", F.col("start_weight").alias("_conf"))
+    joined = conf.join(anchors, "subject_id", "full").select(
+        "subject_id",
+        F.coalesce("_conf", "_near").alias("start_weight"),
+        "latest_weight",
+    )
+    return _with_progress(joined.filter(F.col("start_weight").isNotNull()), ch)
