@@ -284,3 +284,26 @@ def test_progress_from_daily_equals_progress_stats(spark, overrides):
     want = goals.progress_stats(daily, goals.resolve_baselines(daily, ovr))
     got = goals.progress_from_daily(daily, ovr)
     assert not diff_rows(canonical(got.collect()), canonical(want.collect()))
+
+
+def test_weekly_progress(spark, overrides):
+    rows = [
+        ("lead", D(2025, 7, 21), 79.0, None),  # before the start: left out
+        ("lead", D(2025, 7, 24), 78.0, None),  # Thursday of the week of 07-21
+        ("lead", D(2025, 7, 26), 77.6, None),
+        ("lead", D(2025, 7, 28), 77.5, None),  # Monday
+        ("lead", D(2025, 7, 30), None, None),
+        ("lead", D(2025, 8, 12), 77.0, None),  # a week later with a gap week between
+        ("solo", D(2025, 7, 25), 60.0, None),
+    ]
+    daily = spark.createDataFrame(rows, DAILY)
+    base = overrides.filter("subject_id = 'lead'")
+    got = {(r.subject_id, r.week_start): r for r in reports.weekly_progress(daily, base).collect()}
+    first = got[("lead", D(2025, 7, 21))]
+    assert (first.days, first.mean_weight, first.change) == (2, pytest.approx(77.8), None)
+    assert first.goal_weight == pytest.approx(78 * (1 - 0.015 * 3 / 30.437))
+    second = got[("lead", D(2025, 7, 28))]
+    assert (second.days, second.change) == (1, pytest.approx(77.5 - 77.8))
+    assert got[("lead", D(2025, 8, 11))].change is None
+    assert got[("solo", D(2025, 7, 21))].goal_weight is None
+    assert len(got) == 4

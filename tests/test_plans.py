@@ -18,7 +18,7 @@ READ_ONLY_JOBS = [
     "lowess_smooth", "lowess_projection", "projected_outcome", "goal_crossing_forecast",
     "series_table", "aligned_ranges", "subject_coverage", "pair_head_to_head",
     "cohort_progress_quantiles", "cursor_lag_report", "feed_freshness", "daily_reading_spread",
-    "source_overlap_days", "daily_active_subjects",
+    "source_overlap_days", "daily_active_subjects", "feed_health", "weekly_progress",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 

@@ -399,6 +399,12 @@ def subject_coverage(spark: SparkSession, root: str) -> DataFrame:
     return reports.subject_coverage(_t(spark, root, "subjects"), daily, base)
 
 
+def weekly_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly mean weight, goal at week end and change per subject inside the challenge."""
+    daily = _daily(spark, root, shared=True)
+    return reports.weekly_progress(daily, _baselines(spark, root, daily, DEFAULT_CHALLENGE))
+
+
 def challenge_standings(spark: SparkSession, root: str) -> DataFrame:
     """Subjects ranked by percent of planned loss."""
     return reports.challenge_standings(progress_stats(spark, root))

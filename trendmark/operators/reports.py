@@ -421,3 +421,45 @@ def feed_health(summaries: DataFrame, groups: DataFrame, manual: DataFrame) -> D
             F.max("date").alias("last_date"),
         )
     )
+
+
+def weekly_progress(
+    daily: DataFrame, baselines: DataFrame, ch: Challenge = DEFAULT_CHALLENGE
+) -> DataFrame:
+    """Per subject and ISO week (Monday start) inside the challenge, the week's weigh-ins.
+
+    ``days`` counts daily weights (finite) in the week, ``mean_weight`` is
+    their mean, ``goal_weight`` the goal on the week's last day (clamped to
+    the challenge, NULL without a baseline) and ``change`` the difference
+    from the mean of the calendar week before, NULL when that week has none.
+    The week-over-week step is a window per subject over at most one row per
+    week of the challenge.
+    """
+    w = F.col("weight")
+    weeks = (
+        filter_date_range(daily, ch.start, ch.end)
+        .filter(w.isNotNull() & ~F.isnan(w))
+        .withColumn("week_start", F.date_trunc("week", F.col("date")).cast("date"))
+        .groupBy("subject_id", "week_start")
+        .agg(F.count("*").alias("days"), F.avg("weight").alias("mean_weight"))
+    )
+    order = Window.partitionBy("subject_id").orderBy("week_start")
+    prev_week = F.lag("week_start").over(order)
+    prev_mean = F.lag("mean_weight").over(order)
+    last_day = F.least(
+        F.greatest(day_number(F.date_add(F.col("week_start"), 6), ch.start), F.lit(0)),
+        F.lit(ch.days),
+    )
+    return (
+        weeks.join(baselines.select("subject_id", "start_weight"), "subject_id", "left")
+        .select(
+            "subject_id",
+            "week_start",
+            "days",
+            "mean_weight",
+            goal_value(F.col("start_weight"), last_day, ch).alias("goal_weight"),
+            F.when(
+                prev_week == F.date_sub(F.col("week_start"), 7), F.col("mean_weight") - prev_mean
+            ).alias("change"),
+        )
+    )

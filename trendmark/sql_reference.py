@@ -568,6 +568,22 @@ select subject_id, feed, count(*) as rows, sum(weighed::bigint) as weighed,
   sum(rejected::bigint) as rejected, min(date) as first_date, max(date) as last_date
 from flags group by subject_id, feed"""
 
+WEEKLY_PROGRESS = _with(READINGS, DAILY, NEAREST, BASELINES) + f""",
+weeks as (
+  select subject_id, date_trunc('week', date)::date as week_start, count(*) as days,
+    avg(weight) as mean_weight
+  from daily
+  where date between {START} and {END} and weight is not null and not isnan(weight)
+  group by all
+)
+select w.subject_id, w.week_start, w.days, w.mean_weight,
+  {_goal('b.start_weight', f"least(greatest((w.week_start + 6) - {START}, 0), {DAYS})")}
+    as goal_weight,
+  w.mean_weight - p.mean_weight as change
+from weeks w
+left join weeks p on p.subject_id = w.subject_id and p.week_start = w.week_start - 7
+left join baselines b on b.subject_id = w.subject_id"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "scan_readings": SCAN_READINGS,
@@ -617,4 +633,5 @@ BY_JOB = {
     "source_overlap_days": SOURCE_OVERLAP_DAYS,
     "daily_active_subjects": DAILY_ACTIVE_SUBJECTS,
     "feed_health": FEED_HEALTH,
+    "weekly_progress": WEEKLY_PROGRESS,
 }
