@@ -217,3 +217,16 @@ def test_assign_ids_continue_after_all_stored_documents(spark):
     )
     got = rows_of(sync.assign_reading_ids(incoming, sync.stored_day_counts(stored)), "arrival_seq", "doc_id")
     assert got == [(3, "2025-07-24_10"), (4, "2025-09-01_1"), (5, "2025-07-24_11")]
+
+
+def test_jobs_sync_into_a_standing_workspace(spark):
+    from trendmark import jobs
+    from trendmark.plans.bootstrap import load_workspace
+
+    from .support import data_dir
+
+    root = data_dir("sf0.001")
+    ws = load_workspace(spark, store.Workspace.fresh(spark, "standing"), root)
+    first = jobs.summary_feed_sync(spark, root, workspace=ws).count()
+    assert first > 0
+    assert jobs.summary_feed_sync(spark, root, workspace=ws.root).count() == 0

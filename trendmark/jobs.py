@@ -182,14 +182,26 @@ def advance_cursors(
 # --- feed runs ----------------------------------------------------------------
 
 
+def _workspace(spark: SparkSession, root: str, name: str, given, with_daily: bool = False):
+    """The given workspace, or a fresh one loaded from the exported store under ``root``."""
+    if given is not None:
+        return given if isinstance(given, Workspace) else Workspace(str(given))
+    return load_workspace(spark, Workspace.fresh(spark, name), root, with_daily=with_daily)
+
+
 def summary_feed_sync(
     spark: SparkSession,
     root: str,
     as_of: dt.date = DEFAULT_AS_OF,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
+    workspace: Workspace | str | None = None,
 ) -> DataFrame:
-    """Run the summary feed over the landed summaries; the documents it wrote."""
-    ws = load_workspace(spark, Workspace.fresh(spark, "summary_feed_sync"), root)
+    """Run the summary feed over the landed summaries; the documents it wrote.
+
+    ``workspace`` names a standing store to sync into; without one, the
+    exported store under ``root`` is loaded into a fresh workspace first.
+    """
+    ws = _workspace(spark, root, "summary_feed_sync", workspace)
     raw = _t(spark, root, "daily_summaries")
     return feed_sync.run_summary_sync(spark, ws, raw, as_of, run_ts, _run_id())
 
@@ -201,9 +213,10 @@ def summary_backfill(
     hi: dt.date = DEFAULT_CHALLENGE.end,
     as_of: dt.date = DEFAULT_AS_OF,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
+    workspace: Workspace | str | None = None,
 ) -> DataFrame:
     """Reload summary days in [lo, hi] whatever the cursors; the documents it wrote."""
-    ws = load_workspace(spark, Workspace.fresh(spark, "summary_backfill"), root)
+    ws = _workspace(spark, root, "summary_backfill", workspace)
     raw = _t(spark, root, "daily_summaries")
     return feed_sync.run_summary_sync(
         spark, ws, raw, as_of, run_ts, _run_id(), window=(lo, hi)
@@ -211,21 +224,29 @@ def summary_backfill(
 
 
 def group_feed_sync(
-    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, tz: str = "UTC"
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    tz: str = "UTC",
+    workspace: Workspace | str | None = None,
 ) -> DataFrame:
     """Run the group feed over the landed measure groups; the day documents it wrote."""
-    ws = load_workspace(spark, Workspace.fresh(spark, "group_feed_sync"), root)
+    ws = _workspace(spark, root, "group_feed_sync", workspace)
     raw = _t(spark, root, "measure_groups")
     return feed_sync.run_group_sync(spark, ws, raw, as_of, _run_id(), tz)
 
 
 def manual_entry_sync(
-    spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS
+    spark: SparkSession,
+    root: str,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    workspace: Workspace | str | None = None,
 ) -> DataFrame:
-    """Validate and append the manual entries; the accepted documents."""
-    ws = load_workspace(
-        spark, Workspace.fresh(spark, "manual_entry_sync"), root, with_daily=True
-    )
+    """Validate and append the manual entries; the accepted documents.
+
+    A standing ``workspace`` needs a stored daily series (it is refreshed).
+    """
+    ws = _workspace(spark, root, "manual_entry_sync", workspace, with_daily=True)
     raw = _t(spark, root, "manual_entries")
     return feed_sync.run_manual_sync(spark, ws, raw, run_ts, _run_id())
 

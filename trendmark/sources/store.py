@@ -119,10 +119,18 @@ def _readings_columns(df: DataFrame) -> DataFrame:
 
 
 def write_store(readings: DataFrame, path: str) -> None:
-    """Create (or replace) a store from typed readings."""
+    """Create (or replace) a store from typed readings.
+
+    Rows are range-partitioned by (month, subject) and sorted by subject, so
+    every file holds a narrow range of subjects within one month: a read for
+    some subjects skips the other files by their statistics, and a large
+    month is spread over many tasks.
+    """
+    docs = _readings_columns(readings).withColumn("month", _doc_month(F.col("doc_id")))
+    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        _readings_columns(readings)
-        .withColumn("month", _doc_month(F.col("doc_id")))
+        docs.repartitionByRange(parts, "month", "subject_id")
+        .sortWithinPartitions("month", "subject_id", "doc_id")
         .write.mode("overwrite")
         .partitionBy("month")
         .parquet(path)
@@ -154,7 +162,11 @@ def merge_documents(spark: SparkSession, path: str, batch: DataFrame) -> int:
     kept = stored.filter(F.col("month").isin(months)).join(
         batch.select("subject_id", "doc_id"), ["subject_id", "doc_id"], "left_anti"
     )
-    merged = kept.unionByName(batch).checkpoint(eager=True)
+    merged = (
+        kept.unionByName(batch)
+        .checkpoint(eager=True)
+        .sortWithinPartitions("month", "subject_id", "doc_id")
+    )
     (
         merged.write.mode("overwrite")
         .options(**_OVERWRITE_CHANGED)
@@ -188,10 +200,11 @@ def replace_feed_cursors(spark: SparkSession, path: str, cursors: DataFrame, fee
 
 
 def write_daily(daily: DataFrame, path: str) -> None:
-    """Create (or replace) the stored daily series."""
+    """Create (or replace) the stored daily series, sorted by subject within each month."""
     (
         daily.select("subject_id", "date", "weight", "body_fat")
         .withColumn("month", F.date_format("date", "yyyy-MM"))
+        .sortWithinPartitions("month", "subject_id", "date")
         .write.mode("overwrite")
         .partitionBy("month")
         .parquet(path)
