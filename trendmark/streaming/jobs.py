@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trendmark.challenge import DEFAULT_CHALLENGE, Challenge
 from trendmark.functions import nan_to_null
-from trendmark.operators.goals import goal_target, progress_stats, resolve_baselines
+from trendmark.operators.goals import goal_target, progress_from_daily
 from trendmark.plans.feed_sync import run_group_sync, run_manual_sync, run_summary_sync
 from trendmark.sources.schemas import DAILY
 from trendmark.sources.store import (
@@ -137,7 +137,7 @@ def stream_daily_series(
             subjects = days.select("subject_id").distinct()
             daily = read_daily(spark, ws.daily).join(subjects, "subject_id", "left_semi")
             overrides = progress_overrides.join(subjects, "subject_id", "left_semi")
-            rows = progress_stats(daily, resolve_baselines(daily, overrides, ch), ch)
+            rows = progress_from_daily(daily, overrides, ch)
             _upsert_progress(spark, progress_path, rows, subjects)
 
     writer = (
