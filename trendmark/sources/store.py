@@ -10,7 +10,8 @@ with dynamic partition overwrite:
 * the daily series is partitioned by the month of its date.
 
 The merged partitions are checkpointed before the write, because the write
-replaces files the merge reads.  All tables live in a workspace folder under
+replaces files the merge reads, and rebalanced by month so that each month
+gets files of the advisory size instead of one small file per task.  All tables live in a workspace folder under
 the session's ``spark.checkpoint.dir``, which on a cluster is shared storage.
 """
 
@@ -165,6 +166,7 @@ def merge_documents(spark: SparkSession, path: str, batch: DataFrame) -> int:
     merged = (
         kept.unionByName(batch)
         .checkpoint(eager=True)
+        .hint("rebalance", "month")
         .sortWithinPartitions("month", "subject_id", "doc_id")
     )
     (
@@ -200,10 +202,15 @@ def replace_feed_cursors(spark: SparkSession, path: str, cursors: DataFrame, fee
 
 
 def write_daily(daily: DataFrame, path: str) -> None:
-    """Create (or replace) the stored daily series, sorted by subject within each month."""
+    """Create (or replace) the stored daily series, sorted by subject within each month.
+
+    Rows are rebalanced by month before the write, so each month gets files
+    of the advisory size rather than one small file per upstream task.
+    """
     (
         daily.select("subject_id", "date", "weight", "body_fat")
         .withColumn("month", F.date_format("date", "yyyy-MM"))
+        .hint("rebalance", "month")
         .sortWithinPartitions("month", "subject_id", "date")
         .write.mode("overwrite")
         .partitionBy("month")
@@ -252,7 +259,13 @@ def overwrite_daily_keys(
         F.lit(None).cast("double").alias("body_fat"),
         "month",
     )
-    merged = kept.unionByName(fresh).unionByName(markers).checkpoint(eager=True)
+    merged = (
+        kept.unionByName(fresh)
+        .unionByName(markers)
+        .checkpoint(eager=True)
+        .hint("rebalance", "month")
+        .sortWithinPartitions("month", "subject_id", "date")
+    )
     (
         merged.write.mode("overwrite")
         .options(**_OVERWRITE_CHANGED)
@@ -265,6 +278,7 @@ def write_run_partition(df: DataFrame, path: str, run_id: str) -> None:
     """Write a run's log rows under ``run_id``; a rerun replaces its own rows only."""
     (
         df.withColumn("run_id", F.lit(run_id))
+        .hint("rebalance")
         .write.mode("overwrite")
         .options(**_OVERWRITE_CHANGED)
         .partitionBy("run_id")
