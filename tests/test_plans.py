@@ -48,3 +48,26 @@ def test_scans_prune_columns_and_push_filters(spark):
     assert "ReadSchema: struct<subject_id:string,doc_id:string,date:string,weight:double,bodyFat:double>" in plan or "bodyFat" in plan
     plan = _plan(jobs.cursor_lag_report(spark, data_dir("sf0.001")))
     assert "PushedFilters" in plan
+
+
+def test_feed_runs_push_their_date_bounds_into_the_scans(spark):
+    import datetime as dt
+
+    from trendmark.plans import feed_sync
+    from trendmark.sources import tables
+
+    root = data_dir("sf0.001")
+    cursors = tables.read_table(spark, root, "sync_cursors")
+    as_of = dt.date(2026, 2, 28)
+    summary = feed_sync.plan_summary_sync(
+        tables.read_table(spark, root, "daily_summaries"),
+        tables.typed_readings(tables.read_table(spark, root, "stored_readings"), keep_text=True),
+        cursors,
+        as_of,
+        dt.datetime(2026, 2, 28, 12),
+    )
+    plan = _plan(summary.log)
+    summary.release()
+    assert "LessThanOrEqual(date,2026-02-28)" in plan
+    group = feed_sync.plan_group_sync(tables.read_table(spark, root, "measure_groups"), cursors, as_of)
+    assert "LessThan(measured_at," in _plan(group.documents)
