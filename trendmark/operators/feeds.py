@@ -19,7 +19,8 @@ WEIGHT_LIMITS = (30.0, 200.0)
 BODY_FAT_LIMITS = (0.0, 100.0)
 
 _PAYLOAD_SCHEMA = "totalAverage string, _corrupt_record string"
-_AVERAGE_SCHEMA = "weight string, bodyFat string"
+# Numbers only: a string or boolean weight reads as NULL, the other field is kept.
+_AVERAGE_SCHEMA = "weight double, bodyFat double"
 
 
 def decode_summaries(raw: DataFrame) -> DataFrame:
@@ -44,13 +45,13 @@ def decode_summaries(raw: DataFrame) -> DataFrame:
         (F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull()).alias("parsed"),
         F.from_json(F.col("_doc.totalAverage"), _AVERAGE_SCHEMA).alias("_avg"),
     )
-    grams = nan_to_null(F.col("_avg.weight").try_cast("double"))
+    grams = nan_to_null(F.col("_avg.weight"))
     grams = F.when(grams != 0, grams)
     return step.select(
         *cols,
         "parsed",
         round_decimal(grams / F.lit(1000.0), 2).alias("weight"),
-        F.col("_avg.bodyFat").try_cast("double").alias("body_fat"),
+        F.col("_avg.bodyFat").alias("body_fat"),
     )
 
 
