@@ -88,7 +88,8 @@ def find_notices(
         .drop("words")
     )
     # A window is twice its class long and starts at each multiple of it.
-    classes = known.groupBy("class").agg(F.min("n").alias("least"))
+    longest = max(len(text) for _, text in templates).bit_length()
+    sizes = F.explode(F.array(*(F.lit(2**k) for k in range(longest)))).alias("class")
     wanted = known.select(F.explode("known").alias("h")).distinct()
     text_key = F.xxhash64("text").alias("text_key")
     hits = (
@@ -98,11 +99,11 @@ def find_notices(
     )
     last = F.floor(F.col("at") / F.col("class"))
     windows = (
-        hits.crossJoin(F.broadcast(classes))  # a handful of size classes
+        hits.select("*", sizes)
         .select("*", F.explode(F.array(last, last - 1)).alias("window"))
-        .groupBy("doc_id", "text_key", "class", "least", "window")
+        .groupBy("doc_id", "text_key", "class", "window")
         .agg(F.collect_set("h").alias("held"), F.min("at").alias("word"))
-        .filter(F.size("held") >= F.ceil(F.col("least") * similarity - 1e-9))
+        .filter(F.size("held") >= F.col("class") / 2 * similarity)
     )
     # Other templates' shingles in a window at most halve its similarity.
     count = bands(similarity / 2, rows, miss)

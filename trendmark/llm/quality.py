@@ -122,10 +122,16 @@ def default_rules() -> list[QualityRule]:
     ]
 
 
+def first_rows(docs: DataFrame, rows: int) -> DataFrame:
+    """Up to ``rows`` rows of the table's first file, so that a sample of a large table reads little of it."""
+    files = docs.inputFiles()[:1]
+    return (docs.sparkSession.read.schema(docs.schema).parquet(*files) if files else docs).limit(rows)
+
+
 def quality_verdicts(spark: SparkSession, root: str, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Word measures of every document, whether it fails the base limits, and whether it is kept."""
     docs = read(spark, root, "documents").select("doc_id", "text")
-    rules = cascade_order(measures(docs.limit(sample_rows)), default_rules())
+    rules = cascade_order(measures(first_rows(docs, sample_rows)), default_rules())
     m = F.col("m")
     failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
     judged = measures(docs).withColumn("failed", failed)
