@@ -51,32 +51,33 @@ def _halves(words: Column) -> Column:
 def _running(df: DataFrame, values: str, out: str) -> DataFrame:
     """Add ``out``: XOR of all ``values`` before each place, and of all of them at the end.
 
-    Values are first combined in blocks of the square root of their number, which keeps
-    very long lines cheap.
+    It is made of blocks as long as the square root of the whole, which keeps very long
+    lines cheap.
     """
-    total = lambda part: F.aggregate(part, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+    zero = F.array(F.lit(0).cast("bigint"))
+    add = lambda done, v: F.concat(done, F.array(F.element_at(done, -1).bitwiseXOR(v)))
     n = F.size(values)
-    block = F.ceil(F.sqrt(n)).cast("int")
-    df = df.withColumn("block", block).withColumn(
-        "blocks",
-        F.transform(F.sequence(F.lit(0), F.floor(n / block).cast("int")), lambda k: total(F.slice(values, k * F.col("block") + 1, F.col("block")))),
+    df = df.withColumn("block", F.ceil(F.sqrt(n)).cast("int"))
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor(n / F.col("block")).cast("int")),
+        lambda k: F.aggregate(F.slice(values, k * F.col("block") + 1, F.col("block")), zero, add),
     )
-    df = df.withColumn("blocks", F.transform("blocks", lambda _, k: total(F.slice("blocks", 1, k))))
-    at = lambda i: F.floor(i / F.col("block")).cast("int")
-    within = lambda i: total(F.slice(values, at(i) * F.col("block") + 1, i - at(i) * F.col("block")))
-    return df.withColumn(
-        out, F.transform(F.sequence(F.lit(0), n), lambda i: F.get(F.col("blocks"), at(i)).bitwiseXOR(within(i)))
-    ).drop("block", "blocks")
+    df = df.withColumn("blocks", blocks)
+    starts = F.slice(F.aggregate(F.transform("blocks", lambda b: F.element_at(b, -1)), zero, add), 1, F.size("blocks"))
+    shifted = lambda b, start: F.transform(F.slice(b, 1, F.col("block")), lambda v: v.bitwiseXOR(start))
+    return df.withColumn(out, F.flatten(F.zip_with("blocks", starts, shifted))).drop("block", "blocks")
 
 
 def _gapped(lines: DataFrame) -> DataFrame:
-    """Hashes of the gapped forms of each line (words, shared halves), outside the halves it shares.
+    """Hashes of the gapped forms of each line, outside the halves it shares.
+
+    ``lines`` has the line's hashes and first place, its ``words`` and its ``shared`` halves;
+    words that do not fit the hashes, from another row with the same doc_id, are left out.
 
     A gap stands either for a word of the line or for one it lacks.  The words before a
     gap are hashed with their place from the start, those after it with their place
     from the end, so a form costs the same for lines of any length.
     """
-    n = F.size("words")
     rows = lines.withColumn("a", F.transform("words", lambda w, j: F.xxhash64(w, j)))
     rows = rows.withColumn("b", F.transform("words", lambda w, j: F.xxhash64(F.lit(-1), w, F.size("words") - j)))
     rows = _running(_running(rows, "a", "before"), "b", "after").withColumn("all", F.element_at("after", -1))
@@ -95,8 +96,9 @@ def _gapped(lines: DataFrame) -> DataFrame:
         none = F.array().cast("array<bigint>")
         return F.concat(F.coalesce(filled, none), F.coalesce(lacking, none))
 
-    found = F.array_distinct(F.flatten(F.transform("shared", forms)))
-    return rows.filter(n >= MIN_WORDS).select(*_HASH, "first", F.explode(found).alias("form"))
+    named = (F.xxhash64("words") == F.col("h1")) & (F.xxhash64(F.lit(1), "words") == F.col("h2"))
+    found = F.when(named, F.array_distinct(F.flatten(F.transform("shared", forms))))
+    return rows.select(*_HASH, "first", F.explode(found).alias("form"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -111,8 +113,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = stored(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .select("doc_id", "at", _words(F.col("line")).alias("words"))
-        .filter(F.size("words") >= MIN_WORDS)
+        # A filter after the split would make the optimizer split each line twice.
+        .select("doc_id", "at", F.explode(F.filter(F.array(_words(F.col("line"))), lambda w: F.size(w) >= MIN_WORDS)).alias("words"))
         .select("doc_id", "at", *_hashes(F.col("words")), _halves(F.col("words")).alias("halves"))
     )
     distinct = stored(
@@ -122,16 +124,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     halves = distinct.select(*_HASH, "first", F.inline("halves"))
     common = halves.groupBy("half").count().filter("count > 1").select("half")
-    sharing = halves.join(common, "half").groupBy("first.doc_id").agg(
-        F.collect_set(F.struct(*_HASH, "first", F.struct("shorter", "side").alias("shared"))).alias("sharing")
+    sharing = (
+        halves.join(common, "half")
+        .groupBy(*_HASH, "first")
+        .agg(F.collect_set(F.struct("shorter", "side")).alias("shared"))
+        .groupBy("first.doc_id")
+        .agg(F.collect_list(F.struct(*_HASH, "first", "shared")).alias("sharing"))
     )
     wanted = small(stored(sharing)).withColumnRenamed("doc_id", "first_id")
+    # The lines are picked before the explode, which would copy the whole text for each of them.
+    line = lambda s: F.when(s["first"]["at"] < F.size("lines"), F.get("lines", s["first"]["at"]))
+    picked = F.transform("sharing", lambda s: F.struct(*(s[c].alias(c) for c in (*_HASH, "first", "shared")), line(s).alias("line")))
     texts = (
         docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"]))
-        .select(F.split("text", "\n").alias("lines"), F.explode("sharing").alias("s"))
-        .select("s.*", _words(F.get("lines", F.col("s.first.at"))).alias("words"))
-        .filter((F.xxhash64("words") == F.col("h1")) & (F.xxhash64(F.lit(1), "words") == F.col("h2")))
-        .withColumn("shared", F.array("shared"))
+        .select("sharing", F.split("text", "\n").alias("lines"))
+        .select(F.inline(picked))
+        .select(*_HASH, "first", "shared", _words(F.col("line")).alias("words"))
     )
     forms = stored(_gapped(texts))
     earliest = forms.groupBy("form").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).filter("n > 1")
