@@ -146,11 +146,21 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for text, text_id, first_id, runs in zip(batch["text"], batch["text_id"], batch["first_id"], batch["runs"], strict=True):
-            data = _bytes(text).tobytes()
-            starts = [r["run"] >> 8 for r in runs]
-            cut = [data[a : a + (r["run"] & 255) + LENGTH - 1] for a, r in zip(starts, runs, strict=True)]
-            yield pd.DataFrame({"key": [r["key"] for r in runs], "order_id": first_id, "text_id": text_id, "start": starts, "segment": cut})
+        for lo in range(0, len(batch), 200):
+            some = batch.iloc[lo : lo + 200]
+            cut = []
+            for text, runs in zip(some["text"], some["runs"], strict=True):
+                data, starts = _bytes(text).tobytes(), runs >> 8
+                ends = starts + (runs & 255) + LENGTH - 1
+                cut += [data[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+            counts = some["runs"].map(len)
+            yield pd.DataFrame({
+                "key": np.concatenate(list(some["keys"])),
+                "order_id": np.repeat(some["first_id"].to_numpy(), counts),
+                "text_id": np.repeat(some["text_id"].to_numpy(), counts),
+                "start": np.concatenate(list(some["runs"])) >> 8,
+                "segment": cut,
+            })
 
 
 def _late_task(rows: pd.DataFrame) -> pd.DataFrame:
@@ -168,14 +178,14 @@ def _late_task(rows: pd.DataFrame) -> pd.DataFrame:
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for text, copied, ranges in zip(batch["text"], batch["copied"], batch["ranges"], strict=True):
+        for text, copied, lo, hi in zip(batch["text"], batch["copied"], batch["lo"], batch["hi"], strict=True):
             data = _bytes(text)
             edges = np.zeros(len(data) + 1, np.int64)
             if copied and len(data) >= LENGTH:
                 edges[0], edges[-1] = 1, -1
-            elif ranges is not None:
-                np.add.at(edges, [r["lo"] for r in ranges], 1)
-                np.add.at(edges, [r["hi"] for r in ranges], -1)
+            elif lo is not None:
+                np.add.at(edges, lo, 1)
+                np.add.at(edges, hi, -1)
             gone = np.cumsum(edges[:-1]) > 0
             spans = int(np.count_nonzero(np.diff(np.concatenate([[0], gone.view(np.int8)])) == 1))
             out.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
@@ -206,7 +216,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     found = rows.withColumn("first_id", order_id).join(small(wanted), ["text_id", "first_id"])
     segments = stored(
-        found.select("text", "text_id", "first_id", "runs").mapInPandas(
+        found.select("text", "text_id", "first_id", F.col("runs.key").alias("keys"), F.col("runs.run").alias("runs")).mapInPandas(
             _segments, "key bigint, order_id bigint, text_id bigint, start bigint, segment binary"
         )
     )
@@ -228,7 +238,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ranges = late.unionByName(again).groupBy("text_id").agg(F.collect_list(F.struct("lo", "hi")).alias("ranges"))
     return (
         marked.join(small(stored(ranges)), "text_id", "left")
-        .select("doc_id", "text", "copied", "ranges")
+        .select("doc_id", "text", "copied", F.col("ranges.lo").alias("lo"), F.col("ranges.hi").alias("hi"))
         .mapInPandas(_without, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     )
 
