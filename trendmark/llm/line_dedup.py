@@ -23,16 +23,14 @@ _HASH = ["h1", "h2"]
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, r"\s+"), "")
-
-
-def _hashes(words: Column) -> list[Column]:
-    """Two independent hashes that together name a line."""
-    return [F.xxhash64(words).alias("h1"), F.xxhash64(F.lit(1), words).alias("h2")]
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _halves(words: Column) -> Column:
-    """Keys of a line's halves, seen as a line of its length and of one word less."""
+    """Keys of a line's halves, seen as a line of its length and of one word less.
+
+    The first two keys together name the line.
+    """
 
     def pair(length: Column, shorter: int) -> list[Column]:
         cut = F.floor(length / 2).cast("int")
@@ -96,7 +94,8 @@ def _gapped(lines: DataFrame) -> DataFrame:
         none = F.array().cast("array<bigint>")
         return F.concat(F.coalesce(filled, none), F.coalesce(lacking, none))
 
-    named = (F.xxhash64("words") == F.col("h1")) & (F.xxhash64(F.lit(1), "words") == F.col("h2"))
+    halves = _halves(F.col("words"))
+    named = (halves[0]["half"] == F.col("h1")) & (halves[1]["half"] == F.col("h2"))
     found = F.when(named, F.array_distinct(F.flatten(F.transform("shared", forms))))
     return rows.select(*_HASH, "first", F.explode(found).alias("form"))
 
@@ -107,7 +106,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``at`` (line number from 0) and ``near``: false for an equal
     line, true for one within one edit.  Earlier means a smaller doc_id, then a smaller
     line number; a null id comes first.  All lines are judged on the input, so a line
-    may go because of one that goes itself.  Spacing within a line is ignored, and
+    may go because of one that goes itself.  Words end at spaces, of which the number does not count, and
     lines under five words never count as repeated.  Rows that share a doc_id are taken
     as one document: equal lines at the same place do not repeat each other.
     """
@@ -115,7 +114,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         # A filter after the split would make the optimizer split each line twice.
         .select("doc_id", "at", F.explode(F.filter(F.array(_words(F.col("line"))), lambda w: F.size(w) >= MIN_WORDS)).alias("words"))
-        .select("doc_id", "at", *_hashes(F.col("words")), _halves(F.col("words")).alias("halves"))
+        .select("doc_id", "at", _halves(F.col("words")).alias("halves"))
+        .select("doc_id", "at", *(F.get("halves", F.lit(i))["half"].alias(h) for i, h in enumerate(_HASH)), "halves")
     )
     distinct = stored(
         lines.groupBy(*_HASH).agg(
