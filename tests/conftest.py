@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+os.environ["TRENDMARK_AS_OF"] = "2026-02-28"  # the last day of the test tables
+
 
 @pytest.fixture(scope="session")
 def spark():

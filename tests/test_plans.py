@@ -44,10 +44,10 @@ def test_windows_are_partitioned_by_subject(spark, name):
 
 
 def test_scans_prune_columns_and_push_filters(spark):
-    plan = _plan(jobs.filter_date_range(spark, data_dir("sf0.001")))
-    assert "ReadSchema: struct<subject_id:string,doc_id:string,date:string,weight:double,bodyFat:double>" in plan or "bodyFat" in plan
-    plan = _plan(jobs.cursor_lag_report(spark, data_dir("sf0.001")))
-    assert "PushedFilters" in plan
+    plan = _plan(jobs.daily_active_subjects(spark, data_dir("sf0.001")))
+    assert "ReadSchema" in plan and "scraped_at" not in plan
+    plan = _plan(jobs.scan_readings(spark, data_dir("sf0.001"), subjects=["sub_000000001"]))
+    assert "PushedFilters: [In(subject_id, [sub_000000001])]" in plan or "EqualTo(subject_id,sub_000000001)" in plan
 
 
 def test_feed_runs_push_their_date_bounds_into_the_scans(spark):

@@ -20,7 +20,7 @@ def _job_names() -> list[str]:
     return sorted(
         name
         for name, fn in vars(jobs).items()
-        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
+        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and "spark" in inspect.signature(fn).parameters and not name.startswith("_")
     )
 
 

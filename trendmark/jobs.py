@@ -6,12 +6,15 @@ syncs, stored series) do so in a fresh workspace under the session's
 ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 Defaults follow the standard challenge (2025-07-24 to 2025-12-25) and take
-``DEFAULT_AS_OF`` as today.
+the current day as today (see :func:`today`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import inspect
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +29,31 @@ from trendmark.sources.schemas import DAILY_SUMMARIES, MEASURE_GROUPS, STORED_RE
 from trendmark.sources.store import Workspace, read_daily, scratch_root, write_daily
 from trendmark.streaming import jobs as streams
 
-# The day treated as today when a job is not given one.
-DEFAULT_AS_OF = dt.date(2026, 2, 28)
-# Audit time stamped on documents written by a job run without an explicit one.
-DEFAULT_RUN_TS = dt.datetime(2026, 2, 28, 12, 0, 0)
+AS_OF_SETTING = "TRENDMARK_AS_OF"
+
+
+def today() -> dt.date:
+    """The current UTC day, or the day in TRENDMARK_AS_OF, set to rerun jobs as of a past day."""
+    pinned = os.environ.get(AS_OF_SETTING)
+    return dt.date.fromisoformat(pinned) if pinned else dt.datetime.now(dt.timezone.utc).date()
+
+
+def _dated(job):
+    """Give a job :func:`today` and the current time where ``as_of`` or ``run_ts`` is not given."""
+    takes = inspect.signature(job).parameters
+
+    @functools.wraps(job)
+    def dated(*args, **kwargs):
+        given = inspect.signature(job).bind(*args, **kwargs).arguments
+        if "as_of" in takes and given.get("as_of") is None:
+            given["as_of"] = today()
+        if "run_ts" in takes and given.get("run_ts") is None:
+            now = dt.datetime.now(dt.timezone.utc)
+            noon = dt.datetime.combine(today(), dt.time(12), dt.timezone.utc)
+            given["run_ts"] = noon if os.environ.get(AS_OF_SETTING) else now
+        return job(**given)
+
+    return dated
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -108,7 +132,8 @@ def union_feeds(spark: SparkSession, root: str) -> DataFrame:
 # --- sync building blocks -----------------------------------------------------
 
 
-def sync_windows(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+@_dated
+def sync_windows(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Load window of every subject and feed."""
     return sync.sync_windows(
         _t(spark, root, "daily_summaries"),
@@ -118,7 +143,8 @@ def sync_windows(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF)
     )
 
 
-def expand_sync_days(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+@_dated
+def expand_sync_days(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Every subject-day the summary feed has to load."""
     windows = sync.summary_windows(
         _t(spark, root, "daily_summaries"), _t(spark, root, "sync_cursors"), as_of
@@ -126,8 +152,9 @@ def expand_sync_days(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
     return sync.expand_sync_days(windows)
 
 
+@_dated
 def filter_since_cursor(
-    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, tz: str = "UTC"
+    spark: SparkSession, root: str, as_of: dt.date | None = None, tz: str = "UTC"
 ) -> DataFrame:
     """Measure groups inside their subject's group-feed window."""
     groups = _t(spark, root, "measure_groups")
@@ -159,8 +186,9 @@ def last_write_wins(spark: SparkSession, root: str, tz: str = "UTC") -> DataFram
     return sync.last_write_wins(parse_measure_groups(spark, root, tz))
 
 
+@_dated
 def advance_cursors(
-    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, tz: str = "UTC"
+    spark: SparkSession, root: str, as_of: dt.date | None = None, tz: str = "UTC"
 ) -> DataFrame:
     """Cursors moved to the latest day that brought a weight in each feed's window."""
     summaries = _t(spark, root, "daily_summaries")
@@ -189,11 +217,12 @@ def _workspace(spark: SparkSession, root: str, name: str, given, with_daily: boo
     return load_workspace(spark, Workspace.fresh(spark, name), root, with_daily=with_daily)
 
 
+@_dated
 def summary_feed_sync(
     spark: SparkSession,
     root: str,
-    as_of: dt.date = DEFAULT_AS_OF,
-    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    as_of: dt.date | None = None,
+    run_ts: dt.datetime | None = None,
     workspace: Workspace | str | None = None,
 ) -> DataFrame:
     """Run the summary feed over the landed summaries; the documents it wrote.
@@ -206,13 +235,14 @@ def summary_feed_sync(
     return feed_sync.run_summary_sync(spark, ws, raw, as_of, run_ts, _run_id())
 
 
+@_dated
 def summary_backfill(
     spark: SparkSession,
     root: str,
     lo: dt.date = DEFAULT_CHALLENGE.start,
     hi: dt.date = DEFAULT_CHALLENGE.end,
-    as_of: dt.date = DEFAULT_AS_OF,
-    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    as_of: dt.date | None = None,
+    run_ts: dt.datetime | None = None,
     workspace: Workspace | str | None = None,
 ) -> DataFrame:
     """Reload summary days in [lo, hi] whatever the cursors; the documents it wrote."""
@@ -223,10 +253,11 @@ def summary_backfill(
     )
 
 
+@_dated
 def group_feed_sync(
     spark: SparkSession,
     root: str,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     tz: str = "UTC",
     workspace: Workspace | str | None = None,
 ) -> DataFrame:
@@ -236,10 +267,11 @@ def group_feed_sync(
     return feed_sync.run_group_sync(spark, ws, raw, as_of, _run_id(), tz)
 
 
+@_dated
 def manual_entry_sync(
     spark: SparkSession,
     root: str,
-    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    run_ts: dt.datetime | None = None,
     workspace: Workspace | str | None = None,
 ) -> DataFrame:
     """Validate and append the manual entries; the accepted documents.
@@ -271,8 +303,9 @@ def filter_date_range(
     return series.filter_date_range(_daily(spark, root), lo, hi)
 
 
+@_dated
 def filter_view(
-    spark: SparkSession, root: str, preset: str = "30d", as_of: dt.date = DEFAULT_AS_OF
+    spark: SparkSession, root: str, preset: str = "30d", as_of: dt.date | None = None
 ) -> DataFrame:
     """Daily rows in a viewing range: '14d', '30d' or 'challenge'."""
     return series.filter_view(_daily(spark, root), preset, as_of)
@@ -392,12 +425,13 @@ def series_table(
     )
 
 
+@_dated
 def aligned_ranges(
     spark: SparkSession,
     root: str,
     lo: dt.date | None = None,
     hi: dt.date | None = None,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """Value ranges that align each pair's goal lines; default range is the '30d' view."""
     d_lo, d_hi = series.view_range("30d", as_of)
@@ -443,7 +477,8 @@ def cohort_progress_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.cohort_progress_quantiles(progress_stats(spark, root))
 
 
-def cursor_lag_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+@_dated
+def cursor_lag_report(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Cursor lag and failed summary days since each cursor."""
     return reports.cursor_lag_report(
         _t(spark, root, "sync_cursors"), quarantine_payloads(spark, root), as_of
@@ -499,11 +534,12 @@ def progress_stream(spark: SparkSession, root: str) -> DataFrame:
     return streams.read_progress(spark, ws, overrides)
 
 
+@_dated
 def summary_feed_stream(
     spark: SparkSession,
     root: str,
-    as_of: dt.date = DEFAULT_AS_OF,
-    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    as_of: dt.date | None = None,
+    run_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """Ingest the landed day summaries as a stream; every document written."""
     ws = load_workspace(spark, Workspace.fresh(spark, "summary_feed_stream"), root)
@@ -512,8 +548,9 @@ def summary_feed_stream(
     return streams.written_documents(spark, ws, "summary")
 
 
+@_dated
 def group_feed_stream(
-    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, tz: str = "UTC"
+    spark: SparkSession, root: str, as_of: dt.date | None = None, tz: str = "UTC"
 ) -> DataFrame:
     """Ingest the landed measure groups as a stream; every day document written."""
     ws = load_workspace(spark, Workspace.fresh(spark, "group_feed_stream"), root)

@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendmark.sources.store import scratch_root
+
 
 def competition_rank(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Attach ``rank`` = 1 + number of rows with a strictly larger ``key``.
@@ -23,6 +25,7 @@ def competition_rank(df: DataFrame, key: str, partitions: int | None = None) ->
     get a NULL rank.
     """
     spark: SparkSession = df.sparkSession
+    scratch_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (
         df.filter(F.col(key).isNotNull())
@@ -79,6 +82,7 @@ def number_within(
     partitions.  That count table has one row per partition and group part.
     """
     spark: SparkSession = df.sparkSession
+    scratch_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning samples its input first; persisting it computes the
     # upstream plan once for both the sample and the shuffle.

@@ -90,7 +90,7 @@ def interpolate_at(curve: DataFrame, probes: DataFrame) -> DataFrame:
     has subject_id, date.  Between curve points the value is linear in days;
     before the first point it is the first value and after the last the last.
     Curve points and probes are merged and both neighbours are found with
-    running ``last``/``first`` (ignoring NULLs) over the subject's dates.
+    running ``last`` (ignoring NULLs) over the subject's dates, forwards and backwards.
     """
     pts = curve.select(
         "subject_id",
@@ -103,13 +103,15 @@ def interpolate_at(curve: DataFrame, probes: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("subject_id").orderBy("date", "_probe")
     before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Backwards a running frame suffices; a frame to the end would be summed up anew for each row.
+    backwards = Window.partitionBy("subject_id").orderBy(F.desc("date"), F.desc("_probe"))
+    after = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     both = pts.unionByName(asked).select(
         "subject_id",
         "date",
         "_probe",
         F.last("_pt", ignorenulls=True).over(before).alias("lo"),
-        F.first("_pt", ignorenulls=True).over(after).alias("hi"),
+        F.last("_pt", ignorenulls=True).over(after).alias("hi"),
     )
     lo, hi = F.col("lo"), F.col("hi")
     span = F.datediff(hi["d"], lo["d"])

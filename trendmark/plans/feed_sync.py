@@ -47,6 +47,10 @@ from trendmark.sources.store import (
     write_run_partition,
 )
 
+_LOG = (
+    "subject_id string, arrival_seq long, doc_id string, date date, weight double, body_fat double, "
+    "source string, recorded_at timestamp, run_id string"
+)
 DOC_COLUMNS = ["subject_id", "doc_id", "date", "weight", "body_fat", "source"]
 
 
@@ -64,6 +68,11 @@ class SyncPlan:
             df.unpersist()
 
 
+def _instant(run_ts: dt.datetime):
+    """A run time as a literal; a time without a zone is UTC, whatever zone Python runs in."""
+    return F.lit(run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 def _fixed_windows(subjects: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     return subjects.select("subject_id").distinct().select(
         "subject_id", F.lit(lo).alias("start"), F.lit(hi).alias("end")
@@ -125,7 +134,7 @@ def plan_summary_sync(
         "weight",
         "body_fat",
         F.lit("summary").alias("source"),
-        F.lit(run_ts).cast("timestamp").alias("recorded_at"),
+        _instant(run_ts).alias("recorded_at"),
     )
     taken = weighed.select("subject_id", F.lit("summary").alias("feed"), "date")
     moved = advance_cursors(cursors.filter(F.col("feed") == "summary"), taken)
@@ -185,7 +194,7 @@ def plan_manual_sync(
         "weight",
         "body_fat",
         F.lit(None).cast("string").alias("source"),
-        F.lit(run_ts).cast("timestamp").alias("recorded_at"),
+        _instant(run_ts).alias("recorded_at"),
     )
     return SyncPlan(docs, None, rejected)
 
@@ -199,7 +208,12 @@ def _committed_batch(spark: SparkSession, ws: Workspace, feed: str, run_id: str)
     path = _log_path(ws, feed)
     if not path_exists(spark, f"{path}/run_id={run_id}"):
         return None
-    return spark.read.parquet(path).filter(F.col("run_id") == run_id).drop("run_id")
+    return read_log(spark, path).filter(F.col("run_id") == run_id).drop("run_id")
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """A feed's logged documents of all runs; the fixed schema also reads a log without any."""
+    return spark.read.schema(_LOG).parquet(path)
 
 
 def _write_batch(
@@ -212,7 +226,7 @@ def _write_batch(
     """
     path = _log_path(ws, feed)
     write_run_partition(docs, path, run_id)
-    return spark.read.parquet(path).filter(F.col("run_id") == run_id).drop("run_id")
+    return read_log(spark, path).filter(F.col("run_id") == run_id).drop("run_id")
 
 
 def append_readings(spark: SparkSession, store_path: str, batch: DataFrame) -> int:
@@ -298,6 +312,22 @@ def refresh_stored_daily(spark: SparkSession, ws: Workspace, changed: DataFrame)
     overwrite_daily_keys(spark, ws.daily, fresh, keys)
 
 
+def _finish_manual_runs(spark: SparkSession, ws: Workspace, run_id: str) -> None:
+    """Store the logged documents of stopped runs and record their entries as processed."""
+    path = _log_path(ws, "manual")
+    if not path_exists(spark, path):
+        return
+    logged = read_log(spark, path).filter(F.col("run_id") != run_id)
+    if path_exists(spark, ws.processed):
+        done = spark.read.schema("arrival_seq long, run_id string").parquet(ws.processed)
+        logged = logged.join(done.select("run_id").distinct(), "run_id", "left_anti")
+    for stopped in [r.run_id for r in logged.select("run_id").distinct().collect()]:
+        batch = read_log(spark, path).filter(F.col("run_id") == stopped).drop("run_id")
+        append_readings(spark, ws.readings, batch.drop("arrival_seq"))
+        write_run_partition(batch.select("arrival_seq"), ws.processed, stopped)
+        refresh_stored_daily(spark, ws, batch)
+
+
 def run_manual_sync(
     spark: SparkSession,
     ws: Workspace,
@@ -308,9 +338,11 @@ def run_manual_sync(
     """Validate and append manual entries once; returns the accepted documents.
 
     Rejected entries are logged with their reason, accepted ones appended as
-    numbered documents, the processed entries recorded, and the stored daily
-    series refreshed for the touched days.
+    numbered documents, all of them recorded as processed, and the stored daily
+    series refreshed for the touched days.  Documents that an earlier run logged
+    but did not finish storing are stored first.
     """
+    _finish_manual_runs(spark, ws, run_id)
     store = read_store(spark, ws.readings, with_text=True)
     processed = None
     if path_exists(spark, ws.processed):
@@ -321,6 +353,7 @@ def run_manual_sync(
         write_run_partition(plan.log, ws.rejected, run_id)
         written = _write_batch(spark, ws, "manual", plan.documents, run_id)
     append_readings(spark, ws.readings, written.drop("arrival_seq"))
-    write_run_partition(written.select("arrival_seq"), ws.processed, run_id)
+    rejected = spark.read.schema("arrival_seq long, run_id string").parquet(ws.rejected).filter(F.col("run_id") == run_id)
+    write_run_partition(written.select("arrival_seq").unionByName(rejected.select("arrival_seq")), ws.processed, run_id)
     refresh_stored_daily(spark, ws, written)
     return written.select("subject_id", "arrival_seq", "doc_id", "date", "weight", "body_fat")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from trendmark.challenge import DEFAULT_CHALLENGE, Challenge
 from trendmark.functions import nan_to_null
 from trendmark.operators.goals import goal_target, progress_from_daily
-from trendmark.plans.feed_sync import run_group_sync, run_manual_sync, run_summary_sync
+from trendmark.plans.feed_sync import read_log, run_group_sync, run_manual_sync, run_summary_sync
 from trendmark.sources.schemas import DAILY
 from trendmark.sources.store import (
     Workspace,
@@ -188,8 +188,8 @@ def incremental_ingest(
 
     ``feed`` is ``summary`` (day summaries), ``group`` (measure groups) or
     ``manual`` (form entries).  Each micro-batch runs the feed's batch job
-    against the store and cursors left by earlier batches, with the batch id
-    as run id: a replayed batch reuses its committed document log (device
+    against the store and cursors left by earlier batches, with the stream's
+    id and the batch id as run id: a replayed batch reuses its committed document log (device
     feeds) or finds its entries already processed (manual feed), so nothing
     is written twice.  The stream resumes from ``ws``'s checkpoint folder.
 
@@ -198,10 +198,12 @@ def incremental_ingest(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         day = as_of or now.date()
         stamp = run_ts or now
-        run_id = f"batch-{batch_id}"
+        # The query id lasts as long as the stream's checkpoint; a new checkpoint counts batches from 0 again.
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        run_id = f"{stream}-{batch_id}"
         if feed == "summary":
             run_summary_sync(spark, ws, batch, day, stamp, run_id)
         elif feed == "group":
@@ -262,5 +264,5 @@ def written_documents(spark: SparkSession, ws: Workspace, feed: str) -> DataFram
     path = f"{ws.written}/{feed}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], DOCUMENTS)
-    return spark.read.parquet(path).select(*DOCUMENTS_COLUMNS)
+    return read_log(spark, path).select(*DOCUMENTS_COLUMNS)
 
