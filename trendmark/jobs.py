@@ -485,6 +485,25 @@ def cursor_lag_report(spark: SparkSession, root: str, as_of: dt.date | None = No
     )
 
 
+def unrecovered_failed_days(spark: SparkSession, root: str) -> DataFrame:
+    """Summary days whose fetch failed and never succeeded later."""
+    return reports.unrecovered_failed_days(_t(spark, root, "daily_summaries"), _t(spark, root, "sync_cursors"))
+
+
+@_dated
+def document_overwrites(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, run_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Stored documents that the next summary and manual documents would replace; nothing is written."""
+    stored = _t(spark, root, "stored_readings")
+    store = tables.typed_readings(stored, keep_text=True)
+    scratch_root(spark)
+    summary = feed_sync.plan_summary_sync(_t(spark, root, "daily_summaries"), store, _t(spark, root, "sync_cursors"), as_of, run_ts)
+    manual = feed_sync.plan_manual_sync(_t(spark, root, "manual_entries"), store, None, run_ts)
+    named = lambda plan, feed: plan.documents.select(F.lit(feed).alias("feed"), "subject_id", "doc_id", "weight")
+    return reports.document_overwrites(named(summary, "summary").unionByName(named(manual, "manual")), stored)
+
+
 def feed_health(spark: SparkSession, root: str) -> DataFrame:
     """Rows landed, weighed, failed and rejected per subject and feed."""
     return reports.feed_health(

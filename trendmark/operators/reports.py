@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from trendmark.challenge import DEFAULT_CHALLENGE, Challenge
 from trendmark.functions import day_number, goal_value
-from trendmark.operators.feeds import clean_manual_entries, decode_summaries, parse_measure_groups
+from trendmark.operators.feeds import (
+    clean_manual_entries,
+    decode_summaries,
+    parse_daily_summaries,
+    parse_measure_groups,
+    quarantine_payloads,
+)
 from trendmark.operators.goals import goal_target, goal_trajectory
 from trendmark.operators.ranking import competition_rank
 from trendmark.operators.series import filter_date_range, window_extrema
+from trendmark.operators.sync import SUMMARY_FIRST_DAY
 
 COHORT_QUANTILES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 # Relative rank error of the quantile sketch is 1 / accuracy.
@@ -292,6 +299,46 @@ def cursor_lag_report(
     )
 
 
+def unrecovered_failed_days(summaries: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Subject-days whose latest summary fetch failed, for a backfill to load.
+
+    ``behind_cursor`` marks days that the feed itself never fetches again.  Copies
+    of a fetch (same ``arrival_seq``) count once.
+    """
+    failed = quarantine_payloads(summaries).groupBy("subject_id", "date").agg(
+        F.count_distinct("arrival_seq").alias("failed_fetches"), F.max(F.struct("arrival_seq", "reason")).alias("last")
+    )
+    recovered = parse_daily_summaries(summaries).groupBy("subject_id", "date").agg(
+        F.min("arrival_seq").alias("first_success"), F.max("arrival_seq").alias("last_success")
+    )
+    cursor = cursors.filter("feed = 'summary'").select("subject_id", "last_date")
+    return (
+        failed.join(recovered, ["subject_id", "date"], "left")
+        .filter(F.col("last_success").isNull() | (F.col("last_success") < F.col("last.arrival_seq")))
+        .join(cursor, "subject_id", "left")
+        .select(
+            "subject_id",
+            "date",
+            "failed_fetches",
+            F.col("last.reason").alias("reason"),
+            F.col("first_success").isNotNull().alias("fetched_before"),
+            (F.col("date") < F.coalesce("last_date", F.lit(SUMMARY_FIRST_DAY))).alias("behind_cursor"),
+        )
+    )
+
+
+def document_overwrites(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored documents whose key a new numbered document would take.
+
+    ``new`` has feed, subject_id, doc_id, weight; ``stored`` is the exported store, whose
+    date text and weight are shown as they stand.
+    """
+    old = stored.select("subject_id", "doc_id", F.col("date").alias("old_date"), F.col("weight").alias("old_weight"))
+    return new.withColumnRenamed("weight", "new_weight").join(old, ["subject_id", "doc_id"]).select(
+        "feed", "subject_id", "doc_id", "old_date", "old_weight", "new_weight"
+    )
+
+
 def document_origin():
     """Which feed wrote a stored document, told from its source tag and id shape."""
     doc_id, source = F.col("doc_id"), F.col("source")

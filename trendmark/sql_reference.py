@@ -523,6 +523,18 @@ select c.subject_id, c.feed, c.last_date, ({AS_OF} - c.last_date)::int as lag_da
   else 0 end as failed_days
 from sync_cursors c"""
 
+UNRECOVERED_FAILED_DAYS = _with(DECODED_SUMMARIES, QUARANTINE) + """,
+fetches as (
+  select d.subject_id, d.date, d.arrival_seq, any_value(q.reason) as reason
+  from decoded d left join quarantine q using (arrival_seq)
+  group by all)
+select f.subject_id, f.date, count(reason) as failed_fetches, arg_max(coalesce(reason, ''), arrival_seq) as reason,
+  count(*) > count(reason) as fetched_before,
+  f.date < coalesce(any_value(c.last_date), date '2025-01-01') as behind_cursor
+from fetches f left join sync_cursors c on c.subject_id = f.subject_id and c.feed = 'summary'
+group by f.subject_id, f.date
+having arg_max(coalesce(reason, ''), arrival_seq) != ''"""
+
 FEED_FRESHNESS = _with(READINGS) + f"""select subject_id, {ORIGIN} as origin, count(*) as docs,
   min(case when date is not null and weight is not null and not isnan(weight) then date end)
     as first_date,
@@ -586,6 +598,7 @@ left join baselines b on b.subject_id = w.subject_id"""
 
 # Job name -> reference SQL.
 BY_JOB = {
+    "unrecovered_failed_days": UNRECOVERED_FAILED_DAYS,
     "scan_readings": SCAN_READINGS,
     "parse_daily_summaries": PARSE_DAILY_SUMMARIES,
     "parse_measure_groups": PARSE_MEASURE_GROUPS,
