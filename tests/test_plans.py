@@ -71,3 +71,34 @@ def test_feed_runs_push_their_date_bounds_into_the_scans(spark):
     assert "LessThanOrEqual(date,2026-02-28)" in plan
     group = feed_sync.plan_group_sync(tables.read_table(spark, root, "measure_groups"), cursors, as_of)
     assert "LessThan(measured_at," in _plan(group.documents)
+
+
+def test_feed_runs_shuffle_neither_payloads_nor_raw_groups(spark):
+    import datetime as dt
+
+    from trendmark.plans import feed_sync
+    from trendmark.sources import tables
+
+    root = data_dir("sf0.001")
+    raw = tables.read_table(spark, root, "daily_summaries")
+    store = tables.typed_readings(tables.read_table(spark, root, "stored_readings"), keep_text=True)
+    cursors = tables.read_table(spark, root, "sync_cursors")
+    as_of, now = dt.date(2026, 2, 28), dt.datetime(2026, 2, 28, 12)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        run = feed_sync.plan_summary_sync(raw, store, cursors, as_of, now)
+        run.release()
+        summary = _plan(run.held[0].select("*"))
+        backfill = feed_sync.plan_summary_sync(raw, store, cursors, as_of, now, (dt.date(2025, 8, 1), as_of))
+        backfill.release()
+        loaded = _plan(backfill.held[0].select("*"))
+        group = _plan(feed_sync.plan_group_sync(tables.read_table(spark, root, "measure_groups"), cursors, as_of).documents)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    above, decode = summary.split("Generate explode", 1)
+    assert "SortMergeJoin" in above and "payload#" not in above
+    assert "Exchange" not in decode[: decode.index("FileScan")]
+    assert "Join" not in loaded and "Exchange" not in loaded
+    reduced = group[group.index("partial_max_by") :]
+    assert "SortMergeJoin" in group and "Exchange" not in reduced[: reduced.index("FileScan")]

@@ -194,17 +194,18 @@ def advance_cursors(
     summaries = _t(spark, root, "daily_summaries")
     groups = _t(spark, root, "measure_groups")
     cursors = _t(spark, root, "sync_cursors")
-    s_win = sync.summary_windows(summaries, cursors, as_of)
-    s_taken = sync.within_windows(
-        feeds.parse_daily_summaries(summaries).filter(F.col("weight").isNotNull()),
-        s_win,
-        F.col("date"),
-    ).select("subject_id", F.lit("summary").alias("feed"), "date")
-    g_win = sync.group_windows(groups, cursors, as_of)
-    g_taken = sync.last_write_wins(
-        feeds.parse_measure_groups(sync.filter_since_cursor(groups, g_win, tz), tz)
-    ).select("subject_id", F.lit("group").alias("feed"), "date")
-    return sync.advance_cursors(cursors, s_taken.unionByName(g_taken))
+    weighed = feeds.parse_daily_summaries(summaries).filter(F.col("weight").isNotNull())
+    s_days = sync.since_cursor(
+        weighed.select("subject_id", "date").distinct(), cursors, "summary", as_of, sync.SUMMARY_FIRST_DAY
+    ).withColumn("feed", F.lit("summary"))
+    g_days = sync.since_cursor(
+        sync.last_write_wins(feeds.parse_measure_groups(groups, tz)).select("subject_id", "date"),
+        cursors,
+        "group",
+        as_of,
+        as_of - dt.timedelta(days=sync.GROUP_LOOKBACK_DAYS),
+    ).withColumn("feed", F.lit("group"))
+    return sync.advance_cursors(cursors, s_days.unionByName(g_days))
 
 
 # --- feed runs ----------------------------------------------------------------

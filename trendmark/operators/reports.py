@@ -21,6 +21,7 @@ from trendmark.operators.goals import goal_target, goal_trajectory
 from trendmark.operators.ranking import competition_rank
 from trendmark.operators.series import filter_date_range, window_extrema
 from trendmark.operators.sync import SUMMARY_FIRST_DAY
+from trendmark.sources.store import scratch_root
 
 COHORT_QUANTILES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 # Relative rank error of the quantile sketch is 1 / accuracy.
@@ -185,7 +186,9 @@ def challenge_standings(progress: DataFrame) -> DataFrame:
         "pct_of_goal",
         F.round("pct_of_goal", COMPARE_DECIMALS).alias("_key"),
     )
-    return competition_rank(scored, "_key").select("subject_id", "pct_of_goal", "rank")
+    # Ranking reads the scores twice; stored, they are computed once.
+    scratch_root(progress.sparkSession)
+    return competition_rank(scored.checkpoint(), "_key").select("subject_id", "pct_of_goal", "rank")
 
 
 def pair_head_to_head(pairs: DataFrame, progress: DataFrame) -> DataFrame:

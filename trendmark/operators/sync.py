@@ -78,6 +78,25 @@ def within_windows(rows: DataFrame, windows: DataFrame, day) -> DataFrame:
     )
 
 
+def since_cursor(
+    rows: DataFrame, cursors: DataFrame, feed: str, as_of: dt.date, default_start: dt.date
+) -> DataFrame:
+    """Rows dated from their subject's ``feed`` cursor (or ``default_start``) to ``as_of``.
+
+    The same rows as :func:`within_windows` keeps, without a scan for the
+    subjects of the feed: cursors have one row per subject.  Rows without a
+    subject are left out; of repeated cursors the earliest counts.
+    """
+    start = F.coalesce(F.col("last_date"), F.lit(default_start))
+    own = cursors.filter(F.col("feed") == feed).groupBy("subject_id").agg(F.min(start).alias("_start"))
+    return (
+        rows.filter(F.col("subject_id").isNotNull())
+        .join(own, "subject_id", "left")
+        .filter(F.col("date").between(F.coalesce("_start", F.lit(default_start)), F.lit(as_of)))
+        .drop("_start")
+    )
+
+
 def not_after(rows: DataFrame, day_col: str, last: dt.date) -> DataFrame:
     """Rows whose date column is at most ``last``: a literal bound the Parquet scan can use."""
     return rows.filter(F.col(day_col) <= F.lit(last))

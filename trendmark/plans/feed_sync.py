@@ -24,17 +24,16 @@ from trendmark.operators.feeds import (
 )
 from trendmark.operators.series import daily_mean
 from trendmark.operators.sync import (
+    GROUP_LOOKBACK_DAYS,
+    SUMMARY_FIRST_DAY,
     advance_cursors,
     assign_reading_ids,
     dedupe_new_readings,
-    filter_since_cursor,
-    group_windows,
     last_write_wins,
     not_after,
+    since_cursor,
     stored_day_counts,
-    summary_windows,
     taken_before_end_of,
-    within_windows,
 )
 from trendmark.sources.store import (
     Workspace,
@@ -73,12 +72,6 @@ def _instant(run_ts: dt.datetime):
     return F.lit(run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
-def _fixed_windows(subjects: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    return subjects.select("subject_id").distinct().select(
-        "subject_id", F.lit(lo).alias("start"), F.lit(hi).alias("end")
-    )
-
-
 def plan_summary_sync(
     raw: DataFrame,
     store: DataFrame,
@@ -97,17 +90,16 @@ def plan_summary_sync(
     the latest day that brought a weight, never back.
     """
     if window is None:
-        windows = summary_windows(raw, cursors, as_of)
         raw = not_after(raw, "date", as_of)
     else:
-        windows = _fixed_windows(raw, *window)
-        raw = raw.filter(F.col("date").between(F.lit(window[0]), F.lit(window[1])))
-    inside = within_windows(raw, windows, F.col("date"))
-    decoded = (
-        decode_summaries(inside)
-        .select("subject_id", "arrival_seq", "date", "weight", "body_fat", "error", "parsed")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        raw = raw.filter(F.col("subject_id").isNotNull() & F.col("date").between(*map(F.lit, window)))
+    # Decoded before the join with the cursors, so that no payload text is shuffled.
+    decoded = decode_summaries(raw).select(
+        "subject_id", "arrival_seq", "date", "weight", "body_fat", "error", "parsed"
     )
+    if window is None:
+        decoded = since_cursor(decoded, cursors, "summary", as_of, SUMMARY_FIRST_DAY)
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     err = F.col("error")
     failed = (
         decoded.filter(err.isNotNull() | ~F.col("parsed"))
@@ -154,10 +146,11 @@ def plan_group_sync(
     becomes the document ``{date}``.  Subjects without a weighed group get no
     cursor.
     """
-    windows = group_windows(raw, cursors, as_of)
-    recent = taken_before_end_of(raw, as_of)
-    parsed = parse_measure_groups(filter_since_cursor(recent, windows, tz), tz)
-    winners = last_write_wins(parsed)
+    # Windows are whole days, so they can be applied to the winners: one row per subject
+    # and day meets the cursors, however many groups a shared account sends.
+    winners = last_write_wins(parse_measure_groups(taken_before_end_of(raw, as_of), tz))
+    first_day = as_of - dt.timedelta(days=GROUP_LOOKBACK_DAYS)
+    winners = since_cursor(winners, cursors, "group", as_of, first_day)
     docs = winners.select(
         "subject_id",
         iso_date(F.col("date")).alias("doc_id"),
