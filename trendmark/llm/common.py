@@ -6,11 +6,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from trendmark.sources.store import scratch_root
 
 # A side with at most this many narrow rows is small enough to send to every executor.
 BROADCAST_ROWS = 200_000
+BROADCAST_ENTRIES = 400_000  # of all their arrays together
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -33,9 +35,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored, narrow table for broadcast if its counted rows stay within the bound."""
-    return F.broadcast(df) if df.count() <= rows else df
+def small(df: DataFrame, rows: int = BROADCAST_ROWS, entries: int = BROADCAST_ENTRIES) -> DataFrame:
+    """Mark a stored, narrow table for broadcast if its rows and the entries of its arrays stay within the bounds."""
+    arrays = [F.greatest(F.size(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, ArrayType)]
+    counted = df.agg(F.count("*"), F.coalesce(F.sum(sum(arrays, F.lit(0))), F.lit(0))).first()
+    return F.broadcast(df) if counted[0] <= rows and counted[1] <= entries else df
 
 
 def normal_words(text: Column) -> Column:

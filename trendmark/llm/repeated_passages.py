@@ -68,7 +68,9 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     sorted_triples = triples[order]
     names = np.empty(len(sample), np.int64)
     names[order] = np.cumsum(np.concatenate([[True], sorted_triples[1:] != sorted_triples[:-1]]))
+    del triples, sorted_triples  # not held while the names are sorted
     if names.max() < len(sample):
+        del order
         order = suffix_array(names)
     rank = np.zeros(n + 4, np.int64)
     rank[sample[order]] = np.arange(1, len(sample) + 1)
@@ -97,9 +99,9 @@ def later_starts(segments: list[bytes], places: np.ndarray) -> list[np.ndarray]:
     sizes = np.array([len(x) for x in segments])
     text = np.frombuffer(b"".join(segments), np.uint8)
     ends = np.cumsum(sizes)
+    order = suffix_array(text.astype(np.int64) + 1)
     segment = np.repeat(np.arange(len(sizes)), sizes)
     offset = np.arange(len(text)) - (ends - sizes)[segment]
-    order = suffix_array(text.astype(np.int64) + 1)
     order = order[offset[order] <= sizes[segment[order]] - LENGTH]
     strings = np.lib.stride_tricks.sliding_window_view(text, LENGTH)
     same = np.zeros(len(order), bool)
