@@ -2,21 +2,22 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from tests.llm.support import frame, sentence
 from trendmark.llm import near_duplicates as near
 
 
-def shingles(text):
+def shingles(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def direct(texts):
-    sets, up = [shingles(t) for t in texts], list(range(len(texts)))
+def direct(texts, n, percent):
+    sets, up = [shingles(t, n) for t in texts], list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and up[i] != up[j] and 100 * len(a & b) >= 85 * len(a | b):
+            if a and up[i] != up[j] and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((up[i], up[j]))
                 up = [low if u == high else u for u in up]
     return [(len(s), u) for s, u in zip(sets, up)]
@@ -35,31 +36,37 @@ def copies(rng, sizes, each):
     return texts
 
 
-def test_groups_match_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize(("n", "percent"), [(4, 85), (5, 80)])
+def test_groups_match_all_pairs(spark, monkeypatch, n, percent):
     rng = random.Random(11)
     passage = sentence(rng, 50)
     texts = [None, "", " \n", "A b", "a B", "a b c d", "ä", "Ä", *copies(rng, [3, 8, 20, 60, 150, 400], 40)]
     texts += [f"{passage} {sentence(rng, 60)}" for _ in range(60)] + texts[8:20]
-    want = direct(texts)
+    want = direct(texts, n, percent)
     for bound in (near.NODE_SHINGLES, 1500):  # the second spreads clusters over many nodes
         monkeypatch.setattr(near, "NODE_SHINGLES", bound)
-        rows = {r.doc_id: (r.n_shingles, r.component_id) for r in near.near_duplicates(frame(spark, texts)).collect()}
+        rows = {r.doc_id: (r.n_shingles, r.component_id) for r in near.near_duplicates(frame(spark, texts), n, percent).collect()}
         assert [rows[i] for i in range(len(texts))] == want
+
+
+def test_one_document_of_each_group_stays(spark):
+    texts = copies(random.Random(3), [20, 90], 15)
     kept = near.drop_near_duplicates(frame(spark, texts))
-    assert sorted(r.doc_id for r in kept.collect()) == sorted({w[1] for w in want})
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({w[1] for w in direct(texts, 5, 80)})
 
 
-def test_linked_sets_share_a_part():
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_share_a_part(percent):
     rng = np.random.default_rng(0)
     for n in [1, 2, 3, 5, 6, 7, 13, 20, 40, 100, 700]:
         for _ in range(60):
             a = np.unique(rng.integers(0, 2**64, n, np.uint64))
-            gone = rng.integers(0, n * 15 // 100 + 1)
-            new = rng.integers(0, 2**64, int((len(a) - gone) / 0.85 - len(a) + 1e-9), np.uint64)
+            gone = rng.integers(0, n * (100 - percent) // 100 + 1)
+            new = rng.integers(0, 2**64, int((len(a) - gone) * 100 / percent - len(a) + 1e-9), np.uint64)
             b = np.unique(np.concatenate([rng.permutation(a)[gone:], new]))
             both = len(np.intersect1d(a, b))
-            assert 100 * both >= 85 * (len(a) + len(b) - both)
-            assert np.intersect1d(near.part_keys(a), near.part_keys(b)).size
+            assert 100 * both >= percent * (len(a) + len(b) - both)
+            assert np.intersect1d(near.part_keys(a, percent), near.part_keys(b, percent)).size
 
 
 def test_empty_and_repeated_rows(spark):

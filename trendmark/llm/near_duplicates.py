@@ -27,11 +27,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmark.llm.common import read, small, stored
+from trendmark.llm.common import SHINGLE_WORDS, SIMILARITY, read, small, stored
 from trendmark.llm.components import components
 
-NGRAM = 4
-PERCENT = 85
+PERCENT = round(100 * SIMILARITY)
 NODE_SHINGLES = 1 << 20  # shingles in one node of a cluster, 8 MB
 _LEAF = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -42,7 +41,7 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def shingle_set(text: str | None, n: int = NGRAM) -> np.ndarray:
+def shingle_set(text: str | None, n: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted hashes of the distinct runs of n words; fewer words make one run, none make an empty set.
 
     A to Z are lower-cased; words end at ASCII blanks.
@@ -165,12 +164,12 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, in
     return links
 
 
-def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parts(batches: Iterator[pd.DataFrame], n: int, percent: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lo in range(0, len(batch), 500):
             some = batch.iloc[lo : lo + 500]
-            sets = [shingle_set(t) for t in some["text"]]
-            keys = [part_keys(s).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
+            sets = [shingle_set(t, n) for t in some["text"]]
+            keys = [part_keys(s, percent).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
             yield pd.DataFrame({"doc_id": some["doc_id"], "text_id": some["text_id"], "n_shingles": [len(s) for s in sets], "keys": keys})
 
 
@@ -188,22 +187,22 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             last_key, first = keys[-1], firsts[-1]
 
 
-def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sets(batches: Iterator[pd.DataFrame], n: int, percent: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lo in range(0, len(batch), 500):
             some = batch.iloc[lo : lo + 500]
-            sets = [shingle_set(t) for t in some["text"]]
+            sets = [shingle_set(t, n) for t in some["text"]]
             yield pd.DataFrame({
                 "cluster": some["cluster"], "text_id": some["text_id"], "n": [len(s) for s in sets],
-                "class": [_length_class(len(s), PERCENT) for s in sets], "shingles": [s.tobytes() for s in sets],
+                "class": [_length_class(len(s), percent) for s in sets], "shingles": [s.tobytes() for s in sets],
             })
 
 
-def _link_task(rows: pd.DataFrame) -> pd.DataFrame:
+def _link_task(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     out = []
     for _, cluster in rows.drop_duplicates("text_id").groupby("cluster"):
         texts = cluster["text_id"].to_numpy()
-        found = linked([np.frombuffer(s, np.uint64) for s in cluster["shingles"]])
+        found = linked([np.frombuffer(s, np.uint64) for s in cluster["shingles"]], percent)
         out += [(texts[i], texts[j]) for i, j in found]
     return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
@@ -239,8 +238,8 @@ def _tasks(sets: DataFrame) -> DataFrame:
     return little.select(keep).unionByName(big.select(keep)).withColumn("of_cluster", big_key)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Groups of documents linked by a Jaccard similarity of 0.85 or more over their four-word shingles.
+def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of ``percent`` or more over their n-word shingles.
 
     Takes ``docs`` (doc_id, text); returns ``doc_id``, ``n_shingles`` and ``component_id``,
     the smallest doc_id that links lead to, one row per row.  Texts without words link
@@ -248,7 +247,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     a component unless all its rows lack one.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
-    parts = stored(rows.mapInPandas(_parts, "doc_id bigint, text_id bigint, n_shingles bigint, keys array<bigint>"))
+    parts = stored(rows.mapInPandas(lambda batches: _parts(batches, n, percent), "doc_id bigint, text_id bigint, n_shingles bigint, keys array<bigint>"))
     texts = stored(parts.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))
     copied = small(stored(texts.filter("rows > 1").select("text_id", "first_id")))
     one = parts.join(copied, "text_id", "left").filter("first_id is null or first_id = doc_id")
@@ -257,8 +256,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = clusters.join(texts, clusters["node"] == texts["text_id"]).select(F.col("text_id").alias("node"), "first_id", "cluster")
     members = small(stored(members))
     wanted = rows.join(members, (rows["text_id"] == members["node"]) & rows["doc_id"].eqNullSafe(members["first_id"]))
-    sets = stored(wanted.select("cluster", "text_id", "text").mapInPandas(_sets, "cluster bigint, text_id bigint, n bigint, class int, shingles binary"))
-    links = _tasks(sets).groupBy("task", "of_cluster").applyInPandas(_link_task, "a bigint, b bigint")
+    sets = stored(
+        wanted.select("cluster", "text_id", "text").mapInPandas(
+            lambda batches: _sets(batches, n, percent), "cluster bigint, text_id bigint, n bigint, class int, shingles binary"
+        )
+    )
+    links = _tasks(sets).groupBy("task", "of_cluster").applyInPandas(lambda rows: _link_task(rows, percent), "a bigint, b bigint")
     groups = components(links)
     named = texts.join(groups, texts["text_id"] == groups["node"], "left").withColumn("root", F.coalesce("root", "text_id"))
     lowest = named.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("rows").alias("rows"))
@@ -268,12 +271,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, the smallest doc_id, of each group; all columns stay."""
+    """``docs`` with one document, the smallest doc_id, of each group; all columns stay.
+
+    Rows that share that doc_id are one document and all stay, as do rows without an id.
+    """
     others = near_duplicates(docs).filter("component_id != doc_id").select(F.col("doc_id").alias("other_id")).distinct()
     others = small(stored(others))
     return docs.join(others, docs["doc_id"] == others["other_id"], "left_anti")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return near_duplicates(read(spark, root, "documents"))
+    """The near-duplicate group of every document, by four-word shingles and a similarity of 0.85."""
+    return near_duplicates(read(spark, root, "documents"), n=4, percent=85)
