@@ -50,6 +50,14 @@ def test_lines_match_a_direct_search(spark):
         assert kept[d].lines_removed == sum(g[0] == d for g in gone) >= kept[d].near_removed
 
 
+def test_edits_between_words(spark):
+    pairs = [("a b c", "a b c"), ("a b c", "a c"), ("a c", "a b c"), ("a b c", "a x c"), ("a b", "a b c"), ("b c", "a b c")]
+    pairs += [("a b c", "a c b"), ("a b c", "x b y"), ("a b c d", "a b"), ("a a b", "a b b"), ("a a a", "a a"), ("", "a")]
+    words = spark.createDataFrame([(i, x.split(), y.split()) for i, (x, y) in enumerate(pairs)], "i int, a array<string>, b array<string>")
+    found = {r.i: r.near for r in words.select("i", line_dedup._within_one_edit(words.a, words.b).alias("near")).collect()}
+    assert [found[i] for i in range(len(pairs))] == [within_one_edit(x.split(), y.split()) for x, y in pairs]
+
+
 def test_odd_rows(spark):
     docs = frame(spark, ["one two three four five"] * 2)
     assert line_dedup.dedupe_lines(docs.limit(0)).count() == 0

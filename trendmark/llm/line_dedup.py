@@ -2,9 +2,9 @@
 
 Two lines are near when one word inserted, deleted or replaced turns one into the
 other.  A deletion-neighbourhood join finds them: each line is written with a gap for
-each word that may be missing or different, the gapped forms are hashed, and lines
-with an equal form are within one edit.  The earliest line per form is found by an
-aggregate, so no pairs are made however often a line occurs.
+each word that may be missing or different, and the gapped forms are hashed.  A line is
+compared, word by word, with the earliest line of an equal form only.  That one is found
+by an aggregate, so no pairs are made however often a line occurs.
 
 Gapped forms are needed only where a partner can exist.  One edit leaves one half of a
 line intact, so lines that share no half with another line are left out, and a line
@@ -100,6 +100,13 @@ def _gapped(lines: DataFrame) -> DataFrame:
     return rows.select(*_HASH, "first", F.explode(found).alias("form"))
 
 
+def _within_one_edit(a: Column, b: Column) -> Column:
+    """Whether at most one word inserted, deleted or replaced turns one array of words into the other."""
+    differ = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True).cast("int")
+    rest = lambda words, skip: F.slice(words, F.greatest(differ, F.lit(1)) + skip, F.size(words))
+    return (differ == 0) | (rest(a, 1) == rest(b, 1)) | (rest(a, 1) == rest(b, 0)) | (rest(a, 0) == rest(b, 1))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of the lines of ``docs`` (doc_id, text) that repeat an earlier line.
 
@@ -135,16 +142,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # The lines are picked before the explode, which would copy the whole text for each of them.
     line = lambda s: F.when(s["first"]["at"] < F.size("lines"), F.get("lines", s["first"]["at"]))
     picked = F.transform("sharing", lambda s: F.struct(*(s[c].alias(c) for c in (*_HASH, "first", "shared")), line(s).alias("line")))
-    texts = (
+    texts = stored(
         docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"]))
         .select("sharing", F.split("text", "\n").alias("lines"))
         .select(F.inline(picked))
         .select(*_HASH, "first", "shared", _words(F.col("line")).alias("words"))
     )
     forms = stored(_gapped(texts))
-    earliest = forms.groupBy("form").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).filter("n > 1")
+    earliest = forms.groupBy("form").agg(F.min(F.struct("first", *_HASH)).alias("earliest"), F.count("*").alias("n")).filter("n > 1")
+    pairs = stored(forms.join(earliest.drop("n"), "form").filter("earliest.first < first").select(*_HASH, "earliest").distinct())
+    named = texts.select(F.struct("first", *_HASH).alias("earliest"), F.col("words").alias("earlier"))
     near = (
-        forms.join(earliest.drop("n"), "form").filter("earliest < first").select(*_HASH).distinct().withColumn("near", F.lit(True))
+        pairs.join(named, "earliest")
+        .join(texts.select(*_HASH, "words"), _HASH)
+        .filter(_within_one_edit(F.col("words"), F.col("earlier")))
+        .select(*_HASH)
+        .distinct()
+        .withColumn("near", F.lit(True))
     )
     marked = distinct.select(*_HASH, "first", "n").join(near, _HASH, "left").filter("n > 1 or near")
     place = F.struct("doc_id", "at")
