@@ -62,8 +62,8 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 
     Lengths fall into classes as wide as two linked sets can differ; a set is dealt out
     once for partners of its own and the next longer class, and once for the one below.
-    There are a quarter more parts than needed, and parts with fewer than two shingles
-    are left out while that quarter makes up for them.
+    There are a quarter more parts than needed, so those with the fewest shingles are
+    left out: two sets agree on the size of an equal part, so the larger ones still meet.
     """
     share, keys = percent / 100, []
     own = _length_class(len(shingles), percent)
@@ -78,8 +78,7 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         ends = np.cumsum(held)
         of_part = sums[ends] - sums[ends - held]
         salted = _mixed(of_part + _MIX * (np.arange(count, dtype=np.uint64) + np.uint64((lower + 2) << 32)))
-        strong = held >= 2
-        keys.append(salted[strong] if (~strong).sum() <= count - differ - 1 else salted)
+        keys.append(salted[held >= np.sort(held)[count - differ - 1]])
     return np.concatenate(keys)
 
 
