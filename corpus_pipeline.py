@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that occur earlier; those that consist of such lines only go."""
-    left = line_dedup.dedupe_lines(docs).filter("lines_removed = 0 or trim(text) != ''")
+    left = line_dedup.dedupe_lines(docs).filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 

@@ -16,10 +16,10 @@ def direct(texts):
     for d, text in enumerate(texts):
         for at, line in enumerate((text or "").split("\n")):
             words = line.split()
-            if len(words) >= 5:
+            if words:
                 if words in seen:
                     gone.add((d, at, False))
-                elif any(within_one_edit(words, s) for s in seen):
+                elif len(words) >= 5 and any(len(s) >= 5 and within_one_edit(words, s) for s in seen):
                     gone.add((d, at, True))
                 seen.append(words)
     return gone
@@ -50,6 +50,12 @@ def test_lines_match_a_direct_search(spark):
         assert kept[d].lines_removed == sum(g[0] == d for g in gone) >= kept[d].near_removed
 
 
+def test_equal_lines_of_any_length_repeat(spark):
+    text = "All rights reserved.\n\n这是一行没有空格的文字\none"
+    rows = line_dedup.dedupe_lines(frame(spark, [text, text, "All rights\ntwo"])).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in rows} == {0: (text, 0), 1: ("", 3), 2: ("All rights\ntwo", 0)}
+
+
 def test_edits_between_words(spark):
     pairs = [("a b c", "a b c"), ("a b c", "a c"), ("a c", "a b c"), ("a b c", "a x c"), ("a b", "a b c"), ("b c", "a b c")]
     pairs += [("a b c", "a c b"), ("a b c", "x b y"), ("a b c d", "a b"), ("a a b", "a b b"), ("a a a", "a a"), ("", "a")]

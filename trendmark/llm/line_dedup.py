@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trendmark.llm.common import read, small, stored
 
-MIN_WORDS = 5  # one edit in five words is a similarity of 0.8
+MIN_WORDS = 5  # of lines that may differ; one edit in five words is a similarity of 0.8
 _HASH = ["h1", "h2"]
 
 
@@ -113,16 +113,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``at`` (line number from 0) and ``near``: false for an equal
     line, true for one within one edit.  Earlier means a smaller doc_id, then a smaller
     line number; a null id comes first.  All lines are judged on the input, so a line
-    may go because of one that goes itself.  Words end at spaces, of which the number does not count, and
-    lines under five words never count as repeated.  Rows that share a doc_id are taken
-    as one document: equal lines at the same place do not repeat each other.
+    may go because of one that goes itself.  Words end at spaces, of which the number does not count.
+    Equal lines repeat each other from one word on; under five words, an edit makes another
+    line.  Rows that share a doc_id are taken as one document: equal lines at the same place
+    do not repeat each other.
     """
     lines = stored(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         # A filter after the split would make the optimizer split each line twice.
-        .select("doc_id", "at", F.explode(F.filter(F.array(_words(F.col("line"))), lambda w: F.size(w) >= MIN_WORDS)).alias("words"))
-        .select("doc_id", "at", _halves(F.col("words")).alias("halves"))
-        .select("doc_id", "at", *(F.get("halves", F.lit(i))["half"].alias(h) for i, h in enumerate(_HASH)), "halves")
+        .select("doc_id", "at", F.explode(F.filter(F.array(_words(F.col("line"))), lambda w: F.size(w) > 0)).alias("words"))
+        .select("doc_id", "at", (F.size("words") >= MIN_WORDS).alias("long"), _halves(F.col("words")).alias("halves"))
+        .select(
+            "doc_id",
+            "at",
+            *(F.get("halves", F.lit(i))["half"].alias(h) for i, h in enumerate(_HASH)),
+            F.when(F.col("long"), F.col("halves")).alias("halves"),  # only these may have near lines
+        )
     )
     distinct = stored(
         lines.groupBy(*_HASH).agg(
