@@ -54,6 +54,18 @@ def test_revisits_find_the_latest_response(spark):
     assert {w[1] for w in want.values()} == {"no_response", "changed", "resolved"}
 
 
+def test_only_full_responses_stand_for_a_page(spark):
+    url, page = "http://a.org/", record("response", "page", "http://a.org/", 1, "HTTP/1.1 200 OK", "whole")
+    others = ["HTTP/1.1 206 Partial Content", "HTTP/1.1 301 Moved", "HTTP/1.1 503 Busy 200 ", "HTTP/2 404", "no status"]
+    rows = [page, *(record("response", f"r{i}", url, 2 + i, http, "other") for i, http in enumerate(others))]
+    rows.append("WARC-Truncated: length\r\n" + record("response", "cut", url, 8, "HTTP/1.1 200 OK", "wh"))
+    rows += [record("revisit", "v", url, 9, "HTTP/1.1 304 Not Modified"), record("response", "h2", url, 10, "HTTP/2 200", "new")]
+    rows += [record("revisit", "w", url, 11, "HTTP/1.1 304 Not Modified"), record("response", "e", "http://b.org/", 1, others[2])]
+    rows.append(record("revisit", "x", "http://b.org/", 2, "HTTP/1.1 304 Not Modified"))
+    found = warc.resolve_revisits(warc.parse_records(spark.createDataFrame([(r,) for r in rows], "record string"))).collect()
+    assert {r.record_id: (r.full_id, r.body) for r in found} == {"v": ("page", "whole"), "w": ("h2", "new"), "x": (None, None)}
+
+
 def test_no_records(spark):
     none = spark.createDataFrame([], "record string")
     assert warc.resolve_revisits(warc.parse_records(none)).count() == 0

@@ -2,8 +2,10 @@
 
 A crawler that fetches an unchanged page stores a revisit record without a body.  Each
 revisit is joined as of its time to the latest earlier full response of the same
-canonical URL.  If their validators agree, the revisit gets that response's body and
-its headers, updated by those that a not-modified answer may change.
+canonical URL.  Full means status 200 and not cut short by the crawler: redirects, error
+pages and partial answers are no earlier state of the page.  If their validators agree,
+the revisit gets that response's body and its headers, updated by those that a
+not-modified answer may change.
 """
 
 from __future__ import annotations
@@ -47,10 +49,10 @@ def canonical_url(url: Column) -> Column:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Fields of response and revisit records: ``record_id``, ``type``, ``url``, ``at``, ``headers`` and ``body``.
+    """Fields of response and revisit records: ``record_id``, ``type``, ``url``, ``at``, ``full``, ``headers`` and ``body``.
 
     Other record types, null records and those without an id or a readable date are
-    left out.  A revisit has no body.
+    left out.  A revisit has no body.  ``full`` tells whether a response holds the whole page.
     """
     record = F.col("record")
     http = F.substr(record, F.instr(record, _BREAK) + len(_BREAK))
@@ -64,6 +66,11 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.col("warc")["warc-type"].alias("type"),
         F.col("warc")["warc-target-uri"].alias("url"),
         F.try_to_timestamp(F.col("warc")["warc-date"]).alias("at"),
+        (
+            (F.col("warc")["warc-type"] == "response")
+            & F.col("head").rlike(r"^HTTP/\S+ +200(\s|$)")
+            & F.col("warc")["warc-truncated"].isNull()
+        ).alias("full"),
         _headers(F.col("head")).alias("headers"),
         F.when(F.col("warc")["warc-type"] == "response", F.regexp_replace("body", "(\r\n){1,2}$", "")).alias("body"),
     ).filter("type in ('response', 'revisit') and record_id is not null and at is not null")
@@ -72,7 +79,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 def latest_responses(captures: DataFrame) -> DataFrame:
     """For each revisit the latest response of its URL that is not later: ``record_id``, ``full_id``.
 
-    ``captures`` has key, at, type, record_id.  Rows are sorted by URL and time across
+    ``captures`` has key, at, type, record_id; all its responses count.  Rows are sorted by URL and time across
     all tasks, so one URL with many captures is spread over several.  What a task needs
     from those before it is one row per task.  ``full_id`` is null without a response.
     """
@@ -99,10 +106,11 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Every revisit of parsed ``captures`` with the content it stands for.
 
     Returns ``record_id``, ``url``, ``at``, ``full_id``, ``status``, ``headers`` and ``body``.
-    The status is resolved, no_response when no earlier response exists, or changed when
+    The status is resolved, no_response when no earlier full response exists, or changed when
     an entity tag, or else a modification time, that both have differs; only resolved
     rows have a body.  Repeated records count once.
     """
+    captures = captures.filter("type = 'revisit' or full")
     keyed = captures.select(canonical_url(F.col("url")).alias("key"), "at", "type", "record_id").distinct()
     pairs = stored(latest_responses(keyed))
     revisits = captures.filter("type = 'revisit'").select("record_id", "url", "at", F.col("headers").alias("new")).dropDuplicates(["record_id"])
