@@ -32,6 +32,16 @@ def test_files_are_split_into_records(spark, tmp_path):
     assert row.headers == {"set": "1, 2", "content-length": "9", "age": "5"}
 
 
+def test_all_versions_are_read(spark, tmp_path):
+    bodies = ["first", "about WARC/1.0\r\nand WARC/1.1", "ends in a break\n", "last"]
+    for name, versions in (("old", "0000"), ("new", "1111"), ("mixed", "0110")):
+        made = [record("response", f"{name}{i}", "http://a.org/", i, "HTTP/1.1 200 OK", b) for i, b in enumerate(bodies)]
+        text = "".join(f"WARC/1.{v}\r\n{r}" for v, r in zip(versions, made, strict=True))
+        (tmp_path / f"{name}.warc").write_bytes(text.encode())
+    found = {r.record_id: r.body for r in warc.parse_records(warc.read_records(spark, str(tmp_path))).collect()}
+    assert found == {f"{name}{i}": b for name in ("old", "new", "mixed") for i, b in enumerate(bodies)}
+
+
 def test_revisits_find_the_latest_response(spark):
     rng = random.Random(3)
     rows, full, want = [], {}, {}

@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 
 from trendmark.llm.common import small, stored
 
-DELIMITER = "WARC/1.0\r\n"
+DELIMITER = "\nWARC/1."  # what the version lines of all 1.x formats share, with the end of the line before
 _BREAK = "\r\n\r\n"
 # Headers that describe the stored body; a not-modified answer does not change them.
 BODY_HEADERS = ("content-encoding", "content-length", "content-range", "content-type", "transfer-encoding")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Records of WARC files, one string ``record`` each; plain files are split between tasks."""
+    """Records of WARC 1.x files, one string ``record`` each; plain files are split between tasks.
+
+    A line of a body that starts like a version line, with "WARC/1.", ends its record.
+    """
     lines = spark.read.text(path, lineSep=DELIMITER)
-    return lines.filter("value != ''").withColumnRenamed("value", "record")
+    record = F.regexp_replace("value", r"^(WARC/1\.)?\d+\r\n", "")
+    # The delimiter takes the last character of the record before it.
+    whole = F.when(F.endswith(record, F.lit("\r")), F.concat(record, F.lit("\n"))).otherwise(record)
+    return lines.select(whole.alias("record")).filter("record != ''")
 
 
 def _headers(block: Column) -> Column:
