@@ -19,6 +19,20 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert all(r.containment == 1 for r in found)
 
 
+def test_close_notices_are_all_found(spark):
+    texts = dict(reversed(licenses.TEMPLATES))  # the first wording of each license
+    mit = licenses.TEMPLATES[4][1].replace("files,", 'files (the "Software"),')
+    gpl = texts["GPL-3.0"]
+    docs = [f"{texts['Apache-2.0']} {mit}", f"{mit} {texts['Apache-2.0']}", mit]
+    docs += [f"{'word ' * k}licensed under the GNU General Public {'word ' * k}{gpl}" for k in range(12)]
+    docs += [f"{gpl} {texts['GPL-2.0'].replace('This', 'The')}", f"{texts['GPL-2.0'].replace('This', 'The')} {gpl}"]
+    found = {}
+    for r in licenses.find_notices(frame(spark, docs)).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    both = {"Apache-2.0", "MIT"}
+    assert [found[i] for i in range(len(docs))] == [both, both, {"MIT"}] + [{"GPL-3.0"}] * 12 + [{"GPL-2.0", "GPL-3.0"}] * 2
+
+
 def test_partial_notices_need_most_of_the_words(spark):
     words = licenses.TEMPLATES[4][1].split()
     docs = frame(spark, [" ".join(words[: len(words) * 9 // 10]), " ".join(words[: len(words) // 2])])

@@ -4,6 +4,10 @@ Each document is cut into overlapping windows for every size class of template,
 that a notice lies whole in one of them.  Shingles that occur in no template cannot
 count towards a match and are left out of the windows.  A template and a window that
 share a MinHash band are compared by their exact shingles.
+
+Wordings of several licenses can fit one notice, as with two versions of a license.  A
+match gives way to a better one only if it rests on the same shingles of the document,
+so different notices are all reported, however close they stand.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmark.llm.common import SHINGLE_WORDS, SIMILARITY, normal_words, read, shingles
+from trendmark.llm.common import SHINGLE_WORDS, SIMILARITY, normal_words, read, shingles, stored
 
 # License identifier and the wording of a notice; the fixed wordings are public.
 TEMPLATES = (
@@ -59,6 +63,31 @@ def _band_keys(hashes: Column, count: int, rows: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), key)
 
 
+def _strongest(matches: DataFrame, longest: int, similarity: float) -> DataFrame:
+    """``matches`` without those that rest on the shingles of a better match of another license.
+
+    Such a match has no shingle that the better one lacks, and too few at other places to count alone.
+    A match spans at most ``longest`` words, so only matches of neighbouring blocks can meet.
+    """
+    block = F.floor(F.col("word") / longest)
+    better = matches.select(
+        "text_key",
+        F.explode(F.array(block - 1, block, block + 1)).alias("block"),
+        *(F.col(c).alias(f"better_{c}") for c in ("license", "containment", "places")),
+    )
+    own = F.size(F.array_except("places.h", "better_places.h"))
+    elsewhere = F.size(F.array_distinct(F.array_except("places", "better_places")["h"]))
+    gives_way = (
+        (F.col("better_license") != F.col("license"))
+        & (F.col("better_containment") > F.col("containment"))
+        & (own == 0)
+        & (elsewhere < F.col("n") * similarity - 1e-9)
+    )
+    placed = matches.withColumn("block", block)
+    same = (placed["text_key"] == better["text_key"]) & (placed["block"] == better["block"])
+    return placed.join(better, same & gives_way, "left_anti")
+
+
 def find_notices(
     docs: DataFrame,
     templates: tuple[tuple[str, str], ...] = TEMPLATES,
@@ -70,7 +99,7 @@ def find_notices(
 
     Returns one row per document and license: ``doc_id``, ``license``, the best
     ``containment`` of a notice's shingles, and ``word``, the first word of that
-    match.  Where wordings of several licenses fit the same window, the best one
+    match.  Where wordings of several licenses fit the same words, the best one
     counts, and all of them in a tie.  Case and punctuation are ignored.  Null and
     empty texts have no notices.  Rows that share a doc_id report together.
     The templates are a fixed list that every task gets.
@@ -91,7 +120,7 @@ def find_notices(
     longest = max(len(text) for _, text in templates).bit_length()
     sizes = F.explode(F.array(*(F.lit(2**k) for k in range(longest)))).alias("class")
     wanted = known.select(F.explode("known").alias("h")).distinct()
-    text_key = F.xxhash64("text").alias("text_key")
+    text_key = F.xxhash64("doc_id", "text").alias("text_key")
     hits = (
         docs.select("doc_id", text_key, normal_words(F.col("text")).alias("words"))
         .select("doc_id", "text_key", F.posexplode(shingles(F.col("words"))).alias("at", "h"))
@@ -102,7 +131,8 @@ def find_notices(
         hits.select("*", sizes)
         .select("*", F.explode(F.array(last, last - 1)).alias("window"))
         .groupBy("doc_id", "text_key", "class", "window")
-        .agg(F.collect_set("h").alias("held"), F.min("at").alias("word"))
+        .agg(F.collect_set(F.struct("at", "h")).alias("places"))
+        .withColumn("held", F.array_distinct("places.h"))
         .filter(F.size("held") >= F.col("class") / 2 * similarity)
     )
     # Other templates' shingles in a window at most halve its similarity.
@@ -114,17 +144,15 @@ def find_notices(
         .join(F.broadcast(keyed), ["class", "band"])
         .withColumn("containment", share)
         .filter(F.col("containment") >= similarity - 1e-9)
-        .groupBy("doc_id", "license", "word")
-        .agg(F.max("containment").alias("containment"))
-    )
-    best = matches.groupBy("doc_id", "word").agg(
-        F.max("containment").alias("best"), F.collect_set(F.struct("license", "containment")).alias("all")
+        .withColumn("places", F.filter("places", lambda place: F.array_contains("known", place["h"])))
+        .select("doc_id", "text_key", "license", "template", "n", "containment", F.array_sort("places").alias("places"))
+        .distinct()
+        .withColumn("word", F.get("places", F.lit(0))["at"])
     )
     return (
-        best.select("doc_id", "word", "best", F.explode("all").alias("m"))
-        .filter("m.containment = best")
-        .groupBy("doc_id", "m.license")
-        .agg(F.max("best").alias("containment"), F.max_by("word", F.struct("best", -F.col("word"))).alias("word"))
+        _strongest(stored(matches), 2**longest, similarity)
+        .groupBy("doc_id", "license")
+        .agg(F.max("containment").alias("containment"), F.max_by("word", F.struct("containment", -F.col("word"))).alias("word"))
     )
 
 
