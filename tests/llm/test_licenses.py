@@ -44,3 +44,10 @@ def test_bands_bound_the_miss():
     for rows in (1, 2, 3):
         count = licenses.bands(0.5, rows, 1e-6)
         assert (1 - 0.5**rows) ** count <= 1e-6 < (1 - 0.5**rows) ** (count - 1)
+
+
+def test_bands_suit_windows_full_of_other_notices():
+    for size in (4, 8, 32):  # of a class; its smallest template, and a full window that holds 0.8 of it
+        template = size // 2 + 1
+        shared = -(-template * 4 // 5)
+        assert licenses.lowest_jaccard(0.8) <= shared / (2 * size + template - shared) < 0.4

@@ -55,6 +55,15 @@ def bands(similarity: float, rows: int, miss: float) -> int:
     return math.ceil(math.log(miss) / math.log(1 - similarity**rows))
 
 
+def lowest_jaccard(containment: float) -> float:
+    """Lowest Jaccard similarity of a template and a window that holds this share of its shingles.
+
+    A template has more than half as many shingles as its class, and a window holds up to twice
+    the class, all of which may be those of other templates.
+    """
+    return containment / (4 + 1 - containment)
+
+
 def _band_keys(hashes: Column, count: int, rows: int) -> Column:
     def key(band: Column) -> Column:
         lowest = lambda row: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, band * rows + row)))
@@ -135,8 +144,7 @@ def find_notices(
         .withColumn("held", F.array_distinct("places.h"))
         .filter(F.size("held") >= F.col("class") / 2 * similarity)
     )
-    # Other templates' shingles in a window at most halve its similarity.
-    count = bands(similarity / 2, rows, miss)
+    count = bands(lowest_jaccard(similarity), rows, miss)
     keyed = known.select("*", F.explode(_band_keys(F.col("known"), count, rows)).alias("band"))
     share = F.size(F.array_intersect("held", "known")) / F.col("n")
     matches = (
