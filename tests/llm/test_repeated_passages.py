@@ -49,6 +49,23 @@ def test_passages_match_a_direct_search(spark, monkeypatch):
             assert (*rows[i][1:4], bytes(rows[i].kept)) == w, i
 
 
+def test_common_short_phrases_stay_within_a_task(spark, monkeypatch):
+    rng, bound, late = random.Random(5), 5000, passages._late_task
+    phrases = [sentence(rng, 40)[:n] for n in (40, 75, 98)]
+    texts = [f"{sentence(rng, 30)}{phrases[k % 3]}{sentence(rng, 30)}" for k in range(900)]
+    texts += [f"{sentence(rng, 3)}{t[60:-60]}" for t in texts[:30]]
+
+    def bounded(rows):
+        assert rows["segment"].map(len).sum() < 5 * bound  # an average of one, and whole anchors
+        return late(rows)
+
+    monkeypatch.setattr(passages, "TASK_BYTES", bound)
+    monkeypatch.setattr(passages, "_late_task", bounded)
+    rows = {r.doc_id: r for r in passages.remove_repeats(frame(spark, texts)).collect()}
+    for i, w in enumerate(direct(texts)):
+        assert (*rows[i][1:4], bytes(rows[i].kept)) == w, i
+
+
 def test_odd_rows(spark):
     docs = frame(spark, ["z" * 50 + "ab" * 30])
     assert passages.remove_repeats(docs.limit(0)).count() == 0

@@ -6,6 +6,11 @@ suffixes that can be equal that far are first brought together: every string of
 equal strings have equal anchors.  Neighbouring strings with one anchor travel as one
 segment, and anchors that occur once are left out.
 
+A phrase shorter than ``LENGTH`` that stands in many texts gives one anchor to segments
+that all differ.  Where these exceed a task, their strings get anchors of longer runs,
+which equal strings share as well, until the phrase no longer covers an anchor.  At the
+latest that is the whole string.
+
 Each task then builds the suffix array of its segments by difference cover: it sorts the
 triples at two of three positions, recurses on their names, merges the remaining
 suffixes, and compares the prefixes of neighbours.  Equal segments are merged before
@@ -15,6 +20,7 @@ that, so a passage in a third of all documents reaches a task once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -24,24 +30,33 @@ from pyspark.sql import functions as F
 from trendmark.llm.common import read, small, stored
 
 LENGTH = 100
-TASK_BYTES = 1_500_000  # bytes in one suffix array, on average
+TASK_BYTES = 1_500_000  # bytes in one suffix array, on average, and at most those of one anchor
 _GRAM = 32
 _PLACE = (1 << 24) - 1
 _PIECE = 1 << 23
+_SEGMENT = "key bigint, order_id bigint, text_id bigint, start bigint, segment binary"
 _TABLE = np.random.default_rng(1).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def anchored(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with one anchor: hash of the anchor, first start, number of starts."""
+def _steps(width: int) -> list[int]:
+    """Shifts that widen a window from one place to ``width``, each at most doubling it."""
+    steps = []
+    while (done := 1 + sum(steps)) < width:
+        steps.append(min(done, width - done))
+    return steps
+
+
+def anchored(data: np.ndarray, gram: int = _GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of string starts with one anchor of ``gram`` bytes: hash of the anchor, first start, number of starts."""
     found = []
     for at in range(0, max(0, len(data) - LENGTH + 1), _PIECE):
         h = _TABLE[data[at : at + _PIECE + LENGTH - 1]]
-        for step in (1, 2, 4, 8, 16):
+        for step in _steps(gram):
             h = (h[:-step] * np.uint64(0x9E3779B97F4A7C15)) ^ (h[step:] + (h[step:] >> np.uint64(29)))
             h = h * np.uint64(0xBF58476D1CE4E5B9)
             h ^= h >> np.uint64(32)
         low = (h & ~np.uint64(_PLACE)) | np.arange(len(h), dtype=np.uint64)
-        for step in (1, 2, 4, 8, 16, 32, LENGTH - _GRAM + 1 - 64):
+        for step in _steps(LENGTH - gram + 1):
             low = np.minimum(low[:-step], low[step:])
         starts = np.nonzero(np.concatenate([[True], low[1:] != low[:-1]]))[0]
         keys = h[(low[starts] & np.uint64(_PLACE)).astype(np.int64)].view(np.int64)
@@ -165,6 +180,25 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
+def _split(batches: Iterator[pd.DataFrame], gram: int) -> Iterator[pd.DataFrame]:
+    """The segments cut into those of longer anchors."""
+    for batch in batches:
+        for lo in range(0, len(batch), 1000):
+            some = batch.iloc[lo : lo + 1000]
+            found = [anchored(np.frombuffer(x, np.uint8), gram) for x in some["segment"]]
+            counts = [len(f[0]) for f in found]
+            keys, starts, sizes = map(np.concatenate, zip(*found, strict=True))
+            ends = starts + sizes + LENGTH - 1
+            wholes = np.repeat(some["segment"].to_numpy(), counts)
+            yield pd.DataFrame({
+                "key": keys,
+                "order_id": np.repeat(some["order_id"].to_numpy(), counts),
+                "text_id": np.repeat(some["text_id"].to_numpy(), counts),
+                "start": np.repeat(some["start"].to_numpy(), counts) + starts,
+                "segment": [x[a:b] for x, a, b in zip(wholes, starts.tolist(), ends.tolist(), strict=True)],
+            })
+
+
 def _late_task(rows: pd.DataFrame) -> pd.DataFrame:
     """Ranges of bytes to remove from the first occurrence of each distinct segment."""
     texts = pd.MultiIndex.from_frame(rows[["order_id", "text_id"]])
@@ -196,6 +230,20 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield result
 
 
+def _merged(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct segments with their first places, and the ranges of bytes that later equal ones cover."""
+    place = F.struct("order_id", "text_id", "start")
+    name = [F.col("key"), F.xxhash64("segment").alias("named")]
+    distinct = stored(segments.groupBy("key", "segment").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    again = (
+        segments.select(*name, "text_id", "start", F.length("segment").alias("size"), place.alias("place"))
+        .join(distinct.filter("n > 1").select(*name, "first"), ["key", "named"])
+        .filter("place != first")
+        .select("text_id", F.col("start").alias("lo"), (F.col("start") + F.col("size")).alias("hi"))
+    )
+    return distinct, again
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Each text of ``docs`` (doc_id, text) without the passages that start earlier elsewhere.
 
@@ -219,24 +267,32 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = rows.withColumn("first_id", order_id).join(small(wanted), ["text_id", "first_id"])
     segments = stored(
         found.select("text", "text_id", "first_id", F.col("runs.key").alias("keys"), F.col("runs.run").alias("runs")).mapInPandas(
-            _segments, "key bigint, order_id bigint, text_id bigint, start bigint, segment binary"
+            _segments, _SEGMENT
         )
     )
-    place = F.struct("order_id", "text_id", "start")
-    name = [F.col("key"), F.xxhash64("segment").alias("named")]
-    distinct = stored(segments.groupBy("key", "segment").agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    total = distinct.agg(F.coalesce(F.sum(F.length("segment")), F.lit(0))).first()[0]
+    distinct, again = _merged(segments)
+    tasks, gram = [], _GRAM
+    while gram < LENGTH:
+        sizes = distinct.groupBy("key").agg(F.sum(F.length("segment")).alias("size"))
+        wide = stored(sizes.filter(F.col("size") > TASK_BYTES).select("key"))
+        if wide.isEmpty():
+            break
+        tasks.append(distinct.join(F.broadcast(wide), "key", "left_anti"))
+        gram = (gram + LENGTH + 1) // 2
+        cut = distinct.join(F.broadcast(wide), "key", "left_semi").select("first.*", "segment")
+        cut = stored(cut.mapInPandas(partial(_split, gram=gram), _SEGMENT))
+        common = cut.groupBy("key").count().filter("count > 1").select("key")
+        distinct, more = _merged(cut.join(common, "key", "left_semi"))
+        again = again.unionByName(more)
+    if gram < LENGTH:  # else each anchor has one distinct string left
+        tasks.append(distinct)
+    together = reduce(DataFrame.unionByName, tasks)
+    total = together.agg(F.coalesce(F.sum(F.length("segment")), F.lit(0))).first()[0]
     late = (
-        distinct.select("first.*", "segment", F.pmod("key", F.lit(total // TASK_BYTES + 1)).alias("task"))
+        together.select("first.*", "segment", F.pmod("key", F.lit(total // TASK_BYTES + 1)).alias("task"))
         .groupBy("task")
         .applyInPandas(_late_task, "text_id bigint, lo bigint, hi bigint")
     )
-    again = (
-        segments.select(*name, "text_id", "start", F.length("segment").alias("size"), place.alias("place"))
-        .join(distinct.filter("n > 1").select(*name, "first"), ["key", "named"])
-        .filter("place != first")
-        .select("text_id", F.col("start").alias("lo"), (F.col("start") + F.col("size")).alias("hi"))
-    )
     ranges = late.unionByName(again).groupBy("text_id").agg(F.collect_list(F.struct("lo", "hi")).alias("ranges"))
     return (
         marked.join(small(stored(ranges)), "text_id", "left")
