@@ -24,14 +24,15 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmark.llm.common import read
 
 WORD_END = "</w>"
 SCANNED_PARTS = 100  # words of more parts are merged with a heap
-KNOWN_WORDS = 500_000  # words whose ids a task keeps
+KNOWN_WORDS = 300_000  # words whose ids a worker keeps
+ROWS_AT_ONCE = 500
 _NEVER = 1 << 60
 _NONE: dict[int, int] = {}
 
@@ -139,7 +140,7 @@ class WordBpe:
                 out += ids
         return out
 
-    def decode(self, ids: np.ndarray | list[int]) -> str:
+    def decode(self, ids: list[int]) -> str:
         """The tokens as the vocabulary writes them, special ones too, with a space between them; unknown ids are left out."""
         return " ".join([t for t in map(self.tokens.get, ids) if t is not None])
 
@@ -157,46 +158,27 @@ def _loaded(vocabulary: bytes) -> WordBpe:
     return WordBpe(vocabulary)
 
 
-class Tokenizer:
-    """Column functions over one vocabulary file, which the driver reads and sends to every executor once."""
+def tokenized(docs: DataFrame, path: str) -> DataFrame:
+    """Token ids of each text and the text that they decode to, by the vocabulary file at ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
-        with open(path, "rb") as file:
-            self.vocabulary = spark.sparkContext.broadcast(file.read())
-
-    def encode(self, text: Column) -> Column:
-        """Token ids of each text, an empty array for null."""
-        vocabulary = self.vocabulary
-
-        @F.pandas_udf("array<int>")
-        def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            bpe = _loaded(vocabulary.value)
-            for texts in batches:
-                yield pd.Series([np.array(bpe.encode(t), np.int32) for t in texts], dtype=object)
-
-        return ids(text)
-
-    def decode(self, ids: Column) -> Column:
-        """Text of each array of ids, empty for null."""
-        vocabulary = self.vocabulary
-
-        @F.pandas_udf("string")
-        def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            bpe = _loaded(vocabulary.value)
-            for arrays in batches:
-                yield pd.Series([bpe.decode([] if a is None else a.tolist()) for a in arrays], dtype=object)
-
-        return text(ids)
-
-
-def id_bytes(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, one after the other."""
+    Takes ``docs`` (doc_id, text) and returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit
+    integers, as training files hold them) and ``decoded``, one row per row.  Null texts count as
+    empty.  The driver reads the file and sends it to every executor once.
+    """
+    with open(path, "rb") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("binary")
-    def joined(arrays: pd.Series) -> pd.Series:
-        return pd.Series([a.astype("<u4").tobytes() for a in arrays], dtype=object)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bpe = _loaded(vocabulary.value)
+        for batch in batches:
+            for lo in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.iloc[lo : lo + ROWS_AT_ONCE]
+                ids = [np.array(bpe.encode(t), "<u4") for t in some["text"]]
+                decoded = [bpe.decode(i.tolist()) for i in ids]
+                yield pd.DataFrame({"doc_id": some["doc_id"], "ids": [i.tobytes() for i in ids], "decoded": decoded})
 
-    return joined(ids)
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {doc_id}, ids binary, decoded string")
 
 
 def tokenized_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
@@ -204,11 +186,10 @@ def tokenized_documents(spark: SparkSession, root: str, vocabulary: str | None =
 
     ``vocabulary`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
-    tokenizer = Tokenizer(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = read(spark, root, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenized(read(spark, root, "documents"), path).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(id_bytes(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
