@@ -69,6 +69,6 @@ def test_odd_rows(spark):
     assert line_dedup.dedupe_lines(docs.limit(0)).count() == 0
     same = docs.filter("doc_id = 0").unionByName(docs.filter("doc_id = 0"))
     assert [r.lines_removed for r in line_dedup.dedupe_lines(same).collect()] == [0, 0]
-    unnamed = docs.selectExpr("if(doc_id = 0, null, doc_id) as doc_id", "text", "7 as near", "8 as at", "9 as first")
+    unnamed = docs.selectExpr("if(doc_id = 0, null, doc_id) as doc_id", "text", "7 as near", "8 as at", "9 as first", "1 as gone", "2 as near_removed", "3 as found")
     rows = line_dedup.dedupe_lines(unnamed).collect()
     assert sorted((str(r.doc_id), r.lines_removed) for r in rows) == [("1", 1), ("None", 0)]

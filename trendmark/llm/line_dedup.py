@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmark.llm.common import read, small, stored
+from trendmark.llm.common import read, stored
 
+_GONE = "removed by line dedup"  # a column that no table has
 MIN_WORDS = 5  # of lines that may differ; one edit in five words is a similarity of 0.8
 _HASH = ["h1", "h2"]
+_SHORTER = ["h3", "h4"]  # the halves of the line seen as one word shorter
 
 
 def _words(line: Column) -> Column:
@@ -69,8 +71,7 @@ def _running(df: DataFrame, values: str, out: str) -> DataFrame:
 def _gapped(lines: DataFrame) -> DataFrame:
     """Hashes of the gapped forms of each line, outside the halves it shares.
 
-    ``lines`` has the line's hashes and first place, its ``words`` and its ``shared`` halves;
-    words that do not fit the hashes, from another row with the same doc_id, are left out.
+    ``lines`` has the line's hashes and first place, its ``words`` and its ``shared`` halves.
 
     A gap stands either for a word of the line or for one it lacks.  The words before a
     gap are hashed with their place from the start, those after it with their place
@@ -94,9 +95,7 @@ def _gapped(lines: DataFrame) -> DataFrame:
         none = F.array().cast("array<bigint>")
         return F.concat(F.coalesce(filled, none), F.coalesce(lacking, none))
 
-    halves = _halves(F.col("words"))
-    named = (halves[0]["half"] == F.col("h1")) & (halves[1]["half"] == F.col("h2"))
-    found = F.when(named, F.array_distinct(F.flatten(F.transform("shared", forms))))
+    found = F.array_distinct(F.flatten(F.transform("shared", forms)))
     return rows.select(*_HASH, "first", F.explode(found).alias("form"))
 
 
@@ -127,33 +126,45 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             "doc_id",
             "at",
             *(F.get("halves", F.lit(i))["half"].alias(h) for i, h in enumerate(_HASH)),
-            F.when(F.col("long"), F.col("halves")).alias("halves"),  # only these may have near lines
+            *(F.when(F.col("long"), F.get("halves", F.lit(i + 2))["half"]).alias(h) for i, h in enumerate(_SHORTER)),
         )
     )
     distinct = stored(
         lines.groupBy(*_HASH).agg(
-            F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")
+            F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"), *(F.max(h).alias(h) for h in _SHORTER)
         )
     )
-    halves = distinct.select(*_HASH, "first", F.inline("halves"))
+    # Only lines long enough to have near ones have the shorter halves.  These rows are many, so they are kept narrow.
+    halves = distinct.dropna(subset=_SHORTER).select(
+        "first.*", F.xxhash64(*_HASH).alias("name"), F.posexplode(F.array(*_HASH, *_SHORTER)).alias("kind", "half")
+    )
     common = halves.groupBy("half").count().filter("count > 1").select("half")
-    sharing = (
+    side = F.struct(F.floor(F.col("kind") / 2).cast("int").alias("shorter"), (F.col("kind") % 2).alias("side"))
+    wanted = (
         halves.join(common, "half")
-        .groupBy(*_HASH, "first")
-        .agg(F.collect_set(F.struct("shorter", "side")).alias("shared"))
-        .groupBy("first.doc_id")
-        .agg(F.collect_list(F.struct(*_HASH, "first", "shared")).alias("sharing"))
+        .select(F.col("doc_id").alias("first_id"), "at", "name", side.alias("side"))
+        .repartition("first_id")  # serves both groupings
+        .groupBy("first_id", "at", "name")
+        .agg(F.collect_set("side").alias("shared"))
+        .groupBy("first_id")
+        .agg(F.collect_list(F.struct("at", "name", "shared")).alias("found"))
     )
-    wanted = small(stored(sharing)).withColumnRenamed("doc_id", "first_id")
     # The lines are picked before the explode, which would copy the whole text for each of them.
-    line = lambda s: F.when(s["first"]["at"] < F.size("lines"), F.get("lines", s["first"]["at"]))
-    picked = F.transform("sharing", lambda s: F.struct(*(s[c].alias(c) for c in (*_HASH, "first", "shared")), line(s).alias("line")))
-    texts = stored(
-        docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"]))
-        .select("sharing", F.split("text", "\n").alias("lines"))
-        .select(F.inline(picked))
-        .select(*_HASH, "first", "shared", _words(F.col("line")).alias("words"))
+    line = lambda s: F.when(s["at"] < F.size("lines"), F.get("lines", s["at"]))
+    picked = F.transform("found", lambda s: F.struct(*(s[c].alias(c) for c in ("at", "name", "shared")), line(s).alias("line")))
+    texts = (
+        docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"]))
+        .select("doc_id", "found", F.split("text", "\n").alias("lines"))
+        .select("doc_id", F.inline(picked))
+        .select("doc_id", "at", "name", "shared", F.explode(F.array(_words(F.col("line")))).alias("words"))
+        .select("*", _halves(F.col("words")).alias("halves"))
+        .select(
+            *(F.get("halves", F.lit(i))["half"].alias(h) for i, h in enumerate(_HASH)),
+            F.struct("doc_id", "at").alias("first"), "name", "shared", "words",
+        )
     )
+    # Another row with the same doc_id may hold another line at this place.
+    texts = stored(texts.filter(F.xxhash64(*_HASH) == F.col("name")).drop("name"))
     forms = stored(_gapped(texts))
     earliest = forms.groupBy("form").agg(F.min(F.struct("first", *_HASH)).alias("earliest"), F.count("*").alias("n")).filter("n > 1")
     pairs = stored(forms.join(earliest.drop("n"), "form").filter("earliest.first < first").select(*_HASH, "earliest").distinct())
@@ -179,21 +190,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def dedupe_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` less its repeated lines, and ``lines_removed`` and ``near_removed``, their counts.
 
-    All rows and columns stay.  A text that loses no line is unchanged, null included.
+    All rows and columns stay; columns named like the two counts are replaced.  A text that
+    loses no line is unchanged, null included.
     """
     removed = stored(
         repeated_lines(docs)
         .groupBy("doc_id")
-        .agg(F.collect_set("at").alias("gone"), F.countDistinct(F.when(F.col("near"), F.col("at"))).alias("near_removed"))
-        .withColumnRenamed("doc_id", "gone_id")
+        .agg(F.collect_set("at").alias("at"), F.countDistinct(F.when(F.col("near"), F.col("at"))).cast("bigint").alias("near"))
+        .select(F.struct("doc_id", "at", "near").alias(_GONE))
     )
-    joined = docs.join(small(removed), docs["doc_id"].eqNullSafe(removed["gone_id"]), "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i))
+    gone = F.col(_GONE)
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone["at"], i))
     return (
-        joined.withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .withColumn("lines_removed", F.coalesce(F.size("gone"), F.lit(0)).cast("bigint"))
-        .withColumn("near_removed", F.coalesce("near_removed", F.lit(0)).cast("bigint"))
-        .drop("gone_id", "gone")
+        docs.join(removed, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left")
+        .withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        .withColumn("lines_removed", F.coalesce(F.size(gone["at"]), F.lit(0)).cast("bigint"))
+        .withColumn("near_removed", F.coalesce(gone["near"], F.lit(0)).cast("bigint"))
+        .drop(_GONE)
     )
 
 
