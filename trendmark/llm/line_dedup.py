@@ -9,6 +9,9 @@ by an aggregate, so no pairs are made however often a line occurs.
 Gapped forms are needed only where a partner can exist.  One edit leaves one half of a
 line intact, so lines that share no half with another line are left out, and a line
 that shares its left half gets gaps only in the right one.
+
+Texts meet other rows twice: for the lines to write with gaps, and for the lines to remove.
+Both lists grow with the corpus, so these are merge joins at every size.
 """
 
 from __future__ import annotations
@@ -153,7 +156,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     line = lambda s: F.when(s["at"] < F.size("lines"), F.get("lines", s["at"]))
     picked = F.transform("found", lambda s: F.struct(*(s[c].alias(c) for c in ("at", "name", "shared")), line(s).alias("line")))
     texts = (
-        docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"]))
+        docs.select("doc_id", "text").join(wanted.hint("merge"), docs["doc_id"].eqNullSafe(wanted["first_id"]))
         .select("doc_id", "found", F.split("text", "\n").alias("lines"))
         .select("doc_id", F.inline(picked))
         .select("doc_id", "at", "name", "shared", F.explode(F.array(_words(F.col("line")))).alias("words"))
@@ -202,7 +205,7 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     gone = F.col(_GONE)
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone["at"], i))
     return (
-        docs.join(removed, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left")
+        docs.join(removed.hint("merge"), docs["doc_id"].eqNullSafe(gone["doc_id"]), "left")
         .withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
         .withColumn("lines_removed", F.coalesce(F.size(gone["at"]), F.lit(0)).cast("bigint"))
         .withColumn("near_removed", F.coalesce(gone["near"], F.lit(0)).cast("bigint"))
