@@ -24,7 +24,9 @@ from trendmark.challenge import DEFAULT_CHALLENGE, Challenge
 from trendmark.operators import feeds, goals, reports, series, sync, trends
 from trendmark.plans import feed_sync
 from trendmark.plans.bootstrap import load_workspace
+from trendmark.plans.nightly import run_nightly_refresh
 from trendmark.sources import tables
+from trendmark.sources.parts import buckets_for
 from trendmark.sources.schemas import DAILY_SUMMARIES, MEASURE_GROUPS, STORED_READINGS
 from trendmark.sources.store import Workspace, read_daily, scratch_root, write_daily
 from trendmark.streaming import jobs as streams
@@ -284,13 +286,32 @@ def manual_entry_sync(
     return feed_sync.run_manual_sync(spark, ws, raw, run_ts, _run_id())
 
 
+@_dated
+def nightly_refresh(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | None = None,
+    run_ts: dt.datetime | None = None,
+    tz: str = "UTC",
+    workspace: Workspace | str | None = None,
+) -> DataFrame:
+    """Run all three feeds since their last run; every subject's progress and its change.
+
+    A rerun for the same day finishes a run that stopped, or returns what it published.
+    """
+    ws = _workspace(spark, root, "nightly_refresh", workspace, with_daily=True)
+    landed = {name: _t(spark, root, name) for name in ("daily_summaries", "measure_groups", "manual_entries")}
+    return run_nightly_refresh(spark, ws, landed, _t(spark, root, "start_overrides"), as_of, run_ts, f"nightly-{as_of}", tz)
+
+
 # --- daily series -------------------------------------------------------------
 
 
 def daily_mean(spark: SparkSession, root: str) -> DataFrame:
     """Store the daily series of all documents and read it back."""
     ws = Workspace.fresh(spark, "daily_mean")
-    write_daily(_daily(spark, root), ws.daily)
+    # Counting a table's rows reads its metadata only; the series has fewer.
+    write_daily(_daily(spark, root), ws.daily, buckets_for(_t(spark, root, "stored_readings").count()))
     return read_daily(spark, ws.daily)
 
 

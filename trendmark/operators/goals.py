@@ -86,15 +86,7 @@ def _with_progress(df: DataFrame, ch: Challenge) -> DataFrame:
     goal = goal_value(b, F.lit(ch.days), ch)
     loss = b - F.col("latest_weight")
     pct = F.try_divide(F.lit(100.0) * loss, b - goal)
-    label = F.when(
-        loss.isNotNull(),
-        F.concat(
-            one_decimal_label(loss),
-            F.lit(" kg ("),
-            F.coalesce(one_decimal_label(pct), F.lit("NULL")),
-            F.lit("% of goal)"),
-        ),
-    )
+    label = F.concat(one_decimal_label(loss), F.lit(" kg ("), one_decimal_label(pct), F.lit("% of goal)"))
     return df.select(
         "subject_id",
         "start_weight",
@@ -112,7 +104,7 @@ def progress_stats(
     """Starting, latest and goal weight, loss and percent of the planned loss.
 
     Percent of goal is not clamped and is NULL when the planned loss is 0.
-    The label prints both numbers with one decimal.
+    The label prints both numbers with one decimal; it is NULL unless there are both.
     """
     latest = latest_reading(daily).select(
         "subject_id", F.col("weight").alias("latest_weight")

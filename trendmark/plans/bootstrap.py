@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from trendmark.operators.series import daily_mean
+from trendmark.sources.parts import version
 from trendmark.sources.store import (
     Workspace,
     read_store,
@@ -27,5 +28,5 @@ def load_workspace(
     write_store(docs, ws.readings)
     write_cursors(read_table(spark, root, "sync_cursors"), ws.cursors)
     if with_daily:
-        write_daily(daily_mean(read_store(spark, ws.readings)), ws.daily)
+        write_daily(daily_mean(read_store(spark, ws.readings)), ws.daily, version(spark, ws.readings).buckets)
     return ws

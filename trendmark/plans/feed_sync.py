@@ -117,7 +117,8 @@ def plan_summary_sync(
     weighed = decoded.filter(
         err.isNull() & F.col("parsed") & F.col("weight").isNotNull()
     ).select("subject_id", "arrival_seq", "date", "weight", "body_fat")
-    fresh = dedupe_new_readings(weighed, store)
+    # A date's stored documents are those that a store query for the ISO date finds, as in the numbering.
+    fresh = dedupe_new_readings(weighed, store.filter(F.col("date_text") == iso_date(F.col("date"))))
     counts = stored_day_counts(store)
     docs = assign_reading_ids(fresh, counts).select(
         "subject_id",
@@ -225,8 +226,8 @@ def _write_batch(
 def append_readings(spark: SparkSession, store_path: str, batch: DataFrame) -> int:
     """Store numbered documents; a document with a stored key replaces it.
 
-    Only the month partitions of the batch are rewritten, so appending the
-    same batch twice gives the same store.
+    Only the parts that the batch touches are rewritten.  Appending the same
+    batch twice gives the same store.
     """
     return merge_documents(spark, store_path, batch)
 
@@ -292,15 +293,15 @@ def run_group_sync(
 def refresh_stored_daily(spark: SparkSession, ws: Workspace, changed: DataFrame) -> None:
     """Recompute the stored daily series for changed (subject_id, date) keys only.
 
-    The changed calendar dates (a few hundred at most) become a literal
-    filter on the store's date column, so the scan skips files and row groups
+    Only the buckets of their subjects are read.  The changed calendar dates (a few hundred at
+    most) become a literal filter on the store's date column, so the scan skips row groups
     of other dates before the keys are matched.
     """
     keys = changed.select("subject_id", "date").distinct().checkpoint(eager=True)
     dates = [r.date for r in keys.select("date").distinct().collect()]
     if not dates:
         return
-    store = read_store(spark, ws.readings).filter(F.col("date").isin(dates))
+    store = read_store(spark, ws.readings, subjects=keys).filter(F.col("date").isin(dates))
     fresh = daily_mean(store.join(keys, ["subject_id", "date"], "left_semi"))
     overwrite_daily_keys(spark, ws.daily, fresh, keys)
 

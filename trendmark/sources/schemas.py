@@ -39,6 +39,15 @@ READINGS = (
 
 DAILY = "subject_id string, date date, weight double, body_fat double"
 
+PROGRESS = (
+    "subject_id string, start_weight double, latest_weight double, goal_weight double, "
+    "loss double, pct_of_goal double, loss_label string"
+)
+
+CHALLENGES = "challenge_id bigint, title string, start_date date, end_date date, monthly_rate double"
+
+CHALLENGE_MEMBERS = "challenge_id bigint, subject_id string, start_weight double"
+
 TABLES = {
     "subjects": SUBJECTS,
     "daily_summaries": DAILY_SUMMARIES,
@@ -48,4 +57,6 @@ TABLES = {
     "sync_cursors": SYNC_CURSORS,
     "start_overrides": START_OVERRIDES,
     "subject_pairs": SUBJECT_PAIRS,
+    "challenges": CHALLENGES,
+    "challenge_members": CHALLENGE_MEMBERS,
 }

@@ -1,18 +1,14 @@
-"""The readings store, sync cursors and the stored daily series, as Parquet tables.
+"""The readings store, sync cursors, the stored daily series and progress, as Parquet tables.
 
-Parquet has no upsert, so every change rewrites only the partitions it touches
-with dynamic partition overwrite:
+All are kept in parts (see :mod:`trendmark.sources.parts`), so a write reads and writes only
+what it touches and takes effect at once:
 
-* documents are partitioned by ``month`` = the first seven characters of
-  ``doc_id`` (``{date}_{n}`` or ``{date}``), so a document keeps its partition
-  when it is replaced, whatever its date text says;
-* cursors are partitioned by ``feed``;
-* the daily series is partitioned by the month of its date.
+* documents are sliced by the first seven characters of ``doc_id`` (``{date}_{n}`` or
+  ``{date}``), their month, so a document keeps its part when it is replaced, whatever its date text says;
+* the daily series is sliced by the month of its date, cursors by feed.
 
-The merged partitions are checkpointed before the write, because the write
-replaces files the merge reads, and rebalanced by month so that each month
-gets files of the advisory size instead of one small file per task.  All tables live in a workspace folder under
-the session's ``spark.checkpoint.dir``, which on a cluster is shared storage.
+All tables live in a workspace folder under the session's ``spark.checkpoint.dir``, which on a
+cluster is shared storage.
 """
 
 from __future__ import annotations
@@ -25,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmark.functions import iso_date
-from trendmark.sources.schemas import DAILY, READINGS, SYNC_CURSORS
+from trendmark.sources import parts
+from trendmark.sources.parts import path_exists
+from trendmark.sources.schemas import DAILY, PROGRESS, READINGS, SYNC_CURSORS
 
-_STORE = READINGS + ", date_text string, month string"
-
-_OVERWRITE_CHANGED = {"partitionOverwriteMode": "dynamic"}
+_STORE = READINGS + ", date_text string"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -49,14 +45,6 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 @dataclass(frozen=True)
 class Workspace:
     """Folder holding one deployment's store, cursors, logs and daily series."""
@@ -95,12 +83,23 @@ class Workspace:
     def written(self) -> str:
         return f"{self.root}/written"
 
+    @property
+    def progress(self) -> str:
+        return f"{self.root}/progress"
+
+    def run(self, run_id: str) -> str:
+        return f"{self.root}/runs/{run_id}.json"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
 
 
-def _doc_month(doc_id):
-    return F.substring(doc_id, 1, 7)
+def _doc_month():
+    return F.substring("doc_id", 1, 7)
+
+
+def _day_month():
+    return F.date_format("date", "yyyy-MM")
 
 
 def _readings_columns(df: DataFrame) -> DataFrame:
@@ -119,159 +118,74 @@ def _readings_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def write_store(readings: DataFrame, path: str) -> None:
-    """Create (or replace) a store from typed readings.
-
-    Rows are range-partitioned by (month, subject) and sorted by subject, so
-    every file holds a narrow range of subjects within one month: a read for
-    some subjects skips the other files by their statistics, and a large
-    month is spread over many tasks.
-    """
-    docs = _readings_columns(readings).withColumn("month", _doc_month(F.col("doc_id")))
-    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        docs.repartitionByRange(parts, "month", "subject_id")
-        .sortWithinPartitions("month", "subject_id", "doc_id")
-        .write.mode("overwrite")
-        .partitionBy("month")
-        .parquet(path)
-    )
+def write_store(readings: DataFrame, path: str, buckets: int | None = None) -> None:
+    """Create (or replace) a store from typed readings; the number of subject buckets follows from their count."""
+    rows = _readings_columns(readings)
+    parts.create(rows, path, _doc_month(), buckets or parts.buckets_for(readings.count()))
 
 
-def read_store(spark: SparkSession, path: str, with_text: bool = False) -> DataFrame:
+def read_store(
+    spark: SparkSession, path: str, with_text: bool = False, subjects: DataFrame | None = None, number: int | None = None
+) -> DataFrame:
     """Typed readings of the store, one row per document.
 
-    ``with_text`` also returns ``date_text``, the date as the document holds it.
+    ``with_text`` also returns ``date_text``, the date as the document holds it.  ``subjects`` and ``number``
+    limit the read to some buckets or take an earlier version (see :func:`trendmark.sources.parts.read`).
     """
-    df = spark.read.schema(_STORE).parquet(path).drop("month")
+    df = parts.read(spark, path, _STORE, subjects, number)
     return df if with_text else df.drop("date_text")
 
 
 def merge_documents(spark: SparkSession, path: str, batch: DataFrame) -> int:
     """Write documents into the store; a document replaces the one with its key.
 
-    The key is ``(subject_id, doc_id)``.  Only the month partitions that the
-    batch touches are read and rewritten.  Writing the same batch twice leaves
-    the same store.  Returns the number of months rewritten.
+    The key is ``(subject_id, doc_id)``.  Writing the same batch twice leaves the same store.
+    Returns the number of parts rewritten.
     """
-    batch = _readings_columns(batch).withColumn("month", _doc_month(F.col("doc_id")))
-    # One value per calendar month of the batch: a few hundred at most.
-    months = [r.month for r in batch.select("month").distinct().collect()]
-    if not months:
-        return 0
-    stored = spark.read.schema(_STORE).parquet(path)
-    kept = stored.filter(F.col("month").isin(months)).join(
-        batch.select("subject_id", "doc_id"), ["subject_id", "doc_id"], "left_anti"
-    )
-    merged = (
-        kept.unionByName(batch)
-        .checkpoint(eager=True)
-        .hint("rebalance", "month")
-        .sortWithinPartitions("month", "subject_id", "doc_id")
-    )
-    (
-        merged.write.mode("overwrite")
-        .options(**_OVERWRITE_CHANGED)
-        .partitionBy("month")
-        .parquet(path)
-    )
-    return len(months)
+    batch = _readings_columns(batch)
+    return parts.replace(spark, path, _STORE, batch, batch, ["subject_id", "doc_id"], _doc_month())
 
 
 def write_cursors(cursors: DataFrame, path: str) -> None:
     """Create (or replace) the cursor table."""
-    cursors.select("subject_id", "last_date", "feed").write.mode("overwrite").partitionBy(
-        "feed"
-    ).parquet(path)
+    parts.create(cursors.select("subject_id", "feed", "last_date"), path, F.col("feed"), 1)
 
 
 def read_cursors(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SYNC_CURSORS).parquet(path).select(
-        "subject_id", "feed", "last_date"
-    )
+    return parts.read(spark, path, SYNC_CURSORS)
 
 
 def replace_feed_cursors(spark: SparkSession, path: str, cursors: DataFrame, feed: str) -> None:
     """Replace the cursors of one feed; other feeds' cursors are not touched."""
-    fresh = (
-        cursors.filter(F.col("feed") == feed)
-        .select("subject_id", "last_date", "feed")
-        .checkpoint(eager=True)
-    )
-    fresh.write.mode("overwrite").options(**_OVERWRITE_CHANGED).partitionBy("feed").parquet(path)
+    parts.replace_slice(spark, path, cursors.filter(F.col("feed") == feed).select("subject_id", "feed", "last_date"), feed)
 
 
-def write_daily(daily: DataFrame, path: str) -> None:
-    """Create (or replace) the stored daily series, sorted by subject within each month.
+def write_daily(daily: DataFrame, path: str, buckets: int = 1) -> None:
+    """Create (or replace) the stored daily series, in as many subject buckets as given."""
+    parts.create(daily.select("subject_id", "date", "weight", "body_fat"), path, _day_month(), buckets)
 
-    Rows are rebalanced by month before the write, so each month gets files
-    of the advisory size rather than one small file per upstream task.
-    """
-    (
-        daily.select("subject_id", "date", "weight", "body_fat")
-        .withColumn("month", F.date_format("date", "yyyy-MM"))
-        .hint("rebalance", "month")
-        .sortWithinPartitions("month", "subject_id", "date")
-        .write.mode("overwrite")
-        .partitionBy("month")
-        .parquet(path)
-    )
 
+def read_daily(spark: SparkSession, path: str, subjects: DataFrame | None = None, number: int | None = None) -> DataFrame:
+    """The stored daily series; ``subjects`` and ``number`` as in :func:`read_store`."""
+    return parts.read(spark, path, DAILY, subjects, number)
 
-def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    """The stored daily series; month markers without a subject are skipped."""
-    return (
-        spark.read.schema(DAILY + ", month string")
-        .parquet(path)
-        .filter(F.col("subject_id").isNotNull())
-        .drop("month")
-    )
 
+def overwrite_daily_keys(spark: SparkSession, path: str, fresh: DataFrame, changed: DataFrame) -> None:
+    """Replace the daily rows of ``changed`` (subject_id, date) keys by ``fresh``; keys without a new row disappear."""
+    fresh = fresh.select("subject_id", "date", "weight", "body_fat")
+    parts.replace(spark, path, DAILY, fresh, changed.select("subject_id", "date"), ["subject_id", "date"], _day_month())
 
-def overwrite_daily_keys(
-    spark: SparkSession, path: str, fresh: DataFrame, changed: DataFrame
-) -> None:
-    """Replace the daily rows of ``changed`` (subject_id, date) keys by ``fresh``.
 
-    Only the months of the changed keys are rewritten.  A month left without
-    rows keeps one marker row with a NULL subject, so that its old files are
-    replaced too; readers skip it.
-    """
-    changed = changed.select("subject_id", "date").withColumn(
-        "month", F.date_format("date", "yyyy-MM")
-    )
-    months = [r.month for r in changed.select("month").distinct().collect()]
-    if not months:
-        return
-    stored = spark.read.schema(DAILY + ", month string").parquet(path)
-    kept = stored.filter(F.col("month").isin(months) & F.col("subject_id").isNotNull()).join(
-        changed.select("subject_id", "date"), ["subject_id", "date"], "left_anti"
-    )
-    fresh = fresh.select("subject_id", "date", "weight", "body_fat").withColumn(
-        "month", F.date_format("date", "yyyy-MM")
-    )
-    markers = spark.createDataFrame(
-        [(m,) for m in months], "month string"
-    ).select(
-        F.lit(None).cast("string").alias("subject_id"),
-        F.lit(None).cast("date").alias("date"),
-        F.lit(None).cast("double").alias("weight"),
-        F.lit(None).cast("double").alias("body_fat"),
-        "month",
-    )
-    merged = (
-        kept.unionByName(fresh)
-        .unionByName(markers)
-        .checkpoint(eager=True)
-        .hint("rebalance", "month")
-        .sortWithinPartitions("month", "subject_id", "date")
-    )
-    (
-        merged.write.mode("overwrite")
-        .options(**_OVERWRITE_CHANGED)
-        .partitionBy("month")
-        .parquet(path)
-    )
+def overwrite_progress(spark: SparkSession, path: str, fresh: DataFrame, subjects: DataFrame, buckets: int) -> None:
+    """Replace the progress rows of ``subjects`` by ``fresh``; the first call makes the table."""
+    if parts.version(spark, path) is None:
+        parts.create(spark.createDataFrame([], PROGRESS), path, F.lit("all"), buckets)
+    parts.replace(spark, path, PROGRESS, fresh, subjects.select("subject_id"), ["subject_id"], F.lit("all"))
+
+
+def read_progress_table(spark: SparkSession, path: str) -> DataFrame:
+    """Stored progress rows; none before the first write."""
+    return parts.read(spark, path, PROGRESS) if parts.version(spark, path) else spark.createDataFrame([], PROGRESS)
 
 
 def write_run_partition(df: DataFrame, path: str, run_id: str) -> None:
@@ -280,7 +194,7 @@ def write_run_partition(df: DataFrame, path: str, run_id: str) -> None:
         df.withColumn("run_id", F.lit(run_id))
         .hint("rebalance")
         .write.mode("overwrite")
-        .options(**_OVERWRITE_CHANGED)
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .parquet(path)
     )

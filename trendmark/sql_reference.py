@@ -72,8 +72,8 @@ PROGRESS = f"""progress as (
 )"""
 
 PROGRESS_COLUMNS = """select subject_id, start_weight, latest_weight, goal_weight, loss, pct_of_goal,
-  case when loss is not null then printf('%.1f', round(loss, 6)) || ' kg ('
-    || coalesce(printf('%.1f', round(pct_of_goal, 6)), 'NULL') || '% of goal)' end as loss_label
+  case when loss is not null and pct_of_goal is not null then printf('%.1f', round(loss, 6)) || ' kg ('
+    || printf('%.1f', round(pct_of_goal, 6)) || '% of goal)' end as loss_label
 from progress"""
 
 TREND_POINTS = f"""trend_pts as (
@@ -241,7 +241,7 @@ firsts as (
 ),
 fresh as (
   select f.* from firsts f where not exists (
-    select 1 from readings r where r.subject_id = f.subject_id and r.date = f.date
+    select 1 from readings r where r.subject_id = f.subject_id and r.date_text = strftime(f.date, '%Y-%m-%d')
       and r.weight = f.weight)
 ),
 counts as (

@@ -1,10 +1,9 @@
 """Structured Streaming jobs over landed files.
 
-* :func:`stream_daily_series` keeps per subject-day running sums and counts
-  in Spark's state store (no watermark, so a late document for an old day
-  still updates it) and, per micro-batch, rewrites the stored daily series
-  for the changed days only.  Given start overrides it also recomputes the
-  progress of the subjects touched by the batch.
+* :func:`stream_daily_series` merges each micro-batch of documents into the store, where a
+  document replaces the one with its key, and recomputes the stored daily series for the days of
+  both.  A late document for an old day updates it; there is no watermark.  Given start
+  overrides it also recomputes the progress of the subjects in the batch.
 * :func:`incremental_ingest` (with :func:`stream_summary_feed`,
   :func:`stream_group_feed` and :func:`stream_manual_entries`) runs a feed's
   batch job on each micro-batch with ``foreachBatch``, using the store and
@@ -22,34 +21,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmark.challenge import DEFAULT_CHALLENGE, Challenge
-from trendmark.functions import nan_to_null
 from trendmark.operators.goals import goal_target, progress_from_daily
-from trendmark.plans.feed_sync import read_log, run_group_sync, run_manual_sync, run_summary_sync
+from trendmark.plans.feed_sync import (
+    read_log,
+    refresh_stored_daily,
+    run_group_sync,
+    run_manual_sync,
+    run_summary_sync,
+)
+from trendmark.plans.nightly import started_from, touched_days
+from trendmark.sources.parts import buckets_for, path_exists, version
 from trendmark.sources.schemas import DAILY
 from trendmark.sources.store import (
     Workspace,
-    overwrite_daily_keys,
-    path_exists,
+    merge_documents,
+    overwrite_progress,
     read_daily,
+    read_progress_table,
     write_daily,
+    write_store,
 )
 from trendmark.sources.tables import typed_readings
 
-# Progress rows are stored in this many buckets of subjects; a batch rewrites
-# only the buckets of the subjects it touched.
-PROGRESS_BUCKETS = 64
-
 DOCUMENTS = (
     "subject_id string, doc_id string, date date, weight double, body_fat double, source string"
 )
 DOCUMENTS_COLUMNS = ["subject_id", "doc_id", "date", "weight", "body_fat", "source"]
 
-_PROGRESS = (
-    "subject_id string, start_weight double, latest_weight double, goal_weight double, "
-    "loss double, pct_of_goal double, loss_label string"
-)
-
-
 def landed(
     spark: SparkSession,
     folder: str,
@@ -72,33 +70,16 @@ def _run(query, once: bool):
     return query
 
 
-def _progress_bucket():
-    return F.pmod(F.xxhash64("subject_id"), F.lit(PROGRESS_BUCKETS)).cast("int")
-
-
-def _upsert_progress(
-    spark: SparkSession, path: str, rows: DataFrame, subjects: DataFrame
-) -> None:
-    touched = subjects.withColumn("bucket", _progress_bucket())
-    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-    if not buckets:
-        return
-    fresh = rows.withColumn("bucket", _progress_bucket())
-    if path_exists(spark, path):
-        old = (
-            spark.read.schema(_PROGRESS + ", bucket int")
-            .parquet(path)
-            .filter(F.col("bucket").isin(buckets))
-            .join(touched.select("subject_id"), "subject_id", "left_anti")
-        )
-        fresh = old.unionByName(fresh)
-    (
-        fresh.checkpoint(eager=True)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+def _query_id(spark: SparkSession) -> str:
+    """Id of the running stream; it lasts as long as its checkpoint, and a new checkpoint counts batches from 0 again."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _last_landed(batch: DataFrame) -> DataFrame:
+    """One row per document of a micro-batch: the last that landed, then the last written."""
+    order = F.struct("landed_at", F.coalesce("scraped_at", "entryTime"))
+    fields = F.struct(*(c for c in batch.columns if c != "landed_at"))
+    return batch.groupBy("subject_id", "doc_id").agg(F.max_by(fields, order).alias("d")).select("d.*")
 
 
 def stream_daily_series(
@@ -109,40 +90,32 @@ def stream_daily_series(
     ch: Challenge = DEFAULT_CHALLENGE,
     once: bool = True,
 ):
-    """Keep ``ws.daily`` (and, with overrides given, ``ws.root/progress``) current.
+    """Keep ``ws.readings`` and ``ws.daily`` (and, with overrides given, ``ws.progress``) current.
 
-    ``docs`` is a stream of exported documents (``STORED_READINGS`` shape).
+    ``docs`` is a stream of files of exported documents (``STORED_READINGS`` shape).  The first
+    micro-batch decides how many subject buckets the tables have.
     """
-    if not path_exists(spark, ws.daily):
-        write_daily(spark.createDataFrame([], DAILY), ws.daily)
-    readings = typed_readings(docs).filter(F.col("date").isNotNull())
-    w, bf = nan_to_null(F.col("weight")), nan_to_null(F.col("body_fat"))
-    sums = readings.groupBy("subject_id", "date").agg(
-        F.sum(w).alias("w_sum"),
-        F.count(w).alias("w_n"),
-        F.sum(bf).alias("bf_sum"),
-        F.count(bf).alias("bf_n"),
-    )
-    progress_path = f"{ws.root}/progress"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = batch.select(
-            "subject_id",
-            "date",
-            F.try_divide(F.col("w_sum"), F.col("w_n")).alias("weight"),
-            F.try_divide(F.col("bf_sum"), F.col("bf_n")).alias("body_fat"),
-        ).checkpoint(eager=True)
-        overwrite_daily_keys(spark, ws.daily, days, days)
+        rows = typed_readings(_last_landed(batch), keep_text=True).persist()
+        if version(spark, ws.readings) is None:
+            write_store(rows.limit(0), ws.readings, buckets_for(rows.count()))
+        buckets = version(spark, ws.readings).buckets
+        if version(spark, ws.daily) is None:
+            write_daily(spark.createDataFrame([], DAILY), ws.daily, buckets)
+        start = started_from(spark, ws, f"{_query_id(spark)}-{batch_id}")
+        merge_documents(spark, ws.readings, rows)
+        refresh_stored_daily(spark, ws, touched_days(spark, ws, rows, start["readings"]))
         if progress_overrides is not None:
-            subjects = days.select("subject_id").distinct()
-            daily = read_daily(spark, ws.daily).join(subjects, "subject_id", "left_semi")
+            subjects = rows.select("subject_id").distinct()
+            daily = read_daily(spark, ws.daily, subjects).join(subjects, "subject_id", "left_semi")
             overrides = progress_overrides.join(subjects, "subject_id", "left_semi")
-            rows = progress_from_daily(daily, overrides, ch)
-            _upsert_progress(spark, progress_path, rows, subjects)
+            overwrite_progress(spark, ws.progress, progress_from_daily(daily, overrides, ch), subjects, buckets)
+        rows.unpersist()
 
     writer = (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        docs.select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", ws.checkpoint("daily"))
     )
     if once:
@@ -154,24 +127,9 @@ def read_progress(
     spark: SparkSession, ws: Workspace, overrides: DataFrame, ch: Challenge = DEFAULT_CHALLENGE
 ) -> DataFrame:
     """Stored progress rows plus configured subjects that have no documents yet."""
-    path = f"{ws.root}/progress"
-    stored = (
-        spark.read.schema(_PROGRESS + ", bucket int").parquet(path).drop("bucket")
-        if path_exists(spark, path)
-        else spark.createDataFrame([], _PROGRESS)
-    )
-    waiting = goal_target(
-        overrides.join(stored.select("subject_id"), "subject_id", "left_anti"), ch
-    ).select(
-        "subject_id",
-        "start_weight",
-        F.lit(None).cast("double").alias("latest_weight"),
-        "goal_weight",
-        F.lit(None).cast("double").alias("loss"),
-        F.lit(None).cast("double").alias("pct_of_goal"),
-        F.lit(None).cast("string").alias("loss_label"),
-    )
-    return stored.unionByName(waiting)
+    stored = read_progress_table(spark, ws.progress)
+    waiting = goal_target(overrides.join(stored.select("subject_id"), "subject_id", "left_anti"), ch)
+    return stored.unionByName(waiting, allowMissingColumns=True)
 
 
 def incremental_ingest(
@@ -201,9 +159,7 @@ def incremental_ingest(
         now = dt.datetime.now(dt.timezone.utc)
         day = as_of or now.date()
         stamp = run_ts or now
-        # The query id lasts as long as the stream's checkpoint; a new checkpoint counts batches from 0 again.
-        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        run_id = f"{stream}-{batch_id}"
+        run_id = f"{_query_id(spark)}-{batch_id}"
         if feed == "summary":
             run_summary_sync(spark, ws, batch, day, stamp, run_id)
         elif feed == "group":
