@@ -18,6 +18,8 @@ PROJECT_TABLES = (
     "sync_cursors",
     "start_overrides",
     "subject_pairs",
+    "challenges",
+    "challenge_members",
 )
 
 

@@ -63,6 +63,19 @@ def test_daily_series_and_progress_survive_a_restart(spark):
     assert not problems, problems
 
 
+def test_a_replaced_document_counts_once_after_a_restart(spark):
+    ws = store.Workspace.fresh(spark, f"replaced-{uuid.uuid4().hex[:6]}")
+    landing = f"{ws.root}/landing"
+    overrides = spark.createDataFrame([], "subject_id string, start_weight double")
+    doc = lambda day, weight: ("a", "2025-07-24", day, weight, None, None, None, None)
+    for day, weight in (("2025-07-24", 100.0), ("2025-07-24", 90.0), ("2025-07-25", 80.0)):
+        _land(spark, landing, [doc(day, weight)], STORED_READINGS, 1)
+        streams.stream_daily_series(spark, streams.landed(spark, landing, STORED_READINGS), ws, overrides)
+        found = [(r.date.isoformat(), r.weight) for r in store.read_daily(spark, ws.daily).collect()]
+        assert found == [(day, weight)]
+        assert [r.latest_weight for r in streams.read_progress(spark, ws, overrides).collect()] == [weight]
+
+
 def _w(grams):
     return '{"totalAverage":{"weight":%s}}' % grams
 

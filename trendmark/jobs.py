@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmark.challenge import DEFAULT_CHALLENGE, Challenge
-from trendmark.operators import feeds, goals, reports, series, sync, trends
-from trendmark.plans import feed_sync
+from trendmark.operators import competitions, feeds, goals, reports, series, sync, trends
+from trendmark.plans import feed_sync, repair
 from trendmark.plans.bootstrap import load_workspace
 from trendmark.plans.nightly import run_nightly_refresh
 from trendmark.sources import tables
@@ -487,6 +487,27 @@ def challenge_standings(spark: SparkSession, root: str) -> DataFrame:
     return reports.challenge_standings(progress_stats(spark, root))
 
 
+def competition_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every member's result and place in every challenge."""
+    members, challenges = _t(spark, root, "challenge_members"), _t(spark, root, "challenges")
+    return competitions.competition_results(challenges, members, _daily(spark, root))
+
+
+def trend_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well each trend would have predicted later weights, at five cutoffs."""
+    return trends.trend_backtest(trend_input(spark, root))
+
+
+def implausible_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Manual entries that pass the form limits but do not fit the subject's other weights."""
+    return reports.implausible_entries(clean_manual_entries(spark, root), _daily(spark, root))
+
+
+def repair_stored_dates(spark: SparkSession, root: str, workspace: Workspace | str | None = None) -> DataFrame:
+    """Restore hand-edited dates in the store; the documents concerned, with their old and new dates."""
+    return repair.repair_stored_dates(spark, _workspace(spark, root, "repair_stored_dates", workspace, with_daily=True))
+
+
 def pair_head_to_head(spark: SparkSession, root: str) -> DataFrame:
     """Both subjects' progress per competing pair and who is ahead."""
     return reports.pair_head_to_head(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmark.challenge import DEFAULT_CHALLENGE, Challenge
-from trendmark.functions import day_number, goal_value
+from trendmark.functions import day_number, goal_value, is_finite
 from trendmark.operators.feeds import (
     clean_manual_entries,
     decode_summaries,
@@ -29,6 +29,11 @@ QUANTILE_ACCURACY = 10_000
 # Doubles are compared at this many decimals when ranking or picking a leader.
 COMPARE_DECIMALS = 6
 
+# A weight is usual within this share of the median over so many days before and after.
+USUAL_DAYS = 30
+USUAL_SHARE = 0.1
+KG_PER_POUND = 0.45359237
+
 _BARE_DATE_ID = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _NUMBERED_ID = r"_[0-9]+$"
 
@@ -513,3 +518,34 @@ def weekly_progress(
             ).alias("change"),
         )
     )
+
+
+def implausible_entries(entries: DataFrame, daily: DataFrame) -> DataFrame:
+    """Accepted manual entries more than 10% off the subject's usual weight, and whether pounds explain it.
+
+    The usual weight is the median of the daily weights up to 30 days before and after the entry's date;
+    entries without any are left out.  ``entries`` are cleaned manual entries.  Days and the distinct dates
+    of entries pass once through a moving range of days, so entries are never paired with days.
+    """
+    entries = entries.filter(F.col("reject_reason").isNull()).select("subject_id", "arrival_seq", "date", "weight")
+    days = daily.filter(is_finite(F.col("weight"))).select("subject_id", "date", F.col("weight").alias("day"))
+    asked = entries.select("subject_id", "date").distinct().withColumn("asked", F.lit(True))
+    near = (
+        Window.partitionBy("subject_id")
+        .orderBy(F.datediff("date", F.lit(DEFAULT_CHALLENGE.start)))
+        .rangeBetween(-USUAL_DAYS, USUAL_DAYS)
+    )
+    around = F.sort_array(F.collect_list("day").over(near))
+    n = F.size("around")
+    usual = (
+        days.unionByName(asked, allowMissingColumns=True)
+        .withColumn("around", around)
+        .filter(F.col("asked") & (n > 0))
+        .select("subject_id", "date", ((F.get("around", F.floor((n - 1) / 2).cast("int")) + F.get("around", F.floor(n / 2).cast("int"))) / 2).alias("usual_weight"))
+    )
+    off = lambda weight: F.abs(weight - F.col("usual_weight")) > F.col("usual_weight") * USUAL_SHARE
+    return (
+        entries.join(usual, ["subject_id", "date"])
+        .filter(off(F.col("weight")))
+        .select("subject_id", "arrival_seq", "date", "weight", "usual_weight", (~off(F.col("weight") * KG_PER_POUND)).alias("in_pounds"))
+    )

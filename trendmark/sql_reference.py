@@ -597,7 +597,76 @@ left join weeks p on p.subject_id = w.subject_id and p.week_start = w.week_start
 left join baselines b on b.subject_id = w.subject_id"""
 
 # Job name -> reference SQL.
+COMPETITION_RESULTS = _with(READINGS, DAILY) + """,
+entered as (
+  select m.challenge_id, m.subject_id, max(m.start_weight) as agreed, any_value(c.start_date) as s,
+    any_value(c.end_date) as e, any_value(c.monthly_rate) as rate
+  from challenge_members m join challenges c on m.challenge_id = c.challenge_id
+  where c.start_date <= c.end_date group by m.challenge_id, m.subject_id
+),
+weights as (
+  select *, coalesce(agreed, (select arg_min(weight, (abs(date - s), date)) from daily d
+      where d.subject_id = n.subject_id and weight is not null)) as start_weight,
+    (select arg_max(weight, date) from daily d where d.subject_id = n.subject_id
+      and weight is not null and date between s and e) as final_weight
+  from entered n
+),
+goals as (
+  select *, start_weight * (1 - rate * ((e - s)::double / 30.437::double)) as goal_weight from weights
+),
+scored as (
+  select *, case when start_weight <> goal_weight
+    then 100 * (start_weight - final_weight) / (start_weight - goal_weight) end as pct_of_goal
+  from goals
+)
+select challenge_id, subject_id, start_weight, final_weight, goal_weight, pct_of_goal,
+  case when pct_of_goal is not null then (rank() over (
+    partition by challenge_id order by round(pct_of_goal, 6) desc nulls last))::int end as place
+from scored"""
+
+TREND_BACKTEST = _with(
+    READINGS, DAILY, TREND_POINTS.replace("trend_pts as", "all_pts as", 1), f"""trend_pts as (
+  select a.subject_id || '/' || cutoff as subject_id, a.date, a.x, a.weight
+  from all_pts a cross join (values (28), (56), (84), (112), (140)) c(cutoff) where a.x <= cutoff
+)""", LOWESS, LINEAR, f"""targets as (
+  select subject_id || '/' || cutoff as subject_id, cutoff, arg_max(weight, x) as weight, max(x) as x
+  from all_pts cross join (values (28), (56), (84), (112), (140)) c(cutoff)
+  where x > cutoff group by all_pts.subject_id, cutoff
+),
+ends as (
+  select *, (date - {START})::int as x, lag(smoothed) over w as ps, (date - lag(date) over w)::int as step,
+    row_number() over (partition by subject_id order by point_no desc) as back
+  from smooth window w as (partition by subject_id order by point_no)
+),
+errors as (
+  select cutoff, 'linear' as trend, intercept + slope * t.x - t.weight as error
+  from lin_fit l join targets t on l.subject_id = t.subject_id where l.n >= 3
+  union all
+  select cutoff, 'lowess', s.smoothed + (s.smoothed - s.ps) / s.step * (t.x - s.x) - t.weight
+  from ends s join targets t on s.subject_id = t.subject_id where back = 1 and point_no >= 2
+)""") + f"""select {START} + cutoff as cutoff, trend, count(*) as subjects, avg(error) as mean_error,
+  avg(abs(error)) as mean_abs_error from errors group by cutoff, trend"""
+
+IMPLAUSIBLE_ENTRIES = _with(READINGS, DAILY, CLEANED_MANUAL) + """,
+usual as (
+  select m.*, (select median(weight) from daily d where d.subject_id = m.subject_id and isfinite(weight)
+    and d.date between m.date - 30 and m.date + 30) as usual_weight
+  from manual_clean m where reject_reason is null
+)
+select subject_id, arrival_seq, date, weight, usual_weight,
+  abs(weight * 0.45359237::double - usual_weight) <= 0.1::double * usual_weight as in_pounds
+from usual where abs(weight - usual_weight) > 0.1::double * usual_weight"""
+
+REPAIR_STORED_DATES = _with(READINGS) + """select subject_id, doc_id, date_text as old_date,
+  coalesce(date, case when regexp_full_match(doc_id, '[0-9]{4}-[0-9]{2}-[0-9]{2}(_[0-9]+)?')
+    then try_strptime(doc_id[:10], '%Y-%m-%d')::date end) as new_date
+from readings where date_text is null or date is null or date_text <> strftime(date, '%Y-%m-%d')"""
+
 BY_JOB = {
+    "competition_results": COMPETITION_RESULTS,
+    "trend_backtest": TREND_BACKTEST,
+    "implausible_entries": IMPLAUSIBLE_ENTRIES,
+    "repair_stored_dates": REPAIR_STORED_DATES,
     "unrecovered_failed_days": UNRECOVERED_FAILED_DAYS,
     "scan_readings": SCAN_READINGS,
     "parse_daily_summaries": PARSE_DAILY_SUMMARIES,
