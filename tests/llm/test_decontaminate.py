@@ -10,6 +10,13 @@ def grams(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
+def holds(text, phrase):
+    """Whether the words of a short phrase follow each other in a text."""
+    split = lambda t: [w for w in re.split(r"[\W_]+", (t or "").lower()) if w]
+    words, own = split(text), split(phrase)
+    return bool(own) and any(words[i : i + len(own)] == own for i in range(len(words)))
+
+
 def test_pairs_match_exact_containment(spark):
     rng = random.Random(2)
     items = [sentence(rng, rng.choice([3, 5, 6, 12, 30, 70])) for _ in range(30)] + [None, "", "one two"]
@@ -33,11 +40,31 @@ def test_pairs_match_exact_containment(spark):
         for held in [grams(t)]
         for i, s in enumerate(sets)
         if s and 10 * len(s & held) >= 8 * len(s)
-    }
+    } | {(d, i): 1 for d, t in enumerate(docs) for i, s in enumerate(sets) if not s and holds(t, items[i])}
     assert {(r.doc_id, r.item_id): r.n_shared for r in found} == want and len(want) > 100
     assert len(found) == len(want)
 
 
+def test_a_phrase_of_many_items_makes_no_pairs(spark):
+    rng = random.Random(6)
+    phrase = "which of the following is not"
+    items = [f"{phrase} {sentence(rng, 12)}" for _ in range(40)]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    keyed = decontaminate.item_shingles(table).collect()
+    common = {r.h for r in keyed if sum(o.h == r.h for o in keyed) > 1}
+    assert common and not any(r.signature and r.h in common for r in keyed)
+    docs = [f"{sentence(rng, 9)} {phrase} {sentence(rng, 9)}" for _ in range(50)] + [items[3]]
+    assert [(r.doc_id, r.item_id) for r in decontaminate.find_items(frame(spark, docs), table).collect()] == [(50, 3)]
+
+
+def test_short_items_drop_nothing(spark):
+    docs = frame(spark, ["all of the above", "x y z"])
+    table = spark.createDataFrame([(1, "of the"), (2, "x y z"), (None, "above")], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_items(docs, table).collect()}
+    assert found == {(0, 1), (1, 2), (0, None)}
+    assert decontaminate.drop_contaminated(docs, table).count() == 2
+
+
 def test_dropping_keeps_rows_and_columns(spark):
     item = "alpha beta gamma delta epsilon zeta"
     docs = frame(spark, [item, None, "clean text", "", f"x {item} y"])

@@ -1,4 +1,7 @@
 import random
+import re
+
+import pytest
 
 from tests.llm.support import frame, sentence
 from trendmark.llm import licenses
@@ -11,9 +14,11 @@ def test_notices_are_found_wherever_they_stand(spark):
         name, text = licenses.TEMPLATES[k % len(licenses.TEMPLATES)]
         want.add((len(docs), name))
         docs.append(f"{sentence(rng, rng.randint(0, 300))}\n{text.upper()} {sentence(rng, rng.randint(0, 40))}")
-    every = " -- ".join(t for _, t in licenses.TEMPLATES)
-    want |= {(len(docs), name) for name, _ in licenses.TEMPLATES}
-    docs.append(every)
+    # One BSD notice holds another, so side by side they are one; all others are found side by side.
+    apart = [(name, t) for name, t in licenses.TEMPLATES if name not in ("BSD-2-Clause", "BSD-2-Clause OR BSD-3-Clause")]
+    for between, templates in ((" -- ", apart), (f" {sentence(rng, 600)} ", licenses.TEMPLATES)):
+        want |= {(len(docs), name) for name, _ in templates}
+        docs.append(between.join(t for _, t in templates))
     found = licenses.find_notices(frame(spark, docs)).collect()
     assert {(r.doc_id, r.license) for r in found} == want and len(found) == len(want)
     assert all(r.containment == 1 for r in found)
@@ -33,6 +38,39 @@ def test_close_notices_are_all_found(spark):
     assert [found[i] for i in range(len(docs))] == [both, both, {"MIT"}] + [{"GPL-3.0"}] * 12 + [{"GPL-2.0", "GPL-3.0"}] * 2
 
 
+NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+
+
+def contained(text, template):
+    """Share of a template's shingles that the text holds."""
+    grams = lambda t: (lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)})(re.findall(r"[^\W_]+", t.lower()))
+    return len(grams(text) & grams(template)) / len(grams(template))
+
+
+def test_related_licenses_are_told_apart(spark):
+    bsd = dict(licenses.TEMPLATES)
+    texts = {
+        "GPL-2.0": NOTICE.format("GNU General Public License", 2), "GPL-3.0": NOTICE.format("GNU General Public License", 3),
+        "LGPL-2.1": NOTICE.format("GNU Lesser General Public License", 2.1), "LGPL-3.0": NOTICE.format("GNU Lesser General Public License", 3),
+        "AGPL-3.0": NOTICE.format("GNU Affero General Public License", 3),
+        "BSD-2-Clause": f"Copyright (c) 2020 A. {bsd['BSD-2-Clause']} THIS SOFTWARE IS PROVIDED AS IS",
+        "BSD-3-Clause": f"Copyright (c) 2020 A. {bsd['BSD-3-Clause'].replace('copyright holder', 'A')} THIS SOFTWARE IS PROVIDED AS IS",
+    }
+    found = licenses.find_notices(frame(spark, texts.values())).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+    for row in found:
+        text = list(texts.values())[row.doc_id]
+        assert row.containment == pytest.approx(max(contained(text, t) for name, t in licenses.TEMPLATES if name == row.license))
+
+
+def test_templates_without_a_shingle_are_refused(spark):
+    with pytest.raises(ValueError, match="fewer than 5 words"):
+        licenses.find_notices(frame(spark, ["a"]), (("X", "X license"),))
+
+
 def test_partial_notices_need_most_of_the_words(spark):
     words = licenses.TEMPLATES[4][1].split()
     docs = frame(spark, [" ".join(words[: len(words) * 9 // 10]), " ".join(words[: len(words) // 2])])

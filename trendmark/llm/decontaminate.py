@@ -2,15 +2,16 @@
 
 Plain MinHash compares whole sets, so a short item vanishes in a long document.
 Here the items are partitioned by size, and each partition has its own signature
-length: the k smallest shingle hashes of an item, where k is one more than the
-shingles that a document may lack and still contain the item.  A document that
-contains the item therefore holds at least one signature hash, whatever its length.
-Documents found that way are verified by their exact shared shingles.
+length: one more than the shingles that a document may lack and still contain the item.  A
+document that contains the item therefore holds at least one signature hash, whatever its
+length.  The rarest shingles make the signature, with the lowest hashes among equals, so a
+phrase that many items share does not pair them with every document that has it.
+Pairs found that way are verified by their exact shared shingles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmark.llm.common import SHINGLE_WORDS, SIMILARITY, normal_words, read, shingles, small, stored
@@ -20,18 +21,23 @@ def item_shingles(items: DataFrame, similarity: float = SIMILARITY, n: int = SHI
     """One row per item and distinct shingle: ``item_id``, ``n_item``, ``h`` and whether it is in the signature.
 
     Sizes are partitioned by powers of two; the signature length follows from the
-    largest size of the partition.  Items of fewer than n words have no rows.
+    largest size of the partition.  Items of fewer than n words are one shingle of their
+    own length, given in ``short``, which is 0 for the others.
     """
-    sets = (
-        items.select("item_id", normal_words(F.col("text")).alias("words"))
-        .select("item_id", F.sort_array(F.array_distinct(shingles(F.col("words"), n))).alias("hashes"))
-        .withColumn("n_item", F.size("hashes"))
-        .filter("n_item > 0")
+    words = items.select("item_id", normal_words(F.col("text")).alias("words")).filter(F.size("words") > 0)
+    own = F.when(F.size("words") < n, F.array(F.xxhash64("words"))).otherwise(shingles(F.col("words"), n))
+    rows = stored(
+        words.select("item_id", F.when(F.size("words") < n, F.size("words")).otherwise(0).alias("short"), F.explode(own).alias("h"))
+        .dropDuplicates(["item_id", "h"])
     )
+    of_item = Window.partitionBy("item_id")
     largest = F.pow(2, F.ceil(F.log2("n_item")))
     length = largest - F.ceil(largest * similarity - 1e-9) + 1
-    return sets.select("item_id", "n_item", F.posexplode("hashes").alias("at", "h")).select(
-        "item_id", "n_item", "h", (F.col("at") < length).alias("signature")
+    return (
+        rows.join(rows.groupBy("h").agg(F.count("*").alias("items")), "h")
+        .withColumn("n_item", F.count("*").over(of_item).cast("int"))
+        .withColumn("at", F.row_number().over(of_item.orderBy("items", "h")))
+        .select("item_id", "n_item", "short", "h", (F.col("at") <= length).alias("signature"))
     )
 
 
@@ -42,29 +48,31 @@ def find_items(
 
     Takes ``docs`` (doc_id, text) and ``items`` (item_id, text); returns ``doc_id``,
     ``item_id``, ``n_shared``, ``n_item`` and ``containment``, one row per pair.
-    Case and punctuation are ignored.  Null and empty texts and items under n words
-    match nothing.  Rows that share a doc_id, null included, count as one document,
-    and rows that share an item_id as one item.
+    Case and punctuation are ignored.  Null and empty texts match nothing.  Items under n
+    words match where all their words follow each other.  Rows that share a doc_id, null
+    included, count as one document, and rows that share an item_id as one item.
     """
-    keyed = stored(item_shingles(items, similarity, n).dropDuplicates(["item_id", "h"]))
+    keyed = stored(item_shingles(items, similarity, n))
+    lengths = sorted(r.short for r in keyed.select("short").distinct().collect())  # at most n
     rows = docs.select("doc_id", "text").withColumn("words", normal_words(F.col("text")))
 
     def exploded(words: DataFrame) -> DataFrame:
-        return words.select("doc_id", F.explode(shingles(F.col("words"), n)).alias("h"))
-
-    signature = small(keyed.filter("signature").select("h").distinct())
-    found = stored(exploded(rows).join(signature, "h", "left_semi").select("doc_id").distinct())
-    held = rows.alias("r").join(small(found).alias("f"), F.expr("r.doc_id <=> f.doc_id"), "left_semi")
-    pairs = (
-        exploded(held)
-        .join(small(keyed.drop("signature")), "h")
-        .groupBy("doc_id", "item_id", "h")
-        .agg(F.max("n_item").alias("n_item"))
-        .groupBy("doc_id", "item_id")
+        runs = [shingles(F.col("words"), length or n) for length in lengths] or [F.array().cast("array<bigint>")]
+        return words.select("doc_id", F.explode(F.concat(*runs)).alias("h"))
+
+    signature = small(stored(keyed.filter("signature").select("h", "item_id")))
+    pairs = stored(exploded(rows).join(signature, "h").select("doc_id", "item_id").distinct())
+    found = small(stored(pairs.select("doc_id").distinct()))
+    held = rows.alias("r").join(found.alias("f"), F.expr("r.doc_id <=> f.doc_id"), "left_semi")
+    known = small(stored(keyed.select("h").distinct()))
+    hits = exploded(held).join(known, "h", "left_semi").distinct()
+    wanted = pairs.alias("p").join(small(keyed).alias("k"), F.expr("p.item_id <=> k.item_id")).select("p.doc_id", "p.item_id", "n_item", "h")
+    shared = wanted.alias("w").join(hits.alias("t"), F.expr("w.doc_id <=> t.doc_id and w.h = t.h"))
+    return (
+        shared.groupBy("w.doc_id", "item_id")
         .agg(F.count("*").alias("n_shared"), F.max("n_item").alias("n_item"))
-    )
-    return pairs.withColumn("containment", F.col("n_shared") / F.col("n_item")).filter(
-        F.col("containment") >= similarity - 1e-9
+        .withColumn("containment", F.col("n_shared") / F.col("n_item"))
+        .filter(F.col("containment") >= similarity - 1e-9)
     )
 
 
@@ -74,6 +82,10 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a test item; all columns and repeated rows stay."""
-    found = small(stored(find_items(docs, items).select("doc_id").distinct())).withColumnRenamed("doc_id", "found_id")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    """``docs`` without the documents that contain a test item; all columns and repeated rows stay.
+
+    Items of fewer than five words are common phrases as well, so they condemn no document.
+    """
+    telling = items.filter(F.size(normal_words(F.col("text"))) >= SHINGLE_WORDS)
+    found = small(stored(find_items(docs, telling).select(F.struct("doc_id").alias("found with an item")).distinct()))
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["found with an item"]["doc_id"]), "left_anti")

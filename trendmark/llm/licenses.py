@@ -5,20 +5,40 @@ that a notice lies whole in one of them.  Shingles that occur in no template can
 count towards a match and are left out of the windows.  A template and a window that
 share a MinHash band are compared by their exact shingles.
 
-Wordings of several licenses can fit one notice, as with two versions of a license.  A
-match gives way to a better one only if it rests on the same shingles of the document,
-so different notices are all reported, however close they stand.
+Wordings of several licenses can fit one notice, as with two versions of a license or one
+that adds a condition to another.  A match gives way to a better or a longer one only if it
+rests on the same shingles of the document, so different notices are all reported,
+however close they stand.  Only a notice whose words a longer one close by repeats is not
+reported apart.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmark.llm.common import SHINGLE_WORDS, SIMILARITY, normal_words, read, shingles, stored
 
+# Parts of wordings that several licenses share.
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met"
+)
+_BSD_CONDITIONS = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU"
+_FSF = "as published by the Free Software Foundation, either version"
+
 # License identifier and the wording of a notice; the fixed wordings are public.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -31,18 +51,16 @@ TEMPLATES = (
         "documentation files, to deal in the Software without restriction, including without limitation the rights to "
         "use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
+    ("BSD-2-Clause OR BSD-3-Clause", _BSD),
+    ("BSD-2-Clause", f"{_BSD}: {_BSD_CONDITIONS}"),
+    ("BSD-3-Clause", f"{_BSD}: {_BSD_CONDITIONS} {_BSD_NAMES}"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
-        "Free Software Foundation, either version 3 of the License",
-    ),
+    ("GPL-2.0", f"{_GNU} General Public License {_FSF} 2 of the License"),
+    ("GPL-3.0", f"{_GNU} General Public License {_FSF} 3 of the License"),
+    ("LGPL-2.1", f"{_GNU} Lesser General Public License {_FSF} 2.1 of the License"),
+    ("LGPL-3.0", f"{_GNU} Lesser General Public License {_FSF} 3 of the License"),
+    ("AGPL-3.0", f"{_GNU} Affero General Public License {_FSF} 3 of the License"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -73,7 +91,7 @@ def _band_keys(hashes: Column, count: int, rows: int) -> Column:
 
 
 def _strongest(matches: DataFrame, longest: int, similarity: float) -> DataFrame:
-    """``matches`` without those that rest on the shingles of a better match of another license.
+    """``matches`` without those that rest on the shingles of a better or longer match of another license.
 
     Such a match has no shingle that the better one lacks, and too few at other places to count alone.
     A match spans at most ``longest`` words, so only matches of neighbouring blocks can meet.
@@ -82,13 +100,13 @@ def _strongest(matches: DataFrame, longest: int, similarity: float) -> DataFrame
     better = matches.select(
         "text_key",
         F.explode(F.array(block - 1, block, block + 1)).alias("block"),
-        *(F.col(c).alias(f"better_{c}") for c in ("license", "containment", "places")),
+        *(F.col(c).alias(f"better_{c}") for c in ("license", "containment", "places", "n")),
     )
     own = F.size(F.array_except("places.h", "better_places.h"))
     elsewhere = F.size(F.array_distinct(F.array_except("places", "better_places")["h"]))
     gives_way = (
         (F.col("better_license") != F.col("license"))
-        & (F.col("better_containment") > F.col("containment"))
+        & ((F.col("better_containment") > F.col("containment")) | (F.col("better_n") > F.col("n")))
         & (own == 0)
         & (elsewhere < F.col("n") * similarity - 1e-9)
     )
@@ -110,9 +128,12 @@ def find_notices(
     ``containment`` of a notice's shingles, and ``word``, the first word of that
     match.  Where wordings of several licenses fit the same words, the best one
     counts, and all of them in a tie.  Case and punctuation are ignored.  Null and
-    empty texts have no notices.  Rows that share a doc_id report together.
+    empty texts have no notices.  Rows that share a doc_id report together.  A template of fewer
+    than five words is an error, as it has no shingle.
     The templates are a fixed list that every task gets.
     """
+    if short := [text for _, text in templates if len(re.findall(r"[^\W_]+", text)) < SHINGLE_WORDS]:
+        raise ValueError(f"templates of fewer than {SHINGLE_WORDS} words: {short}")
     spark = docs.sparkSession
     listed = F.array(*(F.struct(F.lit(k).alias("license"), F.lit(t).alias("text")) for k, t in templates))
     known = (
@@ -126,7 +147,7 @@ def find_notices(
         .drop("words")
     )
     # A window is twice its class long and starts at each multiple of it.
-    longest = max(len(text) for _, text in templates).bit_length()
+    longest = max(len(re.findall(r"[^\W_]+", text)) for _, text in templates).bit_length() + 1
     sizes = F.explode(F.array(*(F.lit(2**k) for k in range(longest)))).alias("class")
     wanted = known.select(F.explode("known").alias("h")).distinct()
     text_key = F.xxhash64("doc_id", "text").alias("text_key")
