@@ -56,3 +56,9 @@ def test_leaves_fill_their_budget(spark, tmp_path):
 def test_empty_table(spark):
     docs = frame(spark, ["a"]).limit(0)
     assert mixing.mix(mixing.with_domain(docs)).count() == 0
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    docs = frame(spark, [f"some words here {i}" for i in range(40)]).selectExpr("*", "'d' as domain", "doc_id as mix", "doc_id as plan", "doc_id as start")
+    rows = mixing.mix(docs).collect()
+    assert rows and all(r.mix == r.plan == r.start == r.doc_id and r.epochs > 0 for r in rows)

@@ -42,4 +42,4 @@ def test_exceptions_and_length():
 def test_without_labels(spark):
     docs = frame(spark, ["a", None])
     model = toxicity.learn(docs.withColumn("toxic", F.lit(None).cast("int")))
-    assert [r[0] for r in docs.select(toxicity.toxicity_score(model, F.col("text"))).collect()] == [0.5, 0.5]
+    assert [r[0] for r in docs.select(toxicity.toxicity_score(model, F.col("text"))).collect()] == [0.25, 0.25]  # not toxic

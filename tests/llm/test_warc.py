@@ -42,6 +42,33 @@ def test_all_versions_are_read(spark, tmp_path):
     assert found == {f"{name}{i}": b for name in ("old", "new", "mixed") for i, b in enumerate(bodies)}
 
 
+def test_records_end_where_their_length_says(spark, tmp_path):
+    bodies = ["a\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\n\r\nb\r\n".encode(), "caf\u00e9".encode("latin-1"), b"", "\u00e9".encode(), b"cut"]
+    for copy in "xy":
+        data = b""
+        for i, body in enumerate(bodies):
+            http = b"HTTP/1.1 200 OK\r\n\r\n" + body
+            head = record("response", f"{copy}{i}", "http://a.org/", i, "").split("\r\n\r\n")[0]
+            length = len(http) + (5 if body == b"cut" else 0)
+            data += f"WARC/1.1\r\n{head}\r\nContent-Length: {length}\r\n\r\n".encode() + http + b"\r\n\r\n"
+        (tmp_path / f"{copy}.warc").write_bytes(data)
+    rows = warc.parse_records(warc.read_records(spark, str(tmp_path))).collect()
+    found = {r.record_id: (r.body, r.full) for r in rows}
+    want = [(bodies[0].decode(), True), ("caf\u00e9", True), ("", True), ("\u00e9", True), ("cut", False)]
+    assert found == {f"{copy}{i}": w for copy in "xy" for i, w in enumerate(want)}
+
+
+def test_revisits_by_digest_ignore_validators(spark):
+    digest = lambda value, row: f"WARC-Payload-Digest: {value}\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n{row}"
+    rows = [
+        digest("sha1:A", record("response", "page", "http://a.org/", 1, 'HTTP/1.1 200 OK\r\nETag: "1"', "whole")),
+        digest("sha1:A", record("revisit", "same", "http://a.org/", 2, 'HTTP/1.1 200 OK\r\nETag: "2"')),
+        digest("sha1:B", record("revisit", "other", "http://a.org/", 3, 'HTTP/1.1 200 OK\r\nETag: "1"')),
+    ]
+    found = warc.resolve_revisits(warc.parse_records(spark.createDataFrame([(r,) for r in rows], "record string"))).collect()
+    assert {r.record_id: (r.status, r.body) for r in found} == {"same": ("resolved", "whole"), "other": ("changed", None)}
+
+
 def test_revisits_find_the_latest_response(spark):
     rng = random.Random(3)
     rows, full, want = [], {}, {}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from trendmark.sources.store import scratch_root
 BROADCAST_ROWS = 200_000
 BROADCAST_ENTRIES = 400_000  # of all their arrays together
 
+_made: list[str] = []  # folders written by this process
+
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
@@ -32,9 +36,26 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{scratch_root(spark)}/llm-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def intermediates_deleted(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, what :func:`stored` wrote in it.
+
+    For blocks that write their result; a DataFrame that still reads intermediates fails afterwards.
+    """
+    before = len(_made)
+    try:
+        yield
+    finally:
+        for path in _made[before:]:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        del _made[before:]
+
+
 def small(df: DataFrame, rows: int = BROADCAST_ROWS, entries: int = BROADCAST_ENTRIES) -> DataFrame:
     """Mark a stored, narrow table for broadcast if its rows and the entries of its arrays stay within the bounds."""
     arrays = [F.greatest(F.size(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, ArrayType)]

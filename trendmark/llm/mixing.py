@@ -82,10 +82,12 @@ def mix(
     """The selected rows of ``docs`` with ``epochs``, the number of times to train on each.
 
     ``docs`` has doc_id, text and the ``levels`` columns, which may be null.  All columns
-    stay.  A leaf's last epoch takes documents in seeded order until the budget is
+    stay, but for one named ``epochs``, which is replaced.  A leaf's last epoch takes documents in seeded order until the budget is
     reached; the document that crosses it is included whole.  Documents without words
     are not selected.  Repeated rows count each.
     """
+    clashing = {name: f"{name} of the document" for name in ("mix", "plan", "start") if name in docs.columns}
+    docs = docs.withColumnsRenamed(clashing)
     values = F.array(*(F.coalesce(F.col(level).cast("string"), F.lit("")) for level in levels))
     place = F.xxhash64(F.lit(seed), F.col("mix.epoch"), "doc_id", F.hash("text"))
     rows = docs.withColumn("mix", F.struct(values.alias("leaf"), token_count(F.col("text")).alias("tokens")))
@@ -122,7 +124,8 @@ def mix(
     order = Window.partitionBy("mix.leaf").orderBy("mix.at", "doc_id", "mix.tokens").rowsBetween(Window.unboundedPreceding, -1)
     edge = final.filter("mix.slot = mix.last").withColumn("start", F.coalesce(F.sum("mix.tokens").over(order), F.lit(0)))
     edge = edge.withColumn("epochs", F.expr("mix.epoch + int(mix.before + start < mix.rest)")).drop("start")
-    return settled.unionByName(edge).drop("mix").filter("epochs > 0")
+    chosen = settled.unionByName(edge).drop("mix").filter("epochs > 0")
+    return chosen.withColumnsRenamed({own: name for name, own in clashing.items()})
 
 
 def with_domain(docs: DataFrame, bulk_share: float = BULK_SHARE) -> DataFrame:

@@ -128,7 +128,7 @@ def learn(
     At most ``rows`` documents are used, in an order of hashed ids, and at most
     ``terms`` entries are kept; both bounds limit what reaches the driver.  Rows
     without a text or label are left out.  With labels of one kind only, the lexicon
-    is empty and every text gets the share of toxic labels.
+    is empty and every text gets the share of toxic labels; without labels no text counts as toxic.
     """
     sample = stored(
         labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
@@ -140,7 +140,7 @@ def learn(
     of_kind = dict(sample.groupBy("toxic").count().collect())
     n_toxic, n_clean = of_kind.get(1, 0), of_kind.get(0, 0)
     if not n_toxic or not n_clean:
-        share = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
+        share = (n_toxic + 0.5) / (n_toxic + n_clean + 2)
         return ToxicityModel({}, (math.log(share / (1 - share)), 0.0, 0.0), exceptions)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -5,11 +5,16 @@ revisit is joined as of its time to the latest earlier full response of the same
 canonical URL.  Full means status 200 and not cut short by the crawler: redirects, error
 pages and partial answers are no earlier state of the page.  If their validators agree,
 the revisit gets that response's body and its headers, updated by those that a
-not-modified answer may change.
+not-modified answer may change.  A revisit that was stored because the body had the same digest
+as before is judged by the digests instead.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +29,55 @@ BODY_HEADERS = ("content-encoding", "content-length", "content-range", "content-
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Records of WARC 1.x files, one string ``record`` each; plain files are split between tasks.
 
-    A line of a body that starts like a version line, with "WARC/1.", ends its record.
+    Records end where their Content-Length says, so a body may hold lines that start like a record.
+    Records without a length end at the next such line.  Bytes that are no UTF-8 are read as
+    Latin-1, one letter for each byte.  A record that ends before its length, or that such a line cuts just
+    where a file was split between tasks, is marked as truncated.
     """
-    lines = spark.read.text(path, lineSep=DELIMITER)
-    record = F.regexp_replace("value", r"^(WARC/1\.)?\d+\r\n", "")
-    # The delimiter takes the last character of the record before it.
-    whole = F.when(F.endswith(record, F.lit("\r")), F.concat(record, F.lit("\n"))).otherwise(record)
-    return lines.select(whole.alias("record")).filter("record != ''")
+    pieces = spark.read.text(path, lineSep=DELIMITER).select(F.col("value").cast("binary").alias("piece"), "_metadata.file_path")
+    return pieces.mapInArrow(_whole_records, "record string")
+
+
+def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the pieces of a file, in order, until each record has its length."""
+    held, missing, file = [], 0, None
+
+    def record() -> str:
+        raw = DELIMITER.encode().join(held)
+        start = raw.find(b"\r\n") + 2  # after the version
+        end = _length(raw)
+        if missing > 0:
+            raw = raw[:start] + b"WARC-Truncated: length\r\n" + raw[start:]
+        elif end:
+            raw = raw[:end] + _BREAK.encode()
+        elif raw.endswith(b"\r"):
+            raw += b"\n"  # the delimiter took it
+        try:
+            return raw[start:].decode()
+        except UnicodeDecodeError:
+            return raw[start:].decode("latin-1")
+
+    for batch in batches:
+        done = []
+        for piece, path in zip(batch.column("piece").to_pylist(), batch.column("file_path").to_pylist(), strict=True):
+            if held and missing > 0 and path == file:
+                held.append(piece)
+                missing -= len(DELIMITER) + len(piece)
+            else:
+                if held:
+                    done.append(record())
+                held, file = [piece], path
+                missing = _length(piece) - len(piece)
+        yield pa.RecordBatch.from_arrays([pa.array(done, pa.string())], ["record"])
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array([record()], pa.string())], ["record"])
+
+
+def _length(record: bytes) -> int:
+    """Bytes of a record up to the end of its content; 0 if it does not tell."""
+    head = record.find(_BREAK.encode())
+    told = re.search(rb"(?i)\r\ncontent-length: *(\d+)", record[: max(head, 0)])
+    return head + len(_BREAK) + int(told[1]) if told else 0
 
 
 def _headers(block: Column) -> Column:
@@ -55,10 +102,13 @@ def canonical_url(url: Column) -> Column:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Fields of response and revisit records: ``record_id``, ``type``, ``url``, ``at``, ``full``, ``headers`` and ``body``.
+    """Fields of response and revisit records.
+
+    They are ``record_id``, ``type``, ``url``, ``at``, ``full``, ``digest``, ``by_digest``, ``headers`` and ``body``.
 
     Other record types, null records and those without an id or a readable date are
-    left out.  A revisit has no body.  ``full`` tells whether a response holds the whole page.
+    left out.  A revisit has no body.  ``full`` tells whether a response holds the whole page,
+    ``by_digest`` whether a revisit stands for a body with the same digest.
     """
     record = F.col("record")
     http = F.substr(record, F.instr(record, _BREAK) + len(_BREAK))
@@ -77,8 +127,10 @@ def parse_records(records: DataFrame) -> DataFrame:
             & F.col("head").rlike(r"^HTTP/\S+ +200(\s|$)")
             & F.col("warc")["warc-truncated"].isNull()
         ).alias("full"),
+        F.col("warc")["warc-payload-digest"].alias("digest"),
+        F.coalesce(F.col("warc")["warc-profile"].contains("identical-payload-digest"), F.lit(False)).alias("by_digest"),
         _headers(F.col("head")).alias("headers"),
-        F.when(F.col("warc")["warc-type"] == "response", F.regexp_replace("body", "(\r\n){1,2}$", "")).alias("body"),
+        F.when(F.col("warc")["warc-type"] == "response", F.regexp_replace("body", r"(\r\n){1,2}\z", "")).alias("body"),
     ).filter("type in ('response', 'revisit') and record_id is not null and at is not null")
 
 
@@ -113,18 +165,19 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     Returns ``record_id``, ``url``, ``at``, ``full_id``, ``status``, ``headers`` and ``body``.
     The status is resolved, no_response when no earlier full response exists, or changed when
-    an entity tag, or else a modification time, that both have differs; only resolved
+    an entity tag, or else a modification time, that both have differs (or the digest); only resolved
     rows have a body.  Repeated records count once.
     """
     captures = captures.filter("type = 'revisit' or full")
     keyed = captures.select(canonical_url(F.col("url")).alias("key"), "at", "type", "record_id").distinct()
     pairs = stored(latest_responses(keyed))
-    revisits = captures.filter("type = 'revisit'").select("record_id", "url", "at", F.col("headers").alias("new")).dropDuplicates(["record_id"])
-    full = captures.filter("type = 'response'").select(F.col("record_id").alias("full_id"), F.col("headers").alias("old"), "body")
+    revisits = captures.filter("type = 'revisit'").select("record_id", "url", "at", "by_digest", F.col("digest").alias("new_digest"), F.col("headers").alias("new")).dropDuplicates(["record_id"])
+    full = captures.filter("type = 'response'").select(F.col("record_id").alias("full_id"), "digest", F.col("headers").alias("old"), "body")
     full = full.dropDuplicates(["full_id"])
     joined = revisits.join(pairs, "record_id").join(full, "full_id", "left")
     tag = lambda headers: F.regexp_replace(F.col(headers)["etag"], "^W/", "")
-    same = F.coalesce(tag("new") == tag("old"), F.col("new")["last-modified"] == F.col("old")["last-modified"], F.lit(True))
+    valid = F.coalesce(tag("new") == tag("old"), F.col("new")["last-modified"] == F.col("old")["last-modified"], F.lit(True))
+    same = F.when(F.col("by_digest"), F.coalesce(F.col("digest") == F.col("new_digest"), F.lit(True))).otherwise(valid)
     status = F.when(F.col("old").isNull(), "no_response").when(same, "resolved").otherwise("changed")
     allowed = F.map_filter("new", lambda k, _: ~k.isin(*BODY_HEADERS))
     kept = F.map_filter("old", lambda k, _: ~F.map_contains_key(allowed, k))
