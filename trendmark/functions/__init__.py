@@ -11,6 +11,7 @@ from trendmark.functions.numeric import (
     goal_value,
     is_finite,
     nan_to_null,
+    normal_cdf,
     one_decimal_label,
     round_decimal,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "iso_date",
     "local_date",
     "nan_to_null",
+    "normal_cdf",
     "one_decimal_label",
     "parse_iso_date",
     "round_decimal",

@@ -12,6 +12,8 @@ even, so it is used here and cast back to double.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,18 @@ def goal_value(start_weight: Column, x: Column, ch: Challenge) -> Column:
     return start_weight * (
         F.lit(1.0) - F.lit(ch.monthly_rate) * (x.cast("double") / F.lit(ch.month_days))
     )
+
+
+def normal_cdf(z: Column) -> Column:
+    """Probability that a standard normal value is below ``z``, off by less than 1e-7.
+
+    The tail is the density times a polynomial in 1 / (1 + 0.2316419 |z|) (Abramowitz and Stegun, 26.2.17).
+    """
+    # Coefficients of the polynomial, from its first power on.
+    coefficients = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+    t = 1 / (1 + 0.2316419 * F.abs(z))
+    terms = F.lit(0.0)
+    for c in reversed(coefficients):
+        terms = (terms + c) * t
+    tail = F.exp(-z * z / 2) / math.sqrt(2 * math.pi) * terms
+    return F.when(z < 0, tail).otherwise(1 - tail)

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmark.challenge import DEFAULT_CHALLENGE, Challenge
-from trendmark.operators import competitions, feeds, goals, reports, series, sync, trends
-from trendmark.plans import feed_sync, repair
+from trendmark.operators import calibration, competitions, duels, feed_audit, feeds, goals, reports, series, sync, trends
+from trendmark.plans import charts, feed_sync, repair
 from trendmark.plans.bootstrap import load_workspace
 from trendmark.plans.nightly import run_nightly_refresh
 from trendmark.sources import tables
@@ -515,6 +515,46 @@ def pair_head_to_head(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def duel_history(spark: SparkSession, root: str) -> DataFrame:
+    """For how many days each subject of a pair was ahead, and how often the lead changed hands."""
+    daily = _daily(spark, root, shared=True)
+    return duels.duel_history(_t(spark, root, "subject_pairs"), daily, _baselines(spark, root, daily, DEFAULT_CHALLENGE))
+
+
+def win_chances(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 10, 31)) -> DataFrame:
+    """How likely the lead of each pair is to win, by what was known on ``cutoff``."""
+    overrides = _t(spark, root, "start_overrides")
+    return duels.win_chances(_t(spark, root, "subject_pairs"), _daily(spark, root, shared=True), overrides, cutoff)
+
+
+def next_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Subjects without an opponent, matched with the one of the nearest progress."""
+    return duels.next_pairs(_t(spark, root, "subject_pairs"), progress_stats(spark, root))
+
+
+def pair_charts(
+    spark: SparkSession, root: str, lo: dt.date = DEFAULT_CHALLENGE.start, hi: dt.date = DEFAULT_CHALLENGE.end
+) -> DataFrame:
+    """Store the chart of every pair, both subjects on axes that align their goals, and read them back."""
+    daily = _daily(spark, root, shared=True)
+    pairs, base = _t(spark, root, "subject_pairs"), _baselines(spark, root, daily, DEFAULT_CHALLENGE)
+    curve = trends.lowess_projection(trends.lowess_smooth(trends.trend_input(daily)))
+    points = charts.pair_charts(reports.aligned_ranges(pairs, daily, base, lo, hi), reports.series_table(daily, base, curve), lo, hi)
+    path = f"{scratch_root(spark)}/pair_charts-{_run_id()}"
+    charts.write_pair_charts(points, path, pairs.count())
+    return charts.read_pair_charts(spark, path)
+
+
+def body_composition_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each subject's weight change over the challenge, split into fat and lean mass."""
+    return calibration.body_composition_change(_daily(spark, root))
+
+
+def calibrated_daily_series(spark: SparkSession, root: str) -> DataFrame:
+    """The daily weights without constant differences between a subject's scales."""
+    return calibration.calibrated_daily_series(tables.scan_readings(spark, root))
+
+
 def cohort_progress_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate percentiles of percent of planned loss over all subjects."""
     return reports.cohort_progress_quantiles(progress_stats(spark, root))
@@ -556,6 +596,16 @@ def feed_health(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sync_lookback(spark: SparkSession, root: str) -> DataFrame:
+    """How many late readings each feed misses, by the days it rereads before its cursor."""
+    return feed_audit.sync_lookback(_t(spark, root, "daily_summaries"), _t(spark, root, "measure_groups"))
+
+
+def payload_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields the summary payloads carry, month by month."""
+    return feed_audit.payload_drift(_t(spark, root, "daily_summaries"))
+
+
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Documents and reading dates per subject and feed of origin."""
     return reports.feed_freshness(tables.scan_readings(spark, root))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmark.challenge import DEFAULT_CHALLENGE, Challenge
@@ -80,12 +80,17 @@ def goal_target(baselines: DataFrame, ch: Challenge = DEFAULT_CHALLENGE) -> Data
     )
 
 
+def percent_of_goal(start: Column, weight: Column, ch: Challenge = DEFAULT_CHALLENGE) -> Column:
+    """The loss from ``start`` to ``weight`` in percent of the planned loss; NULL where none is planned."""
+    return F.try_divide(F.lit(100.0) * (start - weight), start - goal_value(start, F.lit(ch.days), ch))
+
+
 def _with_progress(df: DataFrame, ch: Challenge) -> DataFrame:
     """From start_weight and latest_weight, the goal, loss, percent and label columns."""
     b = F.col("start_weight")
     goal = goal_value(b, F.lit(ch.days), ch)
     loss = b - F.col("latest_weight")
-    pct = F.try_divide(F.lit(100.0) * loss, b - goal)
+    pct = percent_of_goal(b, F.col("latest_weight"), ch)
     label = F.concat(one_decimal_label(loss), F.lit(" kg ("), one_decimal_label(pct), F.lit("% of goal)"))
     return df.select(
         "subject_id",

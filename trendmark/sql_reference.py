@@ -662,7 +662,105 @@ REPAIR_STORED_DATES = _with(READINGS) + """select subject_id, doc_id, date_text
     then try_strptime(doc_id[:10], '%Y-%m-%d')::date end) as new_date
 from readings where date_text is null or date is null or date_text <> strftime(date, '%Y-%m-%d')"""
 
+BODY_COMPOSITION_CHANGE = _with(READINGS, DAILY) + f""",
+masses as (
+  select subject_id, date, weight, weight * body_fat / 100 as fat, weight - weight * body_fat / 100 as lean
+  from daily where date between {START} and {END} and isfinite(weight) and isfinite(body_fat)
+)
+select subject_id, min(date) as first_date, max(date) as last_date,
+  arg_max(weight, date) - arg_min(weight, date) as weight_change,
+  arg_max(fat, date) - arg_min(fat, date) as fat_change,
+  arg_max(lean, date) - arg_min(lean, date) as lean_change
+from masses group by subject_id having count(*) >= 2"""
+
+CALIBRATED_DAILY_SERIES = _with(READINGS) + f""",
+weighed as (
+  select subject_id, date, weight, coalesce({ORIGIN}, '') as origin
+  from readings where date is not null and isfinite(weight)
+),
+origin_days as (
+  select subject_id, date, origin, avg(weight) as day_weight from weighed group by all
+),
+main as (
+  select distinct on (subject_id) subject_id, origin from origin_days
+  group by subject_id, origin order by subject_id, count(*) desc, origin
+),
+offsets as (
+  select o.subject_id, o.origin, avg(o.day_weight - m.day_weight) as apart
+  from origin_days o join main using (subject_id)
+  join origin_days m on m.subject_id = o.subject_id and m.date = o.date and m.origin = main.origin
+  where o.origin <> main.origin group by o.subject_id, o.origin having count(*) >= 3
+)
+select w.subject_id, w.date, avg(w.weight) as raw_weight, avg(w.weight - coalesce(o.apart, 0)) as weight
+from weighed w left join offsets o on w.subject_id = o.subject_id and w.origin = o.origin
+group by w.subject_id, w.date"""
+
+DUEL_HISTORY = _with(READINGS, DAILY, NEAREST, BASELINES) + f""",
+days as (select {START} + x::int as day from range(0, {DAYS + 1}) t(x)),
+latest_by_day as (
+  select b.subject_id, day, start_weight as b, (select arg_max(weight, date) from daily d
+    where d.subject_id = b.subject_id and date <= day and weight is not null and not isnan(weight)) as w
+  from baselines b cross join days
+),
+standings as (
+  select subject_id, day, round(100 * (b - w) / (b - {_goal('b', str(DAYS))}), 6) as pct
+  from latest_by_day where w is not null and b - {_goal('b', str(DAYS))} <> 0
+),
+compared as (
+  select lead_id, follower_id, l.day, case when l.pct > f.pct then 1 when l.pct < f.pct then -1 else 0 end as ahead
+  from (select distinct lead_id, follower_id from subject_pairs)
+  join standings l on l.subject_id = lead_id join standings f on f.subject_id = follower_id and f.day = l.day
+),
+turns as (
+  select *, lag(ahead) over (partition by lead_id, follower_id order by day) <> ahead as turned
+  from compared where ahead <> 0
+),
+pairs as (select distinct lead_id, follower_id from subject_pairs)
+select lead_id, follower_id,
+  (select count(*) from compared c where c.lead_id = p.lead_id and c.follower_id = p.follower_id and ahead = 1)::int as lead_days,
+  (select count(*) from compared c where c.lead_id = p.lead_id and c.follower_id = p.follower_id and ahead = -1)::int as follower_days,
+  (select count(*) from compared c where c.lead_id = p.lead_id and c.follower_id = p.follower_id and ahead = 0)::int as tied_days,
+  (select count(*) from turns c where c.lead_id = p.lead_id and c.follower_id = p.follower_id and turned)::int as lead_changes,
+  (select max(day) from turns c where c.lead_id = p.lead_id and c.follower_id = p.follower_id and turned) as last_change
+from pairs p"""
+
+NEXT_PAIRS = _with(READINGS, DAILY, NEAREST, BASELINES, LATEST, PROGRESS) + """,
+free as (
+  select subject_id, pct_of_goal,
+    row_number() over (order by round(pct_of_goal, 6) desc, subject_id) as n
+  from progress where pct_of_goal is not null
+    and subject_id not in (select lead_id from subject_pairs union all select follower_id from subject_pairs)
+)
+select a.subject_id as lead_id, b.subject_id as follower_id, a.pct_of_goal as lead_pct, b.pct_of_goal as follower_pct
+from free a join free b on b.n = a.n + 1 where a.n % 2 = 1"""
+
+SYNC_LOOKBACK = _with(DECODED_SUMMARIES, PARSED_GROUPS) + """,
+landed as (
+  select distinct 'summary' as feed, subject_id, arrival_seq, date, weight from decoded
+  where error is null and ok and weight is not null
+  union all
+  select distinct 'group', subject_id, arrival_seq, date, weight from groups_parsed where weight is not null
+),
+counting as (
+  select feed, subject_id, date, min(arrival_seq) as arrival_seq from landed
+  group by feed, subject_id, date, round(weight, 6)
+),
+lags as (
+  select feed, greatest(0, coalesce((select max(l.date) from landed l where l.feed = c.feed
+    and l.subject_id = c.subject_id and l.arrival_seq < c.arrival_seq) - c.date, 0)) as lag
+  from counting c
+),
+asked as (select feed, unnest(range(0, max(lag) + 1))::int as lookback_days from lags group by feed)
+select a.feed, lookback_days, count(*) filter (where lag > lookback_days) as missed,
+  count(*) filter (where lag > lookback_days) / count(*) as missed_share
+from asked a join lags l on a.feed = l.feed group by a.feed, lookback_days"""
+
 BY_JOB = {
+    "body_composition_change": BODY_COMPOSITION_CHANGE,
+    "calibrated_daily_series": CALIBRATED_DAILY_SERIES,
+    "duel_history": DUEL_HISTORY,
+    "next_pairs": NEXT_PAIRS,
+    "sync_lookback": SYNC_LOOKBACK,
     "competition_results": COMPETITION_RESULTS,
     "trend_backtest": TREND_BACKTEST,
     "implausible_entries": IMPLAUSIBLE_ENTRIES,
