@@ -66,6 +66,23 @@ def test_common_short_phrases_stay_within_a_task(spark, monkeypatch):
         assert (*rows[i][1:4], bytes(rows[i].kept)) == w, i
 
 
+def test_long_runs_of_one_byte_or_pattern(spark, monkeypatch):
+    rng = random.Random(8)
+    for pattern in (b" ", b"ab", b"abc" * 11):
+        data = np.frombuffer(pattern * (1_000_000 // len(pattern)), np.uint8)
+        keys, starts, counts = passages.anchored(data)
+        assert len(keys) < 20_000 and counts.max() < 256 and counts.sum() == len(data) - 99
+        assert (starts[1:] == starts[:-1] + counts[:-1]).all()
+    texts = [" " * 120, f"{sentence(rng, 9)}{' ' * 90_000}{sentence(rng, 9)}", f"x{' ' * 350}y", "=-" * 4000, "-=" * 300]
+    texts += [f"{sentence(rng, 20)}{'=' * n}{sentence(rng, 20)}" for n in (99, 100, 101, 127, 170, 230, 400)]
+    want = direct(texts)
+    for bound in (passages.TASK_BYTES, 2000):
+        monkeypatch.setattr(passages, "TASK_BYTES", bound)
+        rows = {r.doc_id: r for r in passages.remove_repeats(frame(spark, texts)).collect()}
+        for i, w in enumerate(want):
+            assert (*rows[i][1:4], bytes(rows[i].kept)) == w, i
+
+
 def test_odd_rows(spark):
     docs = frame(spark, ["z" * 50 + "ab" * 30])
     assert passages.remove_repeats(docs.limit(0)).count() == 0

@@ -32,6 +32,7 @@ from trendmark.llm.common import read, small, stored
 LENGTH = 100
 TASK_BYTES = 1_500_000  # bytes in one suffix array, on average, and at most those of one anchor
 _GRAM = 32
+_JOINED = 128  # with the starts of one anchor below 256, so that a run's length fits a byte
 _PLACE = (1 << 24) - 1
 _PIECE = 1 << 23
 _SEGMENT = "key bigint, order_id bigint, text_id bigint, start bigint, segment binary"
@@ -46,6 +47,18 @@ def _steps(width: int) -> list[int]:
     return steps
 
 
+def _joined(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which runs of starts to begin anew; the others join the run before, which has the same anchor.
+
+    In a row of one repeated byte every start has an anchor of its own, equal to the one before.  Such runs are cut
+    about every ``_JOINED`` starts.  The second is never joined, so the anchor still counts as repeated.
+    """
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
+    part = (starts - starts[first]) // _JOINED
+    return new | np.concatenate([[True], new[:-1] | (part[1:] != part[:-1])])
+
+
 def anchored(data: np.ndarray, gram: int = _GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts with one anchor of ``gram`` bytes: hash of the anchor, first start, number of starts."""
     found = []
@@ -60,6 +73,9 @@ def anchored(data: np.ndarray, gram: int = _GRAM) -> tuple[np.ndarray, np.ndarra
             low = np.minimum(low[:-step], low[step:])
         starts = np.nonzero(np.concatenate([[True], low[1:] != low[:-1]]))[0]
         keys = h[(low[starts] & np.uint64(_PLACE)).astype(np.int64)].view(np.int64)
+        if gram < LENGTH:
+            begin = _joined(keys, starts)
+            keys, starts = keys[begin], starts[begin]
         found.append((keys, starts + at, np.diff(np.append(starts, len(low)))))
     none = np.empty(0, np.int64)
     return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (none, none, none)
@@ -277,9 +293,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         wide = stored(sizes.filter(F.col("size") > TASK_BYTES).select("key"))
         if wide.isEmpty():
             break
-        tasks.append(distinct.join(F.broadcast(wide), "key", "left_anti"))
+        tasks.append(distinct.join(small(wide), "key", "left_anti"))
         gram = (gram + LENGTH + 1) // 2
-        cut = distinct.join(F.broadcast(wide), "key", "left_semi").select("first.*", "segment")
+        cut = distinct.join(small(wide), "key", "left_semi").select("first.*", "segment")
         cut = stored(cut.mapInPandas(partial(_split, gram=gram), _SEGMENT))
         common = cut.groupBy("key").count().filter("count > 1").select("key")
         distinct, more = _merged(cut.join(common, "key", "left_semi"))
