@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ROWS_PER_PART = 4_000_000
 _PLACE = ["slice", "bucket"]
@@ -101,14 +102,25 @@ def _put(rows: DataFrame, path: str, old: Version | None, buckets: int, untouche
     write_note(spark, f"{path}/_versions/{old.number + 1 if old else 0}.json", {"buckets": buckets, "folders": folders})
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty, so that joins and unions with it vanish."""
+    fields = StructType.fromDDL(schema).fields
+    return spark.range(1).filter(F.lit(False)).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+
+
 def _read(spark: SparkSession, path: str, schema: str, folders: dict[str, str]) -> DataFrame:
     if not folders:
-        return spark.createDataFrame([], f"{schema}, slice string, bucket int")
+        return no_rows(spark, f"{schema}, slice string, bucket int")
     parts = [f"{path}/{folder}/{part}" for part, folder in folders.items()]
     placed = f"{schema}, version string, slice string, bucket int"
     return spark.read.schema(placed).option("basePath", path).parquet(*parts).drop("version")
 
 
+def create_empty(spark: SparkSession, path: str, buckets: int) -> None:
+    """Make a table without rows where there is none yet; this runs no job."""
+    write_note(spark, f"{path}/_versions/0.json", {"buckets": buckets, "folders": {}})
+
+
 def create(rows: DataFrame, path: str, slice_by: Column, buckets: int) -> None:
     """Make ``rows`` (with a ``subject_id``) the whole content of a table."""
     spark = rows.sparkSession

@@ -179,13 +179,13 @@ def overwrite_daily_keys(spark: SparkSession, path: str, fresh: DataFrame, chang
 def overwrite_progress(spark: SparkSession, path: str, fresh: DataFrame, subjects: DataFrame, buckets: int) -> None:
     """Replace the progress rows of ``subjects`` by ``fresh``; the first call makes the table."""
     if parts.version(spark, path) is None:
-        parts.create(spark.createDataFrame([], PROGRESS), path, F.lit("all"), buckets)
+        parts.create_empty(spark, path, buckets)
     parts.replace(spark, path, PROGRESS, fresh, subjects.select("subject_id"), ["subject_id"], F.lit("all"))
 
 
 def read_progress_table(spark: SparkSession, path: str) -> DataFrame:
     """Stored progress rows; none before the first write."""
-    return parts.read(spark, path, PROGRESS) if parts.version(spark, path) else spark.createDataFrame([], PROGRESS)
+    return parts.read(spark, path, PROGRESS) if parts.version(spark, path) else parts.no_rows(spark, PROGRESS)
 
 
 def write_run_partition(df: DataFrame, path: str, run_id: str) -> None:

@@ -30,16 +30,13 @@ from trendmark.plans.feed_sync import (
     run_summary_sync,
 )
 from trendmark.plans.nightly import started_from, touched_days
-from trendmark.sources.parts import buckets_for, path_exists, version
-from trendmark.sources.schemas import DAILY
+from trendmark.sources.parts import buckets_for, create_empty, no_rows, path_exists, version
 from trendmark.sources.store import (
     Workspace,
     merge_documents,
     overwrite_progress,
     read_daily,
     read_progress_table,
-    write_daily,
-    write_store,
 )
 from trendmark.sources.tables import typed_readings
 
@@ -99,10 +96,10 @@ def stream_daily_series(
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = typed_readings(_last_landed(batch), keep_text=True).persist()
         if version(spark, ws.readings) is None:
-            write_store(rows.limit(0), ws.readings, buckets_for(rows.count()))
+            create_empty(spark, ws.readings, buckets_for(rows.count()))
         buckets = version(spark, ws.readings).buckets
         if version(spark, ws.daily) is None:
-            write_daily(spark.createDataFrame([], DAILY), ws.daily, buckets)
+            create_empty(spark, ws.daily, buckets)
         start = started_from(spark, ws, f"{_query_id(spark)}-{batch_id}")
         merge_documents(spark, ws.readings, rows)
         refresh_stored_daily(spark, ws, touched_days(spark, ws, rows, start["readings"]))
@@ -219,6 +216,6 @@ def written_documents(spark: SparkSession, ws: Workspace, feed: str) -> DataFram
     """Every document a feed wrote in this workspace, over all runs and batches."""
     path = f"{ws.written}/{feed}"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], DOCUMENTS)
+        return no_rows(spark, DOCUMENTS)
     return read_log(spark, path).select(*DOCUMENTS_COLUMNS)
 
