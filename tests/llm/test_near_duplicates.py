@@ -74,3 +74,25 @@ def test_empty_and_repeated_rows(spark):
     assert near.near_duplicates(docs.limit(0)).count() == 0
     rows = near.near_duplicates(docs.unionByName(docs)).collect()
     assert sorted((r.doc_id, r.component_id) for r in rows) == [(0, 0), (0, 0), (1, 1), (1, 1)]
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_trees_lose_no_link(percent):
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 2**64, 600, np.uint64)
+    sets = []
+    for size in [1, 4, 30, 90, 600] * 8:  # families that share half of their shingles, as quoting texts do
+        base = np.concatenate([common[: size // 2], rng.integers(0, 2**64, size - size // 2, np.uint64)])
+        for _ in range(8):
+            changed = base.copy()
+            changed[rng.permutation(size)[: rng.integers(0, size // 5 + 1)]] = rng.integers(0, 2**64, 1, np.uint64)
+            sets.append(np.unique(changed))
+    whole, up = [set(s.tolist()) for s in sets], list(range(len(sets)))
+    for i, a in enumerate(whole):
+        for j, b in enumerate(whole[:i]):
+            if up[i] != up[j] and 100 * len(a & b) >= percent * len(a | b):
+                up = [up[j] if u == up[i] else u for u in up]
+    links = near.linked(sets, percent)
+    assert all(100 * len(whole[i] & whole[j]) >= percent * len(whole[i] | whole[j]) for i, j in links)
+    assert all(up[i] == up[j] for i, j in links)
+    assert len(links) == len(sets) - len(set(up))  # a forest with as many trees as there are groups

@@ -7,10 +7,10 @@ The join is exact.  Three steps narrow down where links can be:
    form clusters; passages that many documents quote rarely fill a whole part.
 2. The texts of a cluster are dealt into nodes of bounded size by length class.  Only
    nodes of neighbouring classes can hold links; each such pair of nodes is one task.
-3. In a task, a tree of nodes carries the OR of its texts' shingle bitmaps and their
-   size range.  Two trees are walked together; a pair of nodes is left as soon as the
-   largest possible overlap is too small, or when all their texts are connected already.
-   What remains is compared by exact shingles.
+3. In a task, a tree of nodes carries the OR of its texts' shingle bitmaps, with the most
+   shingles that one text has at each bit, and their size range.  Two trees are walked together;
+   a pair of nodes is left as soon as the largest possible overlap is too small, or when
+   all their texts are connected already.  What remains is compared by exact shingles.
 
 Tasks return a spanning forest of their links, never all pairs, and the components
 follow from those.
@@ -106,57 +106,68 @@ class _Forest:
 
 
 def linked(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """A spanning forest of the links between sets, as pairs of positions."""
-    order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), int(sets[i][0])))
+    """A spanning forest of the links between sets, as pairs of positions.
+
+    In order of length class and lowest shingle, similar sets mostly stand side by side, so nodes hold few shingles.
+    """
+    order = sorted(range(len(sets)), key=lambda i: (_length_class(len(sets[i]), percent), int(sets[i][0])))
     sets = [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
     bits = max(256, 1 << min(16, int(np.median(sizes) * 4).bit_length()))
+    places = [((s >> np.uint64(20)) % np.uint64(bits)).view(np.int64) for s in sets]
     maps = np.zeros((len(sets), bits // 64), np.uint64)
-    for row, s in zip(maps, sets, strict=True):
+    for row, at in zip(maps, places, strict=True):
         flat = np.zeros(bits, bool)
-        flat[(s >> np.uint64(20)) % np.uint64(bits)] = True
+        flat[at] = True
         row[:] = np.packbits(flat).view(np.uint64)
+    doubled = sizes - np.bitwise_count(maps).sum(axis=1, dtype=np.int64)  # shingles beyond the first at their bits
     forest, links, nodes = _Forest(len(sets)), [], {}
 
-    def node(lo: int, hi: int) -> np.ndarray:
+    def halves(lo: int, hi: int) -> list[tuple[int, int]]:
+        return [(lo, hi)] if hi - lo <= _LEAF else [(lo, (lo + hi) // 2), ((lo + hi) // 2, hi)]
+
+    def node(lo: int, hi: int) -> tuple[np.ndarray, int, int]:
+        """The most shingles that one text of the node has at each bit, and the node's smallest and largest size."""
         if (lo, hi) not in nodes:
-            nodes[lo, hi] = np.bitwise_or.reduce(maps[lo:hi])
+            if hi - lo > _LEAF:
+                most = np.maximum(*(node(*half)[0] for half in halves(lo, hi)))
+            else:
+                most = np.zeros(bits, np.uint16)
+                for at in places[lo:hi]:
+                    np.maximum(most, np.bincount(at, minlength=bits).astype(np.uint16), out=most)
+            nodes[lo, hi] = most, int(sizes[lo:hi].min()), int(sizes[lo:hi].max())
         return nodes[lo, hi]
 
-    def apart(a: int, b: tuple[int, int]) -> np.ndarray:
-        """Whether each text of a leaf is surely too different from text ``a``."""
-        other = slice(*b)
-        missing = np.bitwise_count(maps[a] & ~maps[other]).sum(axis=1, dtype=np.int64)
-        extra = np.bitwise_count(~maps[a] & maps[other]).sum(axis=1, dtype=np.int64)
-        most = np.minimum(sizes[a] - missing, sizes[other] - extra)
-        return 100 * most < percent * (sizes[a] + sizes[other] - most)
+    def close(a: tuple[int, int], b: tuple[int, int]) -> np.ndarray:
+        """Pairs of texts of two leaves whose bitmaps leave room for a link."""
+        x, y = slice(*a), slice(*b)
+        both = np.bitwise_count(maps[x, None] & maps[None, y]).sum(axis=2, dtype=np.int64)
+        both += np.minimum(doubled[x, None], doubled[None, y])
+        return np.argwhere((100 + percent) * both >= percent * (sizes[x, None] + sizes[None, y])) + [a[0], b[0]]
 
     def walk(a: tuple[int, int], b: tuple[int, int]) -> None:
-        if 100 * sizes[a[1] - 1] < percent * sizes[b[0]]:  # sizes ascend, and b is never before a
-            return
-        least = -(-percent * sizes[b[0]] // 100)
-        lacking = np.bitwise_count(~node(*a) & node(*b)).sum()
-        if b[1] - b[0] == 1 and sizes[b[0]] - lacking < least:
-            return
-        if a != b and np.bitwise_count(node(*a) & node(*b)).sum() == 0:
-            return
         together = np.concatenate([forest.roots(*a), forest.roots(*b)])
         if (together == together[0]).all():
             return
+        if a != b:
+            (most, smallest, largest), (other_most, other_smallest, other_largest) = node(*a), node(*b)
+            if 100 * largest < percent * other_smallest or 100 * other_largest < percent * smallest:
+                return
+            overlap = np.minimum(most, other_most).sum(dtype=np.int64)
+            if (100 + percent) * overlap < percent * (smallest + other_smallest):
+                return
         if a[1] - a[0] > _LEAF or b[1] - b[0] > _LEAF:
-            cut = lambda x: [x] if x[1] - x[0] <= _LEAF else [(x[0], sum(x) // 2), (sum(x) // 2, x[1])]
-            for x in cut(a):
-                for y in cut(b):
+            for x in halves(*a):
+                for y in halves(*b):
                     if x <= y:
                         walk(x, y)
             return
-        for i in range(*a):
-            for j in np.nonzero(~apart(i, b))[0] + b[0]:
-                if j > i and (p := forest.root(i)) != (q := forest.root(j)):
-                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                        forest.up[max(p, q)] = min(p, q)
-                        links.append((order[i], order[j]))
+        for i, j in close(a, b):
+            if i < j and (p := forest.root(i)) != (q := forest.root(j)):
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+                    forest.up[max(p, q)] = min(p, q)
+                    links.append((order[i], order[j]))
 
     if len(sets) > 1:
         walk((0, len(sets)), (0, len(sets)))
