@@ -6,10 +6,13 @@ All subjects, payloads and documents here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from trendmark import jobs
 from trendmark.operators import feeds, goals, series
 from trendmark.sources import store
 from trendmark.sources.schemas import DAILY_SUMMARIES, STORED_READINGS
@@ -186,3 +189,16 @@ def test_group_stream_upserts_day_documents_once(spark):
     streams.stream_group_feed(spark, streams.landed(spark, landing, MEASURE_GROUPS, max_files=1), ws, D(2025, 7, 30))
     after = sorted(((r.subject_id, r.doc_id), r.weight) for r in store.read_store(spark, ws.readings).collect())
     assert after == before
+
+
+def test_streams_read_tables_of_one_file_and_of_many(spark):
+    rows = typed_readings(spark.createDataFrame(DOCS, STORED_READINGS))
+    want = canonical(series.daily_mean(rows).collect())
+    root = f"{store.scratch_root(spark)}/landed-{uuid.uuid4().hex[:6]}"
+    _land(spark, f"{root}/many/stored_readings.parquet", DOCS, STORED_READINGS, 3)
+    os.makedirs(f"{root}/one")
+    names = [c.split()[0] for c in STORED_READINGS.split(", ")]
+    pd.DataFrame(DOCS, columns=names).to_parquet(f"{root}/one/stored_readings.parquet")
+    for tables in ("many", "one"):
+        problems = diff_rows(canonical(jobs.daily_series_stream(spark, f"{root}/{tables}").collect()), want)
+        assert not problems, (tables, problems)

@@ -43,6 +43,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(to_path(path)))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``, on whatever file system holds it."""
+    fs, to_path = _files(spark, path)
+    return bool(fs.exists(to_path(path)) and fs.getFileStatus(to_path(path)).isDirectory())
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Write a small JSON file that appears complete or not at all."""
     fs, to_path = _files(spark, path)

@@ -30,7 +30,8 @@ from trendmark.plans.feed_sync import (
     run_summary_sync,
 )
 from trendmark.plans.nightly import started_from, touched_days
-from trendmark.sources.parts import buckets_for, create_empty, no_rows, path_exists, version
+from trendmark.sources.parts import buckets_for, create_empty, is_folder, no_rows, path_exists, version
+from trendmark.sources.schemas import TABLES
 from trendmark.sources.store import (
     Workspace,
     merge_documents,
@@ -61,6 +62,14 @@ def landed(
     return reader.parquet(folder)
 
 
+def landed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stream of landed table ``name``, which is a single Parquet file or a folder of them."""
+    path = f"{root}/{name}.parquet"
+    if is_folder(spark, path):
+        return landed(spark, path, TABLES[name])
+    return landed(spark, root, TABLES[name], f"{name}.parquet")
+
+
 def _run(query, once: bool):
     if once:
         query.awaitTermination()
