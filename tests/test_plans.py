@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from trendmark import jobs
+from trendmark.plans import charts
 
 from .support import data_dir
 
@@ -102,3 +105,19 @@ def test_feed_runs_shuffle_neither_payloads_nor_raw_groups(spark):
     assert "Join" not in loaded and "Exchange" not in loaded
     reduced = group[group.index("partial_max_by") :]
     assert "SortMergeJoin" in group and "Exchange" not in reduced[: reduced.index("FileScan")]
+
+
+def test_chart_points_are_dealt_by_subject(spark):
+    ranges = spark.createDataFrame(
+        [("a", "b", 1.0, 2.0, 3.0, 4.0)],
+        "lead_id string, follower_id string, lead_min double, lead_max double, follower_min double, follower_max double",
+    )
+    day = dt.date(2025, 8, 1)
+    curves = spark.createDataFrame(
+        [("a", "goal", 1, day, 1.5), ("b", "goal", 1, day, 3.5)],
+        "subject_id string, series string, point_no int, date date, value double",
+    )
+    points = charts.pair_charts(ranges, curves, day, day)
+    assert [r.height for r in points.collect()] == [0.5, 0.5]
+    plan = _plan(points)
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan, plan

@@ -29,7 +29,9 @@ def pair_charts(ranges: DataFrame, curves: DataFrame, lo: dt.date, hi: dt.date)
     axes = ranges.select("lead_id", "follower_id", F.inline(F.array(axis("lead"), axis("follower"))))
     shown = curves.filter(F.col("date").between(F.lit(lo), F.lit(hi)) & F.col("value").isNotNull())
     height = F.try_divide(F.col("value") - F.col("low"), F.col("high") - F.col("low")).alias("height")
-    return axes.join(shown, "subject_id").select("lead_id", "follower_id", "side", "series", "point_no", "date", "value", height)
+    # Both sides are dealt by subject.  Were the axes broadcast late, the points would be read as their writers
+    # left them, and most come from a few large writers.
+    return axes.hint("shuffle_hash").join(shown, "subject_id").select("lead_id", "follower_id", "side", "series", "point_no", "date", "value", height)
 
 
 def _bucket(lead: Column, follower: Column, buckets: int) -> Column:
