@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from trendmark import jobs
+from trendmark.operators import series
 from trendmark.plans import charts
 
 from .support import data_dir
@@ -107,6 +108,12 @@ def test_feed_runs_shuffle_neither_payloads_nor_raw_groups(spark):
     assert "SortMergeJoin" in group and "Exchange" not in reduced[: reduced.index("FileScan")]
 
 
+def test_interpolation_sorts_its_rows_once(spark):
+    curve = spark.createDataFrame([("a", dt.date(2025, 1, 1), 5.0)], "subject_id string, date date, value double")
+    plan = _plan(series.interpolate_at(curve, curve.select("subject_id", "date")))
+    assert plan.count("Sort [") == 1, plan
+
+
 def test_chart_points_are_dealt_by_subject(spark):
     ranges = spark.createDataFrame(
         [("a", "b", 1.0, 2.0, 3.0, 4.0)],
