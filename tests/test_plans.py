@@ -8,7 +8,8 @@ import pytest
 
 from trendmark import jobs
 from trendmark.operators import series
-from trendmark.plans import charts
+from trendmark.plans import charts, feed_sync
+from trendmark.sources import parts, store
 
 from .support import data_dir
 
@@ -128,3 +129,22 @@ def test_chart_points_are_dealt_by_subject(spark):
     assert [r.height for r in points.collect()] == [0.5, 0.5]
     plan = _plan(points)
     assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan, plan
+
+
+def test_refreshing_days_sorts_no_stored_rows_to_match_them(spark, monkeypatch):
+    ws = store.Workspace.fresh(spark, "refresh-plan")
+    rows = [("a", "2025-08-01_1", dt.date(2025, 8, 1), 80.0), ("a", "2025-08-02_1", dt.date(2025, 8, 2), 79.0)]
+    docs = spark.createDataFrame(rows, "subject_id string, doc_id string, date date, weight double")
+    docs = docs.selectExpr("*", "double(null) body_fat", "string(null) source", "timestamp(null) recorded_at")
+    store.write_store(docs, ws.readings)
+    store.write_daily(series.daily_mean(docs), ws.daily)
+    plans, put = [], parts._put
+    monkeypatch.setattr(parts, "_put", lambda rows, *rest: (plans.append(_plan(rows)), put(rows, *rest)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feed_sync.refresh_stored_daily(spark, ws, docs.limit(1))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0], plans
+    assert store.read_daily(spark, ws.daily).count() == 2

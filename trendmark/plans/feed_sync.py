@@ -302,7 +302,8 @@ def refresh_stored_daily(spark: SparkSession, ws: Workspace, changed: DataFrame)
     if not dates:
         return
     store = read_store(spark, ws.readings, subjects=keys).filter(F.col("date").isin(dates))
-    fresh = daily_mean(store.join(keys, ["subject_id", "date"], "left_semi"))
+    # The keys are hashed, so that the documents need no sort.
+    fresh = daily_mean(store.join(keys.hint("shuffle_hash"), ["subject_id", "date"], "left_semi"))
     overwrite_daily_keys(spark, ws.daily, fresh, keys)
 
 

@@ -163,7 +163,8 @@ def replace(
     if not touched:
         return 0
     before = {part: folder for part, folder in old.folders.items() if part in touched}
-    kept = _read(spark, path, schema, before).join(changed.select(*key), key, "left_anti")
+    # The changed keys are hashed, so that the stored rows need no sort here.
+    kept = _read(spark, path, schema, before).join(changed.select(*key).hint("shuffle_hash"), key, "left_anti")
     untouched = {part: folder for part, folder in old.folders.items() if part not in touched}
     _put(kept.unionByName(placed(fresh)), path, old, old.buckets, untouched)
     return len(touched)
