@@ -49,6 +49,17 @@ def test_groups_match_all_pairs(spark, monkeypatch, n, percent):
         assert [rows[i] for i in range(len(texts))] == want
 
 
+def test_a_quoted_passage_does_not_chain_texts(spark, monkeypatch):
+    rng = random.Random(7)
+    passage = sentence(rng, 60)
+    texts = [f"{sentence(rng, 70)} {passage} {sentence(rng, 70)}" for _ in range(400)]
+    compared, tasks = [], near._tasks
+    monkeypatch.setattr(near, "_tasks", lambda sets: compared.append(sets.count()) or tasks(sets))
+    groups = near.near_duplicates(frame(spark, [*texts, texts[0] + " end"])).filter("component_id != doc_id").collect()
+    assert [(r.doc_id, r.component_id) for r in groups] == [(400, 0)]
+    assert compared[0] < 20  # the two linked texts and few others
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = copies(random.Random(3), [20, 90], 15)
     kept = near.drop_near_duplicates(frame(spark, texts))
@@ -67,6 +78,9 @@ def test_linked_sets_share_a_part(percent):
             both = len(np.intersect1d(a, b))
             assert 100 * both >= percent * (len(a) + len(b) - both)
             assert np.intersect1d(near.part_keys(a, percent), near.part_keys(b, percent)).size
+            shared = np.intersect1d(near.part_keys(a, percent), near.part_keys(b, percent))
+            needed, found = np.unique(shared & np.uint64(0xFFFF), return_counts=True)
+            assert (found >= needed).any()  # as many as the keys say
 
 
 def test_empty_and_repeated_rows(spark):

@@ -3,8 +3,9 @@
 The join is exact.  Three steps narrow down where links can be:
 
 1. Each text's shingles are dealt into more parts than the shingles by which two linked
-   texts can differ, so linked texts have a part in common.  Texts that share a part
-   form clusters; passages that many documents quote rarely fill a whole part.
+   texts can differ, so linked texts have several parts in common.  Texts that share enough
+   parts with others form clusters.  A passage that many documents quote fills a part of each
+   now and then, but too few to chain them into one cluster that grows with the corpus.
 2. The texts of a cluster are dealt into nodes of bounded size by length class.  Only
    nodes of neighbouring classes can hold links; each such pair of nodes is one task.
 3. In a task, a tree of nodes carries the OR of its texts' shingle bitmaps, with the most
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmark.llm.common import SHINGLE_WORDS, SIMILARITY, read, small, stored
@@ -34,6 +35,7 @@ PERCENT = round(100 * SIMILARITY)
 NODE_SHINGLES = 1 << 20  # shingles in one node of a cluster, 8 MB
 _LEAF = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_NEEDED = 0xFFFF  # the bits of a part's key that hold how many keys linked texts share
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -58,19 +60,21 @@ def shingle_set(text: str | None, n: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Keys of which any two sets of this similarity share at least one.
+    """Keys of a set's parts; any two sets of this similarity share as many as the low bits of those keys say.
 
     Lengths fall into classes as wide as two linked sets can differ; a set is dealt out
     once for partners of its own and the next longer class, and once for the one below.
-    There are a quarter more parts than needed, so those with the fewest shingles are
-    left out: two sets agree on the size of an equal part, so the larger ones still meet.
+    There are a quarter more parts than two linked sets can differ in, so they agree on that many
+    at least.  Half as many are left out, those with the fewest shingles: equal parts stand in the same
+    order in both sets, so the other half of the equal ones still meet.
     """
     share, keys = percent / 100, []
     own = _length_class(len(shingles), percent)
     for lower in (own - 1, own):
         longest = share ** -(lower + 1)
         differ = math.floor((1 - share) / (1 + share) * longest * (1 + 1 / share) + 1e-6)
-        count = differ + 1 + (differ + 1) // 4
+        more = (differ + 1) // 4
+        count, left_out = differ + 1 + more, (more + 1) // 2
         part = (shingles % np.uint64(count)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         held = np.bincount(part, minlength=count)
@@ -78,7 +82,9 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         ends = np.cumsum(held)
         of_part = sums[ends] - sums[ends - held]
         salted = _mixed(of_part + _MIX * (np.arange(count, dtype=np.uint64) + np.uint64((lower + 2) << 32)))
-        keys.append(salted[held >= np.sort(held)[count - differ - 1]])
+        kept = np.lexsort((salted, held))[left_out:]
+        needed = min(1 + more - left_out, _NEEDED)
+        keys.append(salted[kept] & np.uint64(~_NEEDED & (1 << 64) - 1) | np.uint64(needed))
     return np.concatenate(keys)
 
 
@@ -174,13 +180,28 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, in
     return links
 
 
-def _parts(batches: Iterator[pd.DataFrame], n: int, percent: int) -> Iterator[pd.DataFrame]:
+def _keys(batches: Iterator[pd.DataFrame], n: int, percent: int) -> Iterator[pd.DataFrame]:
+    none = np.empty(0, np.uint64)
     for batch in batches:
         for lo in range(0, len(batch), 500):
             some = batch.iloc[lo : lo + 500]
-            sets = [shingle_set(t, n) for t in some["text"]]
-            keys = [part_keys(s, percent).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
-            yield pd.DataFrame({"doc_id": some["doc_id"], "text_id": some["text_id"], "n_shingles": [len(s) for s in sets], "keys": keys})
+            keys = [part_keys(s, percent) if len(s) else none for s in (shingle_set(t, n) for t in some["text"])]
+            texts = np.repeat(some["text_id"].to_numpy(), [len(k) for k in keys])
+            yield pd.DataFrame({"text_id": texts, "key": np.concatenate([none, *keys]).view(np.int64)})
+
+
+def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of rows in order of key, those whose key other rows have too."""
+    last, given = None, False  # the last row so far, and whether it was returned
+    for batch in batches:
+        if len(batch):
+            rows = pd.concat([last, batch], ignore_index=True)
+            equal = rows["key"].to_numpy()[1:] == rows["key"].to_numpy()[:-1]
+            wanted = np.append(equal, False) | np.append(False, equal)
+            last, last_given = rows.iloc[-1:], bool(wanted[-1])
+            wanted[0] &= not given
+            given = last_given
+            yield rows[wanted]
 
 
 def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -248,6 +269,15 @@ def _tasks(sets: DataFrame) -> DataFrame:
     return little.select(keep).unionByName(big.select(keep)).withColumn("of_cluster", big_key)
 
 
+def _candidates(keyed: DataFrame) -> DataFrame:
+    """Rows of ``keyed`` (text_id, key) of texts that share enough keys with others to be linked."""
+    by_key = lambda rows: rows.repartition("key").sortWithinPartitions("key")
+    shared = by_key(keyed).mapInPandas(_repeated, "text_id bigint, key bigint")
+    needed = F.col("key").bitwiseAND(F.lit(_NEEDED))
+    found = F.count("*").over(Window.partitionBy("text_id", needed))
+    return by_key(shared.withColumn("found", found).filter(F.col("found") >= needed).drop("found"))
+
+
 def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more over their n-word shingles.
 
@@ -257,12 +287,12 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERC
     a component unless all its rows lack one.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
-    parts = stored(rows.mapInPandas(lambda batches: _parts(batches, n, percent), "doc_id bigint, text_id bigint, n_shingles bigint, keys array<bigint>"))
-    texts = stored(parts.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))
+    texts = stored(rows.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))
     copied = small(stored(texts.filter("rows > 1").select("text_id", "first_id")))
-    one = parts.join(copied, "text_id", "left").filter("first_id is null or first_id = doc_id")
-    keyed = one.select("text_id", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key")
-    clusters = stored(components(keyed.mapInPandas(_shared, "a bigint, b bigint")).withColumnRenamed("root", "cluster"))
+    one = rows.join(copied, "text_id", "left").filter("first_id is null or first_id = doc_id").select("text_id", "text")
+    # The keys take more room than the texts, so they are shuffled once and never stored.
+    keyed = one.mapInPandas(lambda batches: _keys(batches, n, percent), "text_id bigint, key bigint")
+    clusters = stored(components(_candidates(keyed).mapInPandas(_shared, "a bigint, b bigint")).withColumnRenamed("root", "cluster"))
     members = clusters.join(texts, clusters["node"] == texts["text_id"]).select(F.col("text_id").alias("node"), "first_id", "cluster")
     members = small(stored(members))
     wanted = rows.join(members, (rows["text_id"] == members["node"]) & rows["doc_id"].eqNullSafe(members["first_id"]))
@@ -276,8 +306,15 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERC
     named = texts.join(groups, texts["text_id"] == groups["node"], "left").withColumn("root", F.coalesce("root", "text_id"))
     lowest = named.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("rows").alias("rows"))
     joined = stored(named.select("text_id", "root").join(lowest.filter("rows > 1"), "root").select("text_id", "component_id"))
-    found = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-    return parts.join(joined, "text_id", "left").select("doc_id", "n_shingles", F.coalesce(found, "doc_id").alias("component_id"))
+
+    @F.pandas_udf("bigint")
+    def count(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: len(shingle_set(text, n)))
+
+    worded = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    each = rows.select("doc_id", "text_id", worded.alias("worded"), count("text").alias("n_shingles"))
+    found = F.when(F.col("worded"), F.col("component_id"))
+    return each.join(joined, "text_id", "left").select("doc_id", "n_shingles", F.coalesce(found, "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
