@@ -14,12 +14,13 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 ROWS_PER_PART = 4_000_000
 _PLACE = ["slice", "bucket"]
+_PIECES = 8  # tasks that a large part is merged in
 
 
 @dataclass(frozen=True)
@@ -92,16 +93,18 @@ def _slice(value: Column) -> Column:
     return F.when(value.rlike("^[A-Za-z0-9_-]+$"), value).otherwise("other").alias("slice")
 
 
-def _put(rows: DataFrame, path: str, old: Version | None, buckets: int, untouched: dict[str, str]) -> None:
-    """Write ``rows`` (with slice and bucket) as new parts and make them valid beside the untouched ones."""
+def _put(
+    rows: DataFrame, path: str, old: Version | None, buckets: int, untouched: dict[str, str], dealt: bool = False
+) -> None:
+    """Write ``rows`` (with slice and bucket) as new parts and make them valid beside the untouched ones.
+
+    ``dealt`` rows are dealt out and sorted by part already.
+    """
     spark = rows.sparkSession
     folder = f"version={uuid.uuid4().hex[:12]}"
-    (
-        rows.hint("rebalance", *_PLACE)
-        .sortWithinPartitions(*_PLACE, "subject_id")
-        .write.partitionBy(*_PLACE)
-        .parquet(f"{path}/{folder}")
-    )
+    if not dealt:
+        rows = rows.hint("rebalance", *_PLACE).sortWithinPartitions(*_PLACE, "subject_id")
+    rows.write.partitionBy(*_PLACE).parquet(f"{path}/{folder}")
     fs, to_path = _files(spark, path)
     written = [f.getPath() for f in fs.globStatus(to_path(f"{path}/{folder}/slice=*/bucket=*")) or []]
     folders = untouched | {f"{p.getParent().getName()}/{p.getName()}": folder for p in written}
@@ -163,13 +166,32 @@ def replace(
     if not touched:
         return 0
     before = {part: folder for part, folder in old.folders.items() if part in touched}
-    # The changed keys are hashed, so that the stored rows need no sort here.
-    kept = _read(spark, path, schema, before).join(changed.select(*key).hint("shuffle_hash"), key, "left_anti")
     untouched = {part: folder for part, folder in old.folders.items() if part not in touched}
-    _put(kept.unionByName(placed(fresh)), path, old, old.buckets, untouched)
+    # Where the fresh rows are the changed ones, they are not shuffled a second time as keys.
+    others = None if changed is fresh else placed(changed).select(*_PLACE, *key)
+    merged = _merged(_read(spark, path, schema, before), placed(fresh), others, key)
+    _put(merged, path, old, old.buckets, untouched, True)
     return len(touched)
 
 
+def _merged(stored: DataFrame, fresh: DataFrame, changed: DataFrame | None, key: list[str]) -> DataFrame:
+    """``fresh`` and the ``stored`` rows without a key of ``fresh`` or ``changed``, dealt out and sorted by part.
+
+    Rows move once: they meet the changed keys where their part is written.
+    """
+    marked = lambda df, role: df.withColumn("_role", F.lit(role))
+    rows = marked(stored, "stored").unionByName(marked(fresh, "fresh"))
+    if changed is not None:
+        rows = rows.unionByName(marked(changed, "changed"), allowMissingColumns=True)
+    rows = rows.withColumn("_piece", F.pmod(F.xxhash64(*key), F.lit(_PIECES))).repartition(*_PLACE, "_piece")
+    # In this order the window leaves the rows as the files need them, so they are sorted once.
+    of_key = Window.partitionBy(*_PLACE, *key, "_piece")
+    has_key = F.concat(*(F.col(k).cast("string") for k in key)).isNotNull()  # a null equals nothing
+    replaced = has_key & F.max(F.col("_role") != "stored").over(of_key)
+    kept = rows.withColumn("_replaced", replaced).filter((F.col("_role") == "fresh") | ((F.col("_role") == "stored") & ~F.col("_replaced")))
+    return kept.sortWithinPartitions(*_PLACE, "subject_id").drop("_role", "_piece", "_replaced")
+
+
 def replace_slice(spark: SparkSession, path: str, fresh: DataFrame, name: str) -> None:
     """Make ``fresh`` the whole content of one slice; other slices stay as they are."""
     old = version(spark, path)
